@@ -22,9 +22,12 @@ def rounded(c: str | Column, decimals: int) -> Column:
 
 def with_separators(c: str | Column, decimals: int = 0) -> Column:
     """Text with ',' every three digits and a fixed number of decimals."""
-    return F.format_number(rounded(c, decimals), decimals)
+    x = _col(c).cast("double")
+    text = F.format_number(rounded(x, decimals), decimals)
+    negative_zero = (x < 0) & (rounded(x, decimals) == 0)
+    return F.when(negative_zero, F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def fixed(c: str | Column, decimals: int) -> Column:
     """Text with a fixed number of decimals and no separators."""
-    return F.format_string(f"%.{decimals}f", rounded(c, decimals))
+    return F.format_string(f"%.{decimals}f", _col(c).cast("double"))
