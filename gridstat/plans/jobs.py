@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from gridstat.functions.cells import in_study_area
 from gridstat.functions.geojson import point_feature
-from gridstat.operators import quality, reports
+from gridstat.operators import approx, quality, reports
+from gridstat.operators.clustering import cluster_centres
 from gridstat.operators.getis_ord import getis_ord_weighted
 from gridstat.operators.grid import assign_cells, cell_grid, valid_points
 from gridstat.operators.grid import cell_coordinates as add_cell_coordinates
 from gridstat.operators.neighbours import grid_weights as grid_weight_edges
+from gridstat.operators.permutation import permutation_p_values
+from gridstat.operators.regions import connected_components
 from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones,
                                       zone_overlaps as overlapping_zones)
 from gridstat.plans import hot_cells as hc
@@ -391,3 +394,67 @@ def scan_results(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     cells, _zones_saved = outputs.read_results(spark, out)
     return cells
 
+
+
+# -- sketches, regions, permutations and clusters -------------------------------------
+
+def approx_occupied_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct occupied cells (HyperLogLog++, 1% error)."""
+    return approx.approx_distinct_cells(assign_cells(_trips(spark, data_dir).select("start_lat", "start_lon")))
+
+
+def approx_cell_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of per-cell counts."""
+    return approx.approx_count_quantiles(cell_grid(_trips(spark, data_dir)))
+
+
+def approx_heavy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells with at least 1% of all pickups, from one frequent-items pass."""
+    return approx.approx_heavy_cells(assign_cells(_trips(spark, data_dir).select("start_lat", "start_lon")))
+
+
+def approx_hot_cells_sampled(spark: SparkSession, data_dir: str, fraction: float = 0.1,
+                             seed: int = 42) -> DataFrame:
+    """Hot cells estimated from a 10% Bernoulli sample of the trips.
+
+    The support threshold is scaled to the sample; G* does not change when
+    all counts are scaled, so scores estimate the full-data ones, and
+    ``est_count`` scales the sample count back up.
+    """
+    sample = approx.sampled_points(_trips(spark, data_dir).select("start_lat", "start_lon"), fraction, seed)
+    top = hc.hot_cells(sample, min_count=approx.sampled_min_count(fraction))
+    return top.select("cell_lat", "cell_lon", F.round(F.col("count") / F.lit(fraction)).cast("long")
+                      .alias("est_count"), "g_score", "rank")
+
+
+def _significant_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hc.significant_cells(hc.gi_star_cells(_trips(spark, data_dir)))
+
+
+def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Significant cells grouped into regions touching by edge or corner."""
+    return connected_components(_significant_scored(spark, data_dir))
+
+
+def hotspot_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: cells, pickups, peak score and the peak cell."""
+    sig = _significant_scored(spark, data_dir)
+    regions = connected_components(sig)
+    joined = regions.join(sig, ["cell_lat", "cell_lon"])
+    peak_order = F.struct(-F.round("g_score", 6), "cell_lat", "cell_lon")
+    return joined.groupBy("region_lat", "region_lon").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("count").cast("long").alias("total_count"),
+        F.max("g_score").alias("max_g"),
+        F.min_by(F.struct("cell_lat", "cell_lon"), peak_order).alias("peak")).select(
+        "region_lat", "region_lon", "cells", "total_count", "max_g",
+        F.col("peak.cell_lat").alias("peak_lat"), F.col("peak.cell_lon").alias("peak_lon"))
+
+
+def gi_star_pseudo_p(spark: SparkSession, data_dir: str, permutations: int = 99) -> DataFrame:
+    """3x3 G* of every retained cell with its permutation pseudo p-value."""
+    return permutation_p_values(hc.retained_grid(_trips(spark, data_dir)), permutations)
+
+
+def pickup_cluster_centers(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """k-means centres of pickup positions inside the study area, with their sizes."""
+    return cluster_centres(_trips(spark, data_dir), k=k)
