@@ -32,6 +32,7 @@ from gridstat.sinks.files import write_feature_collection, write_partitioned
 from gridstat.sources.dataset import DataFolder
 from gridstat.sources.trips import read_points, read_trips
 from gridstat.sources.zones import read_zone_weights, read_zones
+from gridstat.streaming import trips_stream as streams
 
 DEV_MONTH = "2009-01"
 
@@ -458,3 +459,52 @@ def gi_star_pseudo_p(spark: SparkSession, data_dir: str, permutations: int = 99)
 def pickup_cluster_centers(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """k-means centres of pickup positions inside the study area, with their sizes."""
     return cluster_centres(_trips(spark, data_dir), k=k)
+
+
+# -- streams over the trips folder -------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = fresh_folder(spark, label)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_points_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips into a points table (and a quarantine); return the points landed."""
+    out, ck = _stream_dirs(spark, "stream-points")
+    streams.run_points_ingest(spark, DataFolder(data_dir).trips_glob, out, ck)
+    return streams.read_points(spark, out)
+
+
+def stream_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips into running per-cell counts; return the current counts."""
+    out, ck = _stream_dirs(spark, "stream-cells")
+    streams.run_cell_counts(spark, DataFolder(data_dir).trips_glob, out, ck)
+    return streams.read_cell_counts(spark, out)
+
+
+def stream_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips and refresh the top-50 hot cells after each batch; return the latest."""
+    out, ck = _stream_dirs(spark, "stream-hot")
+    streams.run_hot_cells(spark, DataFolder(data_dir).trips_glob, out, ck)
+    return streams.read_hot_cells(spark, out)
+
+
+def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips against the static zone table; return the current zone counts."""
+    out, ck = _stream_dirs(spark, "stream-zones")
+    streams.run_zone_counts(spark, DataFolder(data_dir).trips_glob, _zones(spark, data_dir), out, ck)
+    return streams.read_zone_counts(spark, out)
+
+
+def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream trips passing each trip_id on once; return what was passed on."""
+    out, ck = _stream_dirs(spark, "stream-dedupe")
+    streams.run_dedupe_trips(spark, DataFolder(data_dir).trips_glob, out, ck)
+    return streams.read_deduped(spark, out)
+
+
+def stream_daily_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream per-day cell counts with a watermark; return the days closed so far."""
+    out, ck = _stream_dirs(spark, "stream-daily")
+    streams.run_daily_cell_counts(spark, DataFolder(data_dir).trips_glob, out, ck)
+    return streams.read_daily_cell_counts(spark, out)

@@ -21,6 +21,11 @@ class DataFolder:
     def trips(self) -> str:
         return self.table("trips")
 
+    @property
+    def trips_glob(self) -> str:
+        """A glob matching the trips table, as the streaming file source needs a folder or glob."""
+        return f"{self.root.rstrip('/')}/trip[s].parquet"
+
     @property
     def zones(self) -> str:
         return self.table("zones")
