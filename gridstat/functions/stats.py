@@ -29,6 +29,8 @@ def getis_ord_score(L: str | Column, W: str | Column, Q: str | Column, n: str |
     hair above zero when it should be zero: the radicand must then exceed
     ``rel_tol * n * Q``.
     """
+    if all(isinstance(c, str) for c in (L, W, Q, n, mean, std)):
+        return _score_sql(L, W, Q, n, mean, std, rel_tol)
     L, W, Q, n, mean, std = (_col(c).cast("double") for c in (L, W, Q, n, mean, std))
     radicand = F.try_divide(n * Q - W * W, n - F.lit(1.0))
     floor = F.lit(float(rel_tol)) * n * Q if rel_tol else F.lit(0.0)
@@ -37,6 +39,17 @@ def getis_ord_score(L: str | Column, W: str | Column, Q: str | Column, n: str |
     return F.when(F.coalesce(defined, F.lit(False)), score).otherwise(F.lit(0.0))
 
 
+def _score_sql(L: str, W: str, Q: str, n: str, mean: str, std: str, rel_tol: float) -> Column:
+    """The same expression as SQL text over named columns: one parse instead of
+    one JVM call per operator when the plan is built."""
+    L, W, Q, n, mean, std = (f"CAST(`{c}` AS DOUBLE)" for c in (L, W, Q, n, mean, std))
+    radicand = f"try_divide({n} * {Q} - {W} * {W}, {n} - 1.0D)"
+    floor = f"CAST({float(rel_tol)!r} AS DOUBLE) * {n} * {Q}" if rel_tol else "0.0D"
+    defined = f"coalesce({n} >= 2 AND {std} > 0 AND {radicand} > {floor}, false)"
+    score = f"try_divide({L} - {mean} * {W}, {std} * sqrt({radicand}))"
+    return F.expr(f"CASE WHEN {defined} THEN {score} ELSE 0.0D END")
+
+
 def z_score(x: str | Column, n: str | Column, mean: str | Column, std: str | Column) -> Column:
     """(x - mean) / std; NULL when x is NULL, fewer than 2 values exist or std = 0."""
     x, n, mean, std = (_col(c) for c in (x, n, mean, std))

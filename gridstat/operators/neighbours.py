@@ -44,8 +44,14 @@ def kernel_offsets(kernel: str = "queen", radius: int = 1,
 
 
 def _offsets_column(offsets: Sequence[tuple[int, int, float]]):
-    return F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"),
-                              F.lit(float(w)).alias("w")) for dy, dx, w in offsets])
+    """The offsets as one literal ``array<struct<dy:int, dx:int, w:double>>``.
+
+    Written as a single SQL literal so that building the plan costs one call
+    into the JVM instead of one per offset field.
+    """
+    items = ", ".join(f"named_struct('dy', {int(dy)}, 'dx', {int(dx)}, 'w', CAST({float(w)!r} AS DOUBLE))"
+                      for dy, dx, w in offsets)
+    return F.expr(f"array({items})")
 
 
 def neighbourhood(cells: DataFrame, kernel: str = "queen", radius: int = 1,
