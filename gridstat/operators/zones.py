@@ -3,21 +3,20 @@
 A nested-loop join costs points x zones. Instead every zone rectangle is
 listed under the grid buckets it covers, each point computes its own bucket,
 and the two meet on an equi-join key, with the exact inclusive bounds as a
-residual condition. Zones of very different sizes would explode into many
-small buckets, so each zone picks a level: bucket size ``base * 4^level``,
-the smallest at which the zone spans at most two buckets a side (three with
-inclusive edges). A point computes one bucket per level present in the zone
-table (a handful), so it meets each zone at most once, without any
-de-duplication.
-
-The zone-bucket table is at most nine rows per zone. Spark broadcasts it when
-its size is under the session's broadcast threshold and falls back to a
-shuffled join otherwise, where adaptive execution splits hot buckets.
+residual condition. Bucket sizes come in levels, ``base * 4^level``; each
+zone takes the finest level at which it covers at most ``MAX_BUCKETS``
+buckets, so ordinary zones all share level 0 and only a zone as large as a
+country moves up. A point computes one bucket per level in use (usually one
+or two), so it meets each zone at most once and needs no de-duplication.
+
+The zone-bucket table has at most ``MAX_BUCKETS`` rows per zone. Spark
+broadcasts it when its size is under the session's broadcast threshold and
+falls back to a shuffled join otherwise, where adaptive execution splits hot
+buckets.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,6 +32,8 @@ BOUNDS = ("min_lat", "max_lat", "min_lon", "max_lon")
 DEFAULT_BUCKET = 0.02
 LEVEL_FACTOR = 4
 MAX_LEVEL = 8  # 0.02 * 4^8 degrees exceeds the whole globe
+MAX_BUCKETS = 1024
+NAME_KEY = "_name_key"
 
 
 def has_valid_bounds():
@@ -54,9 +55,12 @@ def usable_zones(zones: DataFrame) -> DataFrame:
 
 
 def _level_expr(base: float):
-    extent = F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon"))
-    raw = F.ceil(F.log(float(LEVEL_FACTOR), extent / F.lit(base)))
-    return F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(MAX_LEVEL)).cast("int")
+    """Finest level at which the zone covers at most ``MAX_BUCKETS`` buckets."""
+    def spans(lo: str, hi: str) -> str:
+        size = f"({base!r}D * power({float(LEVEL_FACTOR)!r}D, l))"
+        return f"(floor({hi} / {size}) - floor({lo} / {size}) + 1)"
+    fits = f"{spans('min_lat', 'max_lat')} * {spans('min_lon', 'max_lon')} <= {MAX_BUCKETS}"
+    return F.expr(f"coalesce(array_min(filter(sequence(0, {MAX_LEVEL}), l -> {fits})), {MAX_LEVEL})")
 
 
 def _size_expr(level_col, base: float):
@@ -98,13 +102,13 @@ def join_zones(points: DataFrame, zones: DataFrame, lat: str = "start_lat", lon:
     Points without a usable position and zone rows that cannot match are left
     out first. A point on an edge shared by two zones pairs with both; points
     and zones without a partner give no row. Output: the point's columns plus
-    ``zone_cols``.
+    ``zone_cols`` (any zone column, or ``NAME_KEY``, a 64-bit hash of the name).
     """
-    zb = zone_buckets(usable_zones(zones), base)
+    zb = zone_buckets(usable_zones(zones).withColumn(NAME_KEY, F.xxhash64("zone_name")), base)
     levels = zone_levels(zb)
     pts = point_buckets(points.filter(is_valid_position(lat, lon)), lat, lon, levels, base)
     renamed = zb.select("_level", "_blat", "_blon",
-                        *[F.col(c).alias(f"_z_{c}") for c in ZONE_COLUMNS])
+                        *[F.col(c).alias(f"_z_{c}") for c in (*ZONE_COLUMNS, NAME_KEY)])
     joined = pts.join(renamed, ["_level", "_blat", "_blon"]).filter(
         in_box(F.col(lat), F.col(lon), F.col("_z_min_lat"), F.col("_z_max_lat"),
                F.col("_z_min_lon"), F.col("_z_max_lon")))
@@ -142,6 +146,28 @@ def count_zones(matches: DataFrame, by: Sequence[str] = (),
     return matches.groupBy(*by, *group).agg(F.count(F.lit(1)).alias("count"))
 
 
+def match_counts(points: DataFrame, zones: DataFrame, lat: str = "start_lat", lon: str = "start_lon",
+                 by: Sequence[str] = (), base: float = DEFAULT_BUCKET) -> DataFrame:
+    """Matches per zone group (zone_id, zone_name, area) and ``by`` columns.
+
+    The join and the count carry fixed-width keys only - the zone id, the
+    area and a 64-bit hash of the name - and the names are attached to the
+    small counted result afterwards, which keeps string handling out of the
+    per-point work. Two names of one zone id and area would have to share a
+    64-bit hash to be confused.
+    """
+    keys = ("zone_id", "area", NAME_KEY)
+    matches = join_zones(points.select(lat, lon, *by), zones, lat, lon, zone_cols=keys, base=base)
+    counts = matches.groupBy(*by, *keys).agg(F.count(F.lit(1)).alias("count"))
+    groups = (zones.select(*ZONE_GROUP).distinct().withColumn(NAME_KEY, F.xxhash64("zone_name"))
+              .select(*[F.col(k).alias(f"_g{k}") for k in keys], F.col("zone_name")))
+    cond = None
+    for k in keys:
+        term = counts[k].eqNullSafe(groups[f"_g{k}"])
+        cond = term if cond is None else cond & term
+    return counts.join(groups, cond).select(*by, "zone_id", "zone_name", "area", "count")
+
+
 def with_density(df: DataFrame) -> DataFrame:
     """Add ``density`` = count / area (NULL for a NULL or zero area)."""
     return df.withColumn("density", density("count", "area"))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from gridstat.functions.formatting import fixed
 from gridstat.operators.ranking import rank_by
-from gridstat.operators.zones import (ZONE_COLUMNS, ZONE_GROUP, count_zones, join_zones,
-                                      with_density, with_z_score)
+from gridstat.operators.zones import ZONE_COLUMNS, ZONE_GROUP, match_counts, with_density, with_z_score
 
 SIGNIFICANCE = 1.96
 ZONE_KEYS = ("zone_id", "zone_name", "area")
@@ -26,9 +25,7 @@ def zone_counts(points: DataFrame, zones: DataFrame, lat: str = "start_lat", lon
                 by: Sequence[F.Column | str] = ()) -> DataFrame:
     """Matches per zone group (and per ``by`` column, e.g. a pickup day)."""
     slim = points.select(lat, lon, *by)
-    keys = slim.columns[2:]
-    matches = join_zones(slim, zones, lat, lon, zone_cols=ZONE_GROUP)
-    return count_zones(matches, by=keys)
+    return match_counts(slim, zones, lat, lon, by=slim.columns[2:])
 
 
 def score_zones(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
