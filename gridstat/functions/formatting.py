@@ -30,4 +30,5 @@ def with_separators(c: str | Column, decimals: int = 0) -> Column:
 
 def fixed(c: str | Column, decimals: int) -> Column:
     """Text with a fixed number of decimals and no separators."""
-    return F.format_string(f"%.{decimals}f", _col(c).cast("double"))
+    x = _col(c).cast("double")
+    return F.when(x.isNotNull(), F.format_string(f"%.{decimals}f", x))
