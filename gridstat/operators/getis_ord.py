@@ -40,7 +40,23 @@ def with_moments(df: DataFrame, value: str = "count", by: Sequence[str] = (),
         row = moments.select(F.struct("n", "mean", "std").alias("m")).scalar()
         return df.select("*", row.getField("n").alias("n"), row.getField("mean").alias("mean"),
                          row.getField("std").alias("std"))
-    return df.join(moments, list(by), "left")
+    return join_on_keys(df, moments, by)
+
+
+def join_on_keys(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join ``small`` (one row per key) onto ``df`` with NULL-safe key equality.
+
+    NULL-safe keys keep a NULL period as a group of its own, and they stop the
+    optimizer from adding a not-NULL filter to one side only, so both sides
+    keep the same plan and Spark computes the shared input once.
+    """
+    renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                           *[c for c in small.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(renamed[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
 def gi_star(cells: DataFrame, kernel: str = "queen", radius: int = 1, include_self: bool = True,

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gridstat.functions.cells import in_box, is_valid_position
 from gridstat.functions.stats import density, z_score
+from gridstat.operators.getis_ord import join_on_keys
 
 ZONE_COLUMNS = ("zone_id", "zone_name", "min_lat", "max_lat", "min_lon", "max_lon", "area")
 ZONE_GROUP = ("zone_id", "zone_name", "area")
@@ -179,7 +180,7 @@ def with_z_score(df: DataFrame, value: str = "density", by: Sequence[str] = (),
     moments = df.groupBy(*by).agg(F.count(value).alias("_n"), F.avg(value).alias("_mean"),
                                   F.stddev_pop(value).alias("_std"))
     if by:
-        joined = df.join(moments, list(by), "left")
+        joined = join_on_keys(df, moments, by)
     else:
         m = moments.select(F.struct("_n", "_mean", "_std").alias("m")).scalar()
         joined = df.select("*", m.getField("_n").alias("_n"), m.getField("_mean").alias("_mean"),
