@@ -9,20 +9,22 @@ they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstat.functions.cells import in_study_area
+from gridstat.functions.codes import normalized_code
 from gridstat.functions.geojson import point_feature
 from gridstat.operators import approx, quality, reports
 from gridstat.operators.clustering import cluster_centres
-from gridstat.operators.getis_ord import getis_ord_weighted
-from gridstat.operators.grid import assign_cells, cell_grid, valid_points
+from gridstat.operators.getis_ord import getis_ord_weighted, with_moments
+from gridstat.operators.grid import DEFAULT_MIN_COUNT, assign_cells, cell_grid, valid_points
 from gridstat.operators.grid import cell_coordinates as add_cell_coordinates
 from gridstat.operators.neighbours import grid_weights as grid_weight_edges
+from gridstat.operators.neighbours import neighbourhood
 from gridstat.operators.permutation import permutation_p_values
 from gridstat.operators.regions import connected_components
-from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones,
+from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones, with_density,
                                       zone_overlaps as overlapping_zones)
 from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
@@ -83,6 +85,41 @@ def cell_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         "cell_lat", "cell_lon", "latitude", "longitude")
 
 
+def scan_points_glob(spark: SparkSession, data_dir: str, pattern: str = "trips*.parquet") -> DataFrame:
+    """Every trip row of all files matching ``pattern`` in the folder, as one table.
+
+    Monthly deliveries are usually separate files; a glob reads them in one
+    scan (a union of the files) with the same pruning and pushdown as one file.
+    """
+    t = read_points(spark, f"{data_dir.rstrip('/')}/{pattern}")
+    return t.select("trip_id", "start_lat", "start_lon", "file_month")
+
+
+def cell_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied cells holding at least 10 pickups: the cells every score is built on."""
+    return hc.retained_grid(_trips(spark, data_dir))
+
+
+def neighbor_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per retained cell: retained cells in its 3x3 block (itself included) and their weight."""
+    hood = neighbourhood(hc.retained_grid(_trips(spark, data_dir)))
+    return hood.select("cell_lat", "cell_lon", F.col("n_neighbors").cast("long").alias("n_neighbors"),
+                       F.col("sum_weights").cast("double").alias("sum_weights"))
+
+
+def neighbor_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per retained cell: its count and the pickups in its 3x3 block (the spatial lag)."""
+    hood = neighbourhood(hc.retained_grid(_trips(spark, data_dir)))
+    return hood.select("cell_lat", "cell_lon", "count",
+                       F.col("weighted_sum").cast("long").alias("weighted_sum"))
+
+
+def cell_global_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each retained cell with n, mean and population deviation of all retained counts."""
+    return with_moments(hc.retained_grid(_trips(spark, data_dir))).select(
+        "cell_lat", "cell_lon", "count", F.col("n").cast("long").alias("n"), "mean", "std")
+
+
 def grid_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """3x3 neighbourhood edges between retained cells, self pairs included."""
     return grid_weight_edges(hc.retained_grid(_trips(spark, data_dir)))
@@ -187,6 +224,31 @@ def persistent_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("pickup_date").alias("last_day"))
 
 
+def hot_cells_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter vendor (codes compared without case or blanks): 3x3 G* and its 50 top cells.
+
+    Shows whether a hotspot is seen in every feed or driven by one vendor's meters.
+    """
+    t = _trips(spark, data_dir).select(normalized_code("vendor_id").alias("vendor"),
+                                       "start_lat", "start_lon")
+    return hc.hot_cells(t, k=50, by=("vendor",))
+
+
+def cell_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickups of every cell retained over the whole table (days with pickups only).
+
+    The input of a space-time trend view of the hotspots. The cell total comes
+    from the daily counts themselves (a window over one cell's days, at most a
+    few hundred rows), so the table is scanned once.
+    """
+    t = _trips(spark, data_dir).select(_pickup_date(), "start_lat", "start_lon")
+    daily = cell_grid(t, by=("pickup_date",))
+    total = F.sum("count").over(Window.partitionBy("cell_lat", "cell_lon"))
+    return (daily.withColumn("_total", total)
+            .filter(F.col("_total") >= F.lit(DEFAULT_MIN_COUNT))
+            .select("cell_lat", "cell_lon", "pickup_date", "count"))
+
+
 # -- reports over the hot cells ---------------------------------------------------
 
 def hot_cell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +280,21 @@ def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "trip_id", "zone_id", "zone_name")
 
 
+def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per zone group (zone_id, zone_name, area) with at least one match."""
+    return hz.zone_counts(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched zone groups with pickups per unit of supplied area."""
+    return with_density(hz.zone_counts(_trips(spark, data_dir), _zones(spark, data_dir)))
+
+
+def zone_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched zone groups with density and its z-score over all densities."""
+    return _scored_zones(spark, data_dir).select(*ZONE_GROUP, "count", "density", "z_score")
+
+
 def zone_counts_with_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per zone group of the file, zero for zones nothing matched."""
     return hz.zone_counts_with_empty(_trips(spark, data_dir), _zones(spark, data_dir))

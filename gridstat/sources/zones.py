@@ -41,7 +41,9 @@ def read_zones(spark: SparkSession, path: str, fmt: str = "parquet",
     """Zone rectangles with the schema ``ZONES_SCHEMA``.
 
     Parquet columns are matched by name and cast to the schema's types. A CSV
-    is read with a header; ``column_order`` overrides the header's names.
+    is read with a header and RFC 4180 quoting (a quote inside a quoted field
+    is doubled); its header must name the schema's columns, in any order, and
+    ``column_order`` gives the real order of a file whose header is wrong.
     """
     if fmt == "parquet":
         return _conform(spark.read.parquet(path), ZONES_SCHEMA, path)
@@ -52,6 +54,7 @@ def read_zones(spark: SparkSession, path: str, fmt: str = "parquet",
         else:
             schema = ZONES_SCHEMA
         raw = (spark.read.option("header", True).option("mode", "FAILFAST")
+               .option("quote", '"').option("escape", '"')
                .option("enforceSchema", column_order is not None).schema(schema).csv(path))
         return _conform(raw, ZONES_SCHEMA, path)
     raise ValueError(f"unsupported zone format {fmt!r}")
