@@ -29,10 +29,14 @@ def _edges(keys: DataFrame) -> DataFrame:
     return cand.join(keys.select(F.col("key").alias("dst")), "dst", "left_semi")
 
 
-def connected_components(cells: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(cells: DataFrame, max_rounds: int | None = None,
+                         checkpoint_every: int = 1) -> DataFrame:
     """``cell_lat, cell_lon, region_lat, region_lon`` for every cell of ``cells``.
 
-    A region is named by its smallest (cell_lat, cell_lon).
+    A region is named by its smallest (cell_lat, cell_lon). Rounds run until
+    no label changes, which always happens: a round that changes anything
+    lowers the sum of labels. ``max_rounds`` turns a run that needs more
+    rounds into an error rather than a partial labelling.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
@@ -43,7 +47,11 @@ def connected_components(cells: DataFrame, max_rounds: int = 100, checkpoint_eve
               .groupBy("v").agg(F.min("label").alias("label")))
     labels = labels.checkpoint()
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for rnd in range(1, max_rounds + 1):
+    rnd = 0
+    while True:
+        rnd += 1
+        if max_rounds is not None and rnd > max_rounds:
+            raise RuntimeError(f"regions did not settle within {max_rounds} rounds")
         # Smallest label among the cell and its neighbours ...
         spread = (edges.join(labels.withColumnRenamed("v", "dst"), "dst")
                   .select(F.col("src").alias("v"), "label")

@@ -87,6 +87,19 @@ def test_regions_match_union_find(spark):
     assert got == _components(cells)
 
 
+def test_regions_settle_on_a_long_serpentine(spark):
+    # Rows two apart joined at alternate ends: one region about 250 cells long.
+    cells = {(2 * r, c) for r in range(8) for c in range(30)}
+    cells |= {(2 * r + 1, 29 if r % 2 == 0 else 0) for r in range(7)}
+    df = spark.createDataFrame([(a, b) for a, b in cells], "cell_lat int, cell_lon int")
+    got = {(r["cell_lat"], r["cell_lon"]): (r["region_lat"], r["region_lon"])
+           for r in connected_components(df).collect()}
+    assert got == _components(cells)
+    assert set(got.values()) == {(0, 0)}
+    with pytest.raises(RuntimeError):
+        connected_components(df, max_rounds=1)
+
+
 def test_dense_positions_are_a_permutation(spark):
     df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("key"),
                                      F.xxhash64(F.lit(1), "id").alias("h"))
