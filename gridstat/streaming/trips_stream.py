@@ -31,6 +31,13 @@ from gridstat.sources.trips import TRIPS_SCHEMA
 
 BATCH = "batch_id"
 
+# State store classes. Running state (cell counts, every trip id seen) grows
+# with the feed; RocksDB keeps it on executor disk, backed up to the
+# checkpoint, instead of in executor memory.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip records from the files of a folder or glob, as they arrive."""
@@ -49,12 +56,26 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
            output_mode: str, available_now: bool, name: str | None) -> StreamingQuery:
+    """Start the query; unless the session names its own state store, use RocksDB.
+
+    A query takes its settings from a copy of the session made when it
+    starts (and keeps the state store recorded in its checkpoint), so the
+    session's own setting is put back right after the start.
+    """
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(on_batch))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    chosen = conf.get(STATE_STORE_CONF, None)
+    if chosen is None:
+        conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        if chosen is None:
+            conf.unset(STATE_STORE_CONF)
     if available_now:
         query.awaitTermination()
     return query

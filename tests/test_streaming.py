@@ -132,3 +132,26 @@ def test_daily_counts_close_days_in_order(spark, sf0001, scratch):
     cols = ["pickup_date", "cell_lat", "cell_lon", "count"]
     want = _rows(batch.filter(F.col("pickup_date").isin(list(days))), cols)
     assert _rows(got, cols) == want
+
+
+def _recorded_store(checkpoint):
+    with open(os.path.join(checkpoint, "offsets", "0")) as f:
+        return f.read()
+
+
+def test_state_lives_in_rocksdb_unless_the_session_chooses(spark, scratch, feed):
+    table, months, src = feed
+    assert spark.conf.get(st.STATE_STORE_CONF, None) is None
+    ck = os.path.join(scratch, "ck")
+    st.run_dedupe_trips(spark, src, os.path.join(scratch, "out"), ck)
+    assert st.ROCKSDB_STATE_STORE in _recorded_store(ck)
+    assert spark.conf.get(st.STATE_STORE_CONF, None) is None
+    spark.conf.set(st.STATE_STORE_CONF, st.MEMORY_STATE_STORE)
+    try:
+        own = os.path.join(scratch, "ck-own")
+        st.run_cell_counts(spark, src, os.path.join(scratch, "out-own"), own)
+        assert st.MEMORY_STATE_STORE in _recorded_store(own)
+        assert st.ROCKSDB_STATE_STORE not in _recorded_store(own)
+        assert spark.conf.get(st.STATE_STORE_CONF, None) == st.MEMORY_STATE_STORE
+    finally:
+        spark.conf.unset(st.STATE_STORE_CONF)
