@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from gridstat.functions.geojson import point_feature
 from gridstat.operators.reports import CELL_LAYER_COLUMNS, cell_layer, summarize_cells, zone_report
 from gridstat.plans.hot_cells import CELL_KEYS, hot_cells
-from gridstat.plans.hot_zones import HOT_ZONE_COLUMNS, hot_zones, score_zones, zone_counts, zone_layer
+from gridstat.plans.hot_zones import HOT_ZONE_COLUMNS, hot_zones, zone_layer
 from gridstat.sinks.files import (CSV_OPTIONS, read_csv, read_feature_collection, with_line_numbers,
                                   write_feature_collection, write_ranked_csv)
 from gridstat.sources.trips import read_points
@@ -139,7 +139,8 @@ def full_run(spark: SparkSession, trips_path: str | list[str], zones_path: str,
     if draw_maps:
         write_ranked_csv(cell_layer(saved_cells, cell_size), _path(out_dir, CELL_LAYER_FILE),
                          ["line_no"], list(CELL_LAYER_COLUMNS))
-        layer = zone_layer(score_zones(zone_counts(points, zones)), zones)
+        # The saved zones already carry every scored group: no second pass over the points.
+        layer = zone_layer(saved_zones.drop("line_no"), zones)
         layer.write.mode("overwrite").options(**CSV_OPTIONS).csv(_path(out_dir, ZONE_LAYER_FILE))
 
     summary = summarize_cells(saved_cells)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridstat.operators.grid import valid_points
 from gridstat.plans import jobs, outputs
-from gridstat.sinks.files import write_partitioned
+from gridstat.sinks.files import CSV_OPTIONS, write_partitioned
 
 
 def test_points_by_month_replaces_only_loaded_months(spark, sf0001, scratch):
@@ -64,6 +64,12 @@ def test_full_run_writes_every_output(spark, sf0001, scratch, capsys):
     geo = outputs.read_geojson(spark, out).orderBy("position").collect()
     saved = outputs.read_hot_cells(spark, out).orderBy("line_no").collect()
     assert [(g["count"], g["g_score"]) for g in geo] == [(c["count"], c["g_score"]) for c in saved]
+    layer_schema = ("zone_id bigint, zone_name string, min_lat double, max_lat double, min_lon double, "
+                    "max_lon double, z_score double, is_hot boolean, label string")
+    layer = spark.read.options(**CSV_OPTIONS).schema(layer_schema).csv(os.path.join(out, outputs.ZONE_LAYER_FILE))
+    want = jobs.zone_map_layer(spark, folder)
+    assert sorted(layer.collect(), key=repr) == sorted(want.collect(), key=repr)
     # A second run over the same folder replaces the results.
     outputs.full_run(spark, f"{folder}/trips.parquet", f"{folder}/zones.parquet", out, months=["2009-01"])
     assert outputs.read_hot_cells(spark, out).count() <= 50
+
