@@ -40,7 +40,9 @@ def connected_components(cells: DataFrame, max_rounds: int | None = None,
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)
-    keys = cells.select("cell_lat", "cell_lon", cell_key().alias("key")).distinct()
+    # The keys are used three times (edges, first labels, the final join);
+    # checkpointing them runs the input's pipeline once.
+    keys = cells.select("cell_lat", "cell_lon", cell_key().alias("key")).distinct().checkpoint()
     edges = _edges(keys).checkpoint()
     labels = (keys.select(F.col("key").alias("v"), F.col("key").alias("label"))
               .unionByName(edges.select(F.col("src").alias("v"), F.col("dst").alias("label")))

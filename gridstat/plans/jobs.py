@@ -29,7 +29,7 @@ from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_
 from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
 from gridstat.plans import outputs
-from gridstat.plans.workspace import fresh_folder
+from gridstat.plans.workspace import ensure_checkpoint_dir, fresh_folder
 from gridstat.sinks.files import write_feature_collection, write_partitioned
 from gridstat.sources.dataset import DataFolder
 from gridstat.sources.trips import read_points, read_trips
@@ -516,7 +516,9 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: cells, pickups, peak score and the peak cell."""
-    sig = _significant_scored(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    # Scored once: both the regions and the per-region sums read this copy.
+    sig = _significant_scored(spark, data_dir).checkpoint()
     regions = connected_components(sig)
     joined = regions.join(sig, ["cell_lat", "cell_lon"])
     peak_order = F.struct(-F.round("g_score", 6), "cell_lat", "cell_lon")
