@@ -305,6 +305,11 @@ def hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return hz.hot_zones(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+def hot_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-zone job on dropoff positions: where trips end, per unit of zone area."""
+    return hz.hot_zones(_trips(spark, data_dir), _zones(spark, data_dir), lat="end_lat", lon="end_lon")
+
+
 def _scored_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return hz.score_zones(hz.zone_counts(_trips(spark, data_dir), _zones(spark, data_dir)))
 
