@@ -386,8 +386,11 @@ def gi_star_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _trips(spark, data_dir).select("start_lat", "start_lon")
     counts = join_zones(t, zones, zone_cols=("zone_id",)).groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("value"))
+    ensure_checkpoint_dir(spark)
+    # One row per zone, read three times by the score (lags, the join back and
+    # the moments): checkpointing it counts the trips once.
     values = ids.join(counts, "zone_id", "left").select(
-        "zone_id", F.coalesce("value", F.lit(0)).cast("long").alias("value"))
+        "zone_id", F.coalesce("value", F.lit(0)).cast("long").alias("value")).checkpoint()
     w = read_zone_weights(spark, folder.zone_weights).filter(F.col("weight").isNotNull()).distinct()
     w = (w.join(ids.withColumnRenamed("zone_id", "_a"), w["zone_id"] == F.col("_a"), "left_semi")
          .join(ids.withColumnRenamed("zone_id", "_b"), F.col("neighbor_zone_id") == F.col("_b"), "left_semi"))
