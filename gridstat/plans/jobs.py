@@ -215,6 +215,24 @@ def hot_cells_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hc.hot_cells(t, k=50, by=("pickup_month",))
 
 
+def hot_cell_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's 3x3 G* per pickup month beside its score in the previous calendar month.
+
+    Shows emerging and fading hotspots. ``prev_g_score`` is NULL when the
+    cell was not retained in the month before (a gap is not bridged);
+    ``g_change`` is the difference. One window per cell over its months (at
+    most one row per month), so the trips are scanned once.
+    """
+    t = _trips(spark, data_dir).select(_pickup_month(), "start_lat", "start_lon")
+    scored = hc.gi_star_cells(t, by=("pickup_month",))
+    w = Window.partitionBy("cell_lat", "cell_lon").orderBy("pickup_month")
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("pickup_month", F.lit("-01"))), -1), "yyyy-MM")
+    prev = F.when(F.lag("pickup_month").over(w) == month_before, F.lag("g_score").over(w))
+    return (scored.withColumn("prev_g_score", prev)
+            .select("pickup_month", "cell_lat", "cell_lon", "count", "g_score", "prev_g_score",
+                    (F.col("g_score") - F.col("prev_g_score")).alias("g_change")))
+
+
 def persistent_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each cell was significant, with its first and last such day."""
     t = _trips(spark, data_dir).select(_pickup_date(), "start_lat", "start_lon")

@@ -15,7 +15,7 @@ BATCH_JOBS = [
     "hot_zones_monthly", "unmatched_points", "zone_overlaps", "zone_counts_with_empty", "gi_star_weighted",
     "trip_quality_report", "late_rows", "approx_heavy_cells", "approx_occupied_cells", "gi_star_pseudo_p",
     "cell_min_support", "neighbor_count", "neighbor_sum", "cell_global_moments", "zone_counts", "zone_density",
-    "zone_zscore", "hot_cells_by_vendor", "cell_daily_series",
+    "zone_zscore", "hot_cells_by_vendor", "cell_daily_series", "hot_dropoff_zones", "hot_cell_monthly_change",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -57,6 +57,7 @@ def test_zone_join_is_an_equi_join(spark, sf0001):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
 
 
-def test_daily_series_scans_once(spark, sf0001):
-    plan = _plan(jobs.cell_daily_series(spark, sf0001), "simple")
+@pytest.mark.parametrize("name", ["cell_daily_series", "hot_cell_monthly_change"])
+def test_period_series_scan_once(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001), "simple")
     assert plan.count("FileScan parquet") == 1
