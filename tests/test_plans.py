@@ -59,5 +59,9 @@ def test_zone_join_is_an_equi_join(spark, sf0001):
 
 @pytest.mark.parametrize("name", ["cell_daily_series", "hot_cell_monthly_change"])
 def test_period_series_scan_once(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001), "simple")
-    assert plan.count("FileScan parquet") == 1
+    # The executed plan: shared stages show up there as reused exchanges.
+    df = getattr(jobs, name)(spark, sf0001)
+    df.collect()
+    plan = _plan(df, "simple")
+    final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
