@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -73,3 +74,21 @@ def test_full_run_writes_every_output(spark, sf0001, scratch, capsys):
     outputs.full_run(spark, f"{folder}/trips.parquet", f"{folder}/zones.parquet", out, months=["2009-01"])
     assert outputs.read_hot_cells(spark, out).count() <= 50
 
+
+
+def test_monthly_change_does_not_bridge_a_gap(spark, scratch):
+    # Made-up pickups: cell A is busy in January and March only, cell B in all three months.
+    rows = []
+    for month in (1, 2, 3):
+        ts = dt.datetime(2009, month, 5, 8, 0)
+        rows += [(ts, 40.755, -73.985)] * 12
+        if month != 2:
+            rows += [(ts, 40.705, -73.935)] * 15
+    folder = os.path.join(scratch, "gap")
+    (spark.createDataFrame(rows, "pickup_ts timestamp_ntz, start_lat double, start_lon double")
+     .write.parquet(os.path.join(folder, "trips.parquet")))
+    got = {(r["pickup_month"], r["cell_lat"]): r for r in jobs.hot_cell_monthly_change(spark, folder).collect()}
+    assert got[("2009-03", 4070)]["prev_g_score"] is None
+    assert got[("2009-02", 4075)]["prev_g_score"] == got[("2009-01", 4075)]["g_score"]
+    assert got[("2009-03", 4075)]["g_change"] == got[("2009-03", 4075)]["g_score"] - got[("2009-02", 4075)]["g_score"]
+    assert got[("2009-01", 4075)]["prev_g_score"] is None
