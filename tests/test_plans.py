@@ -65,3 +65,18 @@ def test_period_series_scan_once(spark, sf0001, name):
     plan = _plan(df, "simple")
     final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["cell_counts", "hot_cells", "zone_counts", "hot_zones", "hot_cells_by_vendor",
+                                  "zone_daily_counts", "cell_daily_series", "hot_cells_monthly"])
+def test_points_are_counted_before_the_first_shuffle(spark, sf0001, name):
+    # A cell or zone holding a third of all points must be pre-counted in every task,
+    # so the first exchange above the trips scan sits on a partial aggregate.
+    lines = _plan(getattr(jobs, name)(spark, sf0001), "simple").splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "trips.parquet" in line]
+    assert scans
+    for i in scans:
+        above = lines[:i]
+        exchange = max(j for j, line in enumerate(above) if "Exchange" in line)
+        between = lines[exchange + 1:i]
+        assert any("partial_" in line for line in between), f"{name}: rows shuffled before counting"
