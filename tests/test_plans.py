@@ -8,6 +8,7 @@ import io
 import pytest
 
 from gridstat.plans import jobs
+from tests.oracle import close, normalized
 
 BATCH_JOBS = [
     "grid_assign", "cell_counts", "bbox_filter", "grid_weights", "gi_star", "gi_rook", "gi_star_radius2",
@@ -80,3 +81,25 @@ def test_points_are_counted_before_the_first_shuffle(spark, sf0001, name):
         exchange = max(j for j, line in enumerate(above) if "Exchange" in line)
         between = lines[exchange + 1:i]
         assert any("partial_" in line for line in between), f"{name}: rows shuffled before counting"
+
+
+@pytest.mark.parametrize("name", ["hot_zones", "unmatched_points"])
+def test_zone_join_without_broadcast_gives_the_same_rows(spark, sf001, name):
+    # A zone file too large to broadcast is joined by shuffle; the result must not change
+    # (sums may run in another order, so floats agree to the usual tolerance).
+    want = normalized(getattr(jobs, name)(spark, sf001).collect())
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = getattr(jobs, name)(spark, sf001)
+        assert "BroadcastHashJoin" not in _plan(df)
+        assert "SortMergeJoin" in _plan(df)
+        assert close(normalized(df.collect()), want)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
