@@ -62,6 +62,11 @@ def cell_corner(index: str | Column, cell_size: float = DEFAULT_CELL_SIZE) -> Co
     return _col(index).cast("double") * F.lit(float(cell_size))
 
 
+def corner_index(coordinate: str | Column, cell_size: float = DEFAULT_CELL_SIZE) -> Column:
+    """The cell index whose corner is ``coordinate`` (the inverse of ``cell_corner``)."""
+    return F.round(_col(coordinate) / F.lit(float(cell_size))).cast("int")
+
+
 def cell_key(cell_lat: str | Column = "cell_lat", cell_lon: str | Column = "cell_lon") -> Column:
     """One BIGINT per cell whose order is the order of (cell_lat, cell_lon)."""
     return (_col(cell_lat).cast("long") * F.lit(_LAT_SCALE)

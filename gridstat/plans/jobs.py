@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridstat.functions.cells import in_study_area
+from gridstat.functions.cells import corner_index, in_study_area
 from gridstat.functions.codes import normalized_code
 from gridstat.functions.geojson import point_feature
 from gridstat.operators import approx, quality, reports
@@ -30,7 +30,8 @@ from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
 from gridstat.plans import outputs
 from gridstat.plans.workspace import ensure_checkpoint_dir, fresh_folder
-from gridstat.sinks.files import write_feature_collection, write_partitioned
+from gridstat.sinks.files import (read_features_ndjson, write_feature_collection, write_features_ndjson,
+                                  write_partitioned)
 from gridstat.sources.dataset import DataFolder
 from gridstat.sources.trips import read_points, read_trips
 from gridstat.sources.zones import read_zone_weights, read_zones
@@ -197,10 +198,19 @@ def cell_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cell_layer(hc.hot_cells(_trips(spark, data_dir))).select(*reports.CELL_LAYER_COLUMNS)
 
 
-def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One GeoJSON Point feature per retained, scored cell."""
+def geojson_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One GeoJSON Point feature per retained, scored cell, written as newline-delimited GeoJSON.
+
+    Every retained cell is exported (map tiles at scale), so each task writes
+    its own lines in parallel; nothing is gathered into one document. Returns
+    the written features read back, keyed by the cell their corner names.
+    """
+    out = out_dir or fresh_folder(spark, "features")
     scored = hc.gi_star_cells(_trips(spark, data_dir))
-    return scored.select("cell_lat", "cell_lon", point_feature().alias("feature"))
+    write_features_ndjson(scored.select(point_feature().alias("feature")), out)
+    coords = F.col("feature.geometry.coordinates")
+    return read_features_ndjson(spark, out).select(
+        corner_index(coords[1]).alias("cell_lat"), corner_index(coords[0]).alias("cell_lon"), "feature")
 
 
 def hot_cells_daily(spark: SparkSession, data_dir: str) -> DataFrame:

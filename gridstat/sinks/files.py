@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from gridstat.functions.geojson import COLLECTION_DDL
+from gridstat.functions.geojson import COLLECTION_DDL, FEATURE_DDL
 
 # RFC 4180 quoting, with surrounding spaces kept: zone names may carry
 # commas, quotes, accents and leading or trailing blanks.
@@ -82,6 +82,12 @@ def write_features_ndjson(features: DataFrame, path: str, feature: str = "featur
     features.select(F.to_json(feature).alias("value")).write.mode("overwrite").text(path)
 
 
+def read_features_ndjson(spark: SparkSession, path: str) -> DataFrame:
+    """The features of a newline-delimited GeoJSON folder, one row each (``feature``)."""
+    raw = _read_or_explain(lambda: spark.read.text(path), path, None)
+    return raw.select(F.from_json("value", FEATURE_DDL).alias("feature"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write Parquet partitioned by ``partition_by``, replacing only the partitions present.
 

@@ -9,8 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridstat.functions.geojson import point_feature
-from gridstat.plans import outputs
+from gridstat.functions.geojson import FEATURE_DDL, point_feature
+from gridstat.plans import hot_cells as hc
+from gridstat.plans import jobs, outputs
 from gridstat.sinks.files import (read_feature_collection, write_feature_collection,
                                   write_features_ndjson)
 from gridstat.sources.trips import read_points
@@ -126,3 +127,17 @@ def _no_area(spark, scratch):
                           "zone_id bigint, zone_name string, min_lat double, max_lat double, "
                           "min_lon double, max_lon double").write.parquet(p)
     return p
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_export_round_trips_every_retained_cell(spark, data_root, scratch, folder):
+    path = os.path.join(data_root, folder)
+    out = os.path.join(scratch, "features")
+    got = jobs.geojson_features(spark, path, out)
+    assert got.schema.simpleString() == (
+        "struct<cell_lat:int,cell_lon:int,feature:" + FEATURE_DDL + ">")
+    scored = hc.gi_star_cells(read_points(spark, os.path.join(path, "trips.parquet")))
+    want = scored.select("cell_lat", "cell_lon", point_feature().alias("feature"))
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    lines = [line for f in glob.glob(os.path.join(out, "*.txt")) for line in open(f)]
+    assert len(lines) == scored.count()
