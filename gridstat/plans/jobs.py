@@ -151,9 +151,18 @@ def significant_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return hc.significant_cells(hc.gi_star_cells(_trips(spark, data_dir)))
 
 
-def hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 highest-scoring cells by 3x3 G*."""
-    return hc.hot_cells(_trips(spark, data_dir))
+def hot_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 50 highest-scoring cells by 3x3 G*, saved and returned as saved.
+
+    Writes the hot-cells CSV (header, rows in rank order) and the same cells
+    as one GeoJSON FeatureCollection into ``out_dir`` (a fresh folder under
+    the shared folder by default), then returns the CSV read back.
+    """
+    out = out_dir or fresh_folder(spark, "hot-cells")
+    outputs.write_hot_cells(hc.hot_cells(_trips(spark, data_dir)), out)
+    saved = outputs.read_hot_cells(spark, out)
+    outputs.write_geojson(saved, out)
+    return saved.select("cell_lat", "cell_lon", "count", "g_score", F.col("line_no").alias("rank"))
 
 
 def hot_cells_dev_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,9 +337,23 @@ def zone_counts_with_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     return hz.zone_counts_with_empty(_trips(spark, data_dir), _zones(spark, data_dir))
 
 
-def hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone groups ranked by density, with z-scores."""
-    return hz.hot_zones(_trips(spark, data_dir), _zones(spark, data_dir))
+def hot_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+              print_report: bool = True) -> DataFrame:
+    """Zone groups ranked by density, with z-scores, saved and returned as saved.
+
+    Reports zone rows that cannot match, writes the hot-zones CSV (densest
+    first; only the header when nothing matched) into ``out_dir`` (a fresh
+    folder under the shared folder by default), prints the top-5 report and
+    returns the CSV read back.
+    """
+    out = out_dir or fresh_folder(spark, "hot-zones")
+    zones = _zones(spark, data_dir)
+    outputs.print_unusable_zones(zones)
+    outputs.write_hot_zones(hz.hot_zones(_trips(spark, data_dir), zones), out)
+    saved = outputs.read_hot_zones(spark, out)
+    if print_report:
+        outputs.print_zone_report(saved.withColumnRenamed("line_no", "rank"))
+    return saved.select(*hz.HOT_ZONE_COLUMNS, F.col("line_no").alias("rank"))
 
 
 def hot_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:

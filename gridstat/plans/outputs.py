@@ -104,6 +104,20 @@ def read_geojson(spark: SparkSession, out_dir: str) -> DataFrame:
                         F.col("feature.properties.g_score").alias("g_score"))
 
 
+def print_unusable_zones(zones: DataFrame) -> None:
+    """Print how many zone rows match nothing because of NULL or inverted bounds.
+
+    One aggregate row reaches the driver; ``validate_zones`` lists the rows.
+    """
+    bounds = [F.col(c) for c in ("min_lat", "max_lat", "min_lon", "max_lon")]
+    null_bounds = bounds[0].isNull() | bounds[1].isNull() | bounds[2].isNull() | bounds[3].isNull()
+    inverted = ~null_bounds & ((F.col("min_lat") > F.col("max_lat")) | (F.col("min_lon") > F.col("max_lon")))
+    row = zones.agg(F.count_if(null_bounds).alias("null_bounds"), F.count_if(inverted).alias("inverted")).first()
+    if row["null_bounds"] or row["inverted"]:
+        print(f"{row['null_bounds']} zone row(s) with NULL bounds and {row['inverted']} with inverted bounds "
+              "match no point (validate_zones lists them)")
+
+
 def print_zone_report(ranked_zones: DataFrame, k: int = 5) -> None:
     """Print the top-``k`` zone report (at most ``k`` rows reach the driver)."""
     print(f"\nTop {k} hot zones:")

@@ -7,7 +7,11 @@ import io
 
 import pytest
 
+from gridstat.plans import hot_cells as hc
+from gridstat.plans import hot_zones as hz
 from gridstat.plans import jobs
+from gridstat.sources.trips import read_points
+from gridstat.sources.zones import read_zones
 from tests.oracle import close, normalized
 
 BATCH_JOBS = [
@@ -22,6 +26,19 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
              "FlatMapGroupsInPandas", "MapInPandas")
 
 
+# The hot-cell and hot-zone jobs save their result and return it read back;
+# their computation is checked on the plans that produce what they save.
+LAZY = {
+    "hot_cells": lambda spark, d: hc.hot_cells(read_points(spark, f"{d}/trips.parquet")),
+    "hot_zones": lambda spark, d: hz.hot_zones(read_points(spark, f"{d}/trips.parquet"),
+                                               read_zones(spark, f"{d}/zones.parquet")),
+}
+
+
+def _job(spark, folder, name):
+    return LAZY[name](spark, folder) if name in LAZY else getattr(jobs, name)(spark, folder)
+
+
 def _plan(df, mode="formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
@@ -31,13 +48,13 @@ def _plan(df, mode="formatted") -> str:
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_nested_loops_or_python(spark, sf0001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    plan = _plan(_job(spark, sf0001, name))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans a {op}"
 
 
 def test_hot_cells_scan_is_pruned_and_filtered(spark, sf0001):
-    plan = _plan(jobs.hot_cells(spark, sf0001))
+    plan = _plan(_job(spark, sf0001, "hot_cells"))
     assert "ReadSchema: struct<start_lat:double,start_lon:double>" in plan
     assert "PushedFilters: [IsNotNull(start_lat), IsNotNull(start_lon)]" in plan
     assert "TakeOrderedAndProject" in plan
@@ -73,7 +90,7 @@ def test_period_series_scan_once(spark, sf0001, name):
 def test_points_are_counted_before_the_first_shuffle(spark, sf0001, name):
     # A cell or zone holding a third of all points must be pre-counted in every task,
     # so the first exchange above the trips scan sits on a partial aggregate.
-    lines = _plan(getattr(jobs, name)(spark, sf0001), "simple").splitlines()
+    lines = _plan(_job(spark, sf0001, name), "simple").splitlines()
     scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "trips.parquet" in line]
     assert scans
     for i in scans:
@@ -87,13 +104,13 @@ def test_points_are_counted_before_the_first_shuffle(spark, sf0001, name):
 def test_zone_join_without_broadcast_gives_the_same_rows(spark, sf001, name):
     # A zone file too large to broadcast is joined by shuffle; the result must not change
     # (sums may run in another order, so floats agree to the usual tolerance).
-    want = normalized(getattr(jobs, name)(spark, sf001).collect())
+    want = normalized(_job(spark, sf001, name).collect())
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        df = getattr(jobs, name)(spark, sf001)
+        df = _job(spark, sf001, name)
         assert "BroadcastHashJoin" not in _plan(df)
         assert "SortMergeJoin" in _plan(df)
         assert close(normalized(df.collect()), want)

@@ -92,3 +92,18 @@ def test_monthly_change_does_not_bridge_a_gap(spark, scratch):
     assert got[("2009-02", 4075)]["prev_g_score"] == got[("2009-01", 4075)]["g_score"]
     assert got[("2009-03", 4075)]["g_change"] == got[("2009-03", 4075)]["g_score"] - got[("2009-02", 4075)]["g_score"]
     assert got[("2009-01", 4075)]["prev_g_score"] is None
+
+
+def test_hot_jobs_save_what_they_return(spark, data_root, scratch, capsys):
+    folder = os.path.join(data_root, "odd")
+    out = os.path.join(scratch, "hot")
+    cells = jobs.hot_cells(spark, folder, out).collect()
+    assert [r["rank"] for r in cells] == list(range(1, len(cells) + 1))
+    geo = outputs.read_geojson(spark, out).orderBy("position").collect()
+    assert [(g["count"], g["g_score"]) for g in geo] == [(c["count"], c["g_score"]) for c in cells]
+    zones = jobs.hot_zones(spark, folder, out).collect()
+    saved = outputs.read_hot_zones(spark, out).orderBy("line_no").collect()
+    assert zones and [tuple(r) for r in zones] == [(*tuple(r)[1:], r["line_no"]) for r in saved]
+    printed = capsys.readouterr().out
+    assert "Top 5 hot zones" in printed
+    assert "with NULL bounds" in printed
