@@ -91,22 +91,20 @@ def trip_quality(trips: DataFrame, lat: str = "start_lat", lon: str = "start_lon
         "late_row": F.coalesce(F.col("file_month") > pickup_month("pickup_ts"), F.lit(False)),
         "dropoff_before_pickup": F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False)),
     }
-    counted = trips.agg(*[F.count_if(F.coalesce(test, F.lit(False))).alias(name)
-                          for name, test in row_checks.items()])
-    repeated = (dedupe_rows(trips)
-                .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("repeated_row")))
-    both = _side_by_side(counted, repeated)
+    # The repeated-row check needs every column grouped anyway; the row checks
+    # are counted on the same distinct rows, weighted by their copies, so the
+    # table is scanned once.
+    distinct = dedupe_rows(trips)
+    weight = F.col("copies")
+    both = distinct.agg(
+        *[F.coalesce(F.sum(F.when(F.coalesce(test, F.lit(False)), weight).otherwise(F.lit(0))), F.lit(0))
+          .alias(name) for name, test in row_checks.items()],
+        F.coalesce(F.sum(weight - 1), F.lit(0)).alias("repeated_row"))
     pairs = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows"))
                       for c in TRIP_CHECKS])
     return both.select(F.inline(pairs))
 
 
-def _side_by_side(one_row: DataFrame, other_row: DataFrame) -> DataFrame:
-    """Put the columns of two one-row aggregates into one row."""
-    s = other_row.select(F.struct(*other_row.columns).alias("_s")).scalar()
-    return one_row.select("*", *[s.getField(c).alias(c) for c in other_row.columns])
-
-
 def zone_problems(zones: DataFrame) -> DataFrame:
     """One row per distinct (zone_id, problem) found in the zone table."""
     bounds = [F.col(c) for c in ("min_lat", "max_lat", "min_lon", "max_lon")]
