@@ -8,7 +8,9 @@ import pytest
 
 from gridstat.operators.quality import zone_problems
 from gridstat.operators.zones import join_zones, unmatched, zone_overlaps
+from gridstat.plans import outputs
 from gridstat.plans.hot_zones import hot_zones, zone_counts_with_empty
+from gridstat.sources.zones import ZONES_SCHEMA
 
 ZONES_DDL = ("zone_id bigint, zone_name string, min_lat double, max_lat double, min_lon double, "
              "max_lon double, area int")
@@ -124,3 +126,13 @@ def test_overlaps_match_brute_force(spark):
                 if lo_lat <= hi_lat and lo_lon <= hi_lon:
                     want.append((a[0], b[0], hi_lat - lo_lat == 0 or hi_lon - lo_lon == 0))
     assert got == sorted(want)
+
+
+def test_unusable_zone_rows_are_counted(spark, capsys):
+    # Made-up zone rows: one NULL bound, two inverted, one usable.
+    rows = [(1, "a", None, 1.0, 0.0, 1.0, 1), (2, "b", 2.0, 1.0, 0.0, 1.0, 1),
+            (3, "c", 0.0, 1.0, 2.0, 1.0, 1), (4, "d", 0.0, 1.0, 0.0, 1.0, 1)]
+    outputs.print_unusable_zones(spark.createDataFrame(rows, ZONES_SCHEMA))
+    assert "1 zone row(s) with NULL bounds and 2 with inverted bounds" in capsys.readouterr().out
+    outputs.print_unusable_zones(spark.createDataFrame(rows[3:], ZONES_SCHEMA))
+    assert capsys.readouterr().out == ""
