@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstat.llm import decontamination, quality, secrets, sharding
+from gridstat.llm import decontamination, licenses, pages, quality, secrets, sharding
 from gridstat.sources.dataset import DataFolder
 
 SHARDS = 40
@@ -56,3 +56,23 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         _digest(F.col("items")).alias("items_sha256"),
                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or quotes, and where it names them."""
+    found = licenses.license_notices(_table(spark, folder, "documents"))
+    named = F.transform("phrases", lambda p: p["label"])
+    quoted = F.transform("notices", lambda n: n["label"])
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.get("phrases", F.lit(0))["start"].alias("first_word"),
+                        F.get("phrases", F.size("phrases") - 1)["start"].alias("last_word"),
+                        joined(named).alias("base_labels"), joined(F.concat(named, quoted)).alias("labels"), "score")
