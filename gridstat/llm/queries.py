@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstat.llm import decontamination, licenses, pages, quality, secrets, sharding
+from gridstat.llm import decontamination, licenses, pages, pieces, quality, resampling, secrets, sharding
 from gridstat.sources.dataset import DataFolder
 
 SHARDS = 40
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +79,19 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
                         F.get("phrases", F.lit(0))["start"].alias("first_word"),
                         F.get("phrases", F.size("phrases") - 1)["start"].alias("last_word"),
                         joined(named).alias("base_labels"), joined(F.concat(named, quoted)).alias("labels"), "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document as vocabulary pieces, and whether they decode to the same text.
+
+    The model file is by default the one in the folder that TOKENIZER_DIR names.
+    """
+    documents = _table(spark, folder, "documents")
+    found = pieces.encode_texts(documents, model or os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE))
+    return found.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), "decoded")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn to resemble those labelled good and not toxic."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
+                               "quality = 1 and toxic = 0")
