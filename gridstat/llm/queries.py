@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstat.llm import decontamination, licenses, pages, pieces, quality, resampling, secrets, sharding
+from gridstat.llm import decontamination, licenses, pages, pieces, quality, resampling, secrets, sharding, similarity_join
 from gridstat.sources.dataset import DataFolder
 
 SHARDS = 40
@@ -95,3 +95,9 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn to resemble those labelled good and not toxic."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "labels"),
                                "quality = 1 and toxic = 0")
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies: documents that share nine tenths of their three-word runs, directly or by links."""
+    found = similarity_join.similar_documents(_table(spark, folder, "documents"), length=3, share=90, whole=100)
+    return found.drop("row")
