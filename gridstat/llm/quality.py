@@ -107,7 +107,7 @@ class Accuracy:
     on_bad: float
 
 
-def estimate(patterns: DataFrame, rules: list[str], rounds: int = 100, tolerance: float = 1e-4
+def estimate(patterns: DataFrame, rules: list[str], rounds: int = 100, tolerance: float = 1e-3
              ) -> tuple[float, dict[str, Accuracy]]:
     """Share of good documents and each rule's accuracies, from counts ``n`` of vote patterns.
 
@@ -150,6 +150,20 @@ def probability(said: dict[str, Column], prior: float, accuracy: dict[str, Accur
     return 1 / (1 + F.exp(-odds))
 
 
+def _learn(documents: DataFrame, key: str, text: str) -> tuple[DataFrame, float, dict[str, Accuracy]]:
+    """The documents' statistics, kept to save further passes over the texts, and what the rules' votes tell."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    measured = documents.select(F.col(f"`{key}`").alias("key"), text_statistics(F.col(f"`{text}`")).alias("s")).checkpoint()
+    said = votes(F.col("s"))
+    patterns = (measured.select(*[v.alias(r) for r, v in said.items()]).groupBy(*said)
+                .agg(F.count("*").alias("n")).coalesce(1).checkpoint())
+    return measured, *estimate(patterns, list(said))
+
+
+def _verdict(s: Column, prior: float, accuracy: dict[str, Accuracy]) -> Column:
+    return ~failed(s) & (probability(votes(s), prior, accuracy) >= 0.5)
+
+
 def judge(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, its ``statistics``, ``failed``, ``quality`` (0 to 1) and ``kept``.
 
@@ -157,14 +171,15 @@ def judge(documents: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     good. Equal rows get equal results; NULL and empty texts fail; an empty
     table gives no rows.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    # The statistics are small; keeping them saves a second pass over the texts.
-    measured = documents.select(F.col(f"`{key}`").alias("key"), text_statistics(F.col(f"`{text}`")).alias("s")).checkpoint()
-    said = votes(F.col("s"))
-    rules = list(said)
-    patterns = (measured.select(*[v.alias(r) for r, v in said.items()]).groupBy(*rules)
-                .agg(F.count("*").alias("n")).coalesce(1).checkpoint())
-    prior, accuracy = estimate(patterns, rules)
-    quality = probability(said, prior, accuracy)
-    return measured.select(F.col("key").alias(key), F.col("s").alias("statistics"), failed(F.col("s")).alias("failed"),
-                           quality.alias("quality"), (~failed(F.col("s")) & (quality >= 0.5)).alias("kept"))
+    measured, prior, accuracy = _learn(documents, key, text)
+    s = F.col("s")
+    return measured.select(F.col("key").alias(key), s.alias("statistics"), failed(s).alias("failed"),
+                           probability(votes(s), prior, accuracy).alias("quality"),
+                           _verdict(s, prior, accuracy).alias("kept"))
+
+
+def good_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that ``judge`` keeps, with all their columns; texts are measured again rather than shuffled."""
+    _, prior, accuracy = _learn(documents, key, text)
+    kept = F.element_at(F.transform(F.array(text_statistics(F.col(f"`{text}`"))), lambda s: _verdict(s, prior, accuracy)), 1)
+    return documents.where(kept)

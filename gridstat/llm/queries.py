@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstat.llm import decontamination, licenses, pages, pieces, quality, resampling, secrets, sharding, similarity_join
+from gridstat.llm import decontamination, language_model, licenses, pages, pieces, quality, resampling, secrets, sharding, similarity_join
 from gridstat.sources.dataset import DataFolder
 
 SHARDS = 40
@@ -101,3 +101,9 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies: documents that share nine tenths of their three-word runs, directly or by links."""
     found = similarity_join.similar_documents(_table(spark, folder, "documents"), length=3, share=90, whole=100)
     return found.drop("row")
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a model learned from six sevenths of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+SLICE_TEXTS = 1 << 14
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -102,7 +103,7 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
     """Ranges of consecutive texts of about ``size`` bytes together, each with one text at least."""
     first, n = 0, len(offsets) - 1
     while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = max(first + 1, min(first + SLICE_TEXTS, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1))
         yield first, last
         first = last
 
