@@ -25,7 +25,7 @@ from gridstat.llm.words import BLANK_SEPARATED, mix, words
 from gridstat.plans.workspace import ensure_checkpoint_dir
 
 NUMBERED_WORDS = 1 << 20
-PART_TOKENS = 1 << 22
+PART_TOKENS = 1 << 21
 DISCOUNTED = 5
 END = np.uint64(0x5DEECE66D)
 
@@ -186,8 +186,10 @@ def _evaluate(numbered: Numbered, parts: int, schema: pa.Schema, table: pa.Table
     order = np.argsort(keys)
     opens = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
     totals = np.add.reduceat((~held[order]).astype(np.int64), opens)
-    counts = np.empty(len(keys), np.int64)
+    counts = np.empty(len(keys), np.int32)
     counts[order] = np.repeat(totals, np.diff(np.append(opens, len(keys))))
+    leaders = order[opens[totals > 0]]
+    del keys, order
     columns = {"chunk": table["chunk"].combine_chunks()}
     if not bigrams:
         weight = numbered.counts[-1] + numbered.once
@@ -209,10 +211,9 @@ def _evaluate(numbered: Numbered, parts: int, schema: pa.Schema, table: pa.Table
                 "lost_text": _lists(text[lost].astype(np.int16), lost_ends),
                 "lost_context": _lists(first[lost], lost_ends)}
     # What the contexts' seen words would have alone, and how many were seen once, twice and so on.
-    real = opens[totals > 0]
-    context, at = np.unique(first[order[real]], return_inverse=True)
+    context, at = np.unique(first[leaders], return_inverse=True)
     times = totals[totals > 0]
-    below = np.bincount(at, alone[second[order[real]]], len(context))
+    below = np.bincount(at, alone[second[leaders]], len(context))
     low = times <= DISCOUNTED + 1
     by_count = np.bincount(at[low] * (DISCOUNTED + 1) + times[low] - 1, minlength=len(context) * (DISCOUNTED + 1))
     model = {"context": _lists(context.astype(np.int32), np.array([0, len(context)])),
