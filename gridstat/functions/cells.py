@@ -88,12 +88,12 @@ def in_box(lat: str | Column, lon: str | Column, min_lat: float | Column, max_la
            min_lon: float | Column, max_lon: float | Column) -> Column:
     """Point-in-rectangle test with all four edges inclusive.
 
-    NULL or NaN coordinates fail the test (NaN compares above every number in
-    Spark, so it can never be below an upper bound).
+    A NULL coordinate gives NULL, which no filter or join lets through, and NaN
+    compares above every number in Spark, so it is never below an upper bound.
+    Plain comparisons with constants are pushed down to the Parquet scan.
     """
     lat, lon = _col(lat), _col(lon)
-    test = (lat >= min_lat) & (lat <= max_lat) & (lon >= min_lon) & (lon <= max_lon)
-    return F.coalesce(test & ~F.isnan(lat) & ~F.isnan(lon), F.lit(False))
+    return (lat >= min_lat) & (lat <= max_lat) & (lon >= min_lon) & (lon <= max_lon)
 
 
 def in_study_area(lat: str | Column, lon: str | Column, box: dict | None = None) -> Column:

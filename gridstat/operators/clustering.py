@@ -17,15 +17,26 @@ from pyspark.sql import functions as F
 from gridstat.functions.cells import in_study_area, is_valid_position
 
 
+CENTRES = "cluster_id int, center_lat double, center_lon double, points long"
+
+
 def cluster_centres(points: DataFrame, k: int = 8, lat: str = "start_lat", lon: str = "start_lon",
-                    seed: int = 17, max_iter: int = 30, box: dict | None = None) -> DataFrame:
-    """``cluster_id, center_lat, center_lon, points``, largest cluster first."""
+                    seed: int = 17, max_iter: int = 200, box: dict | None = None) -> DataFrame:
+    """``cluster_id, center_lat, center_lon, points``; no rows when no position is usable.
+
+    Raises when the centres still move after ``max_iter`` rounds, rather than
+    returning unfinished ones.
+    """
+    spark = points.sparkSession
     usable = points.select(lat, lon).filter(is_valid_position(lat, lon) & in_study_area(lat, lon, box))
+    if usable.isEmpty():
+        return spark.createDataFrame([], CENTRES)
     features = VectorAssembler(inputCols=[lat, lon], outputCol="features").transform(usable)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster_id").fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the cluster centres still move after {max_iter} rounds")
     sizes = model.transform(features).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("points"))
-    spark = points.sparkSession
     centres = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
         "cluster_id int, center_lat double, center_lon double")

@@ -112,7 +112,7 @@ def zone_problems(zones: DataFrame) -> DataFrame:
     for b in bounds:
         null_bounds = null_bounds | b.isNull()
     inverted = F.coalesce((F.col("min_lat") > F.col("max_lat")) | (F.col("min_lon") > F.col("max_lon")),
-                          F.lit(False)) & ~null_bounds
+                          F.lit(False))
     bad_area = F.col("area").isNull() | (F.col("area") <= 0)
     row_level = F.array_compact(F.array(
         F.when(null_bounds, F.lit("null_bounds")),
@@ -126,3 +126,28 @@ def zone_problems(zones: DataFrame) -> DataFrame:
     reused = (zones.select(*cols).distinct().groupBy("zone_id").agg(F.count(F.lit(1)).alias("_k"))
               .filter(F.col("_k") > 1).select("zone_id", F.lit("reused_id").alias("problem")))
     return per_row.unionByName(repeated).unionByName(reused).distinct()
+
+
+def weight_problems(weights: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per distinct (zone_id, neighbor_zone_id, problem) found in the zone weights; NaN counts as NULL."""
+    pair = ["zone_id", "neighbor_zone_id"]
+    given = weights.select(*pair, F.when(~F.isnan("weight"), F.col("weight")).alias("weight"))
+    # -0.0 and 0.0 are one weight.
+    counted = given.groupBy(*pair, (F.col("weight") + F.lit(0.0)).alias("weight")).agg(F.count(F.lit(1)).alias("copies"))
+    pairs = counted.groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("weights"), F.max("copies").alias("copies"), F.min("weight").alias("least"),
+        F.bool_or(F.col("weight").isNull()).alias("has_null"),
+        F.coalesce(F.bool_or(F.col("weight") == 0), F.lit(False)).alias("has_zero"))
+    known = zones.select(F.col("zone_id").alias("known_id")).distinct()
+    for column in pair:
+        known_column = known.select(F.col("known_id").alias(f"known_{column}"))
+        pairs = pairs.join(known_column, F.col(column) == F.col(f"known_{column}"), "left")
+    problems = F.array_compact(F.array(
+        F.when(F.col("zone_id") == F.col("neighbor_zone_id"), "self_link"),
+        F.when(F.col("known_zone_id").isNull() | F.col("known_neighbor_zone_id").isNull(), "unknown_zone"),
+        F.when(F.col("has_null"), "null_weight"),
+        F.when(F.col("has_zero"), "zero_weight"),
+        F.when(F.col("least") < 0, "negative_weight"),
+        F.when(F.col("copies") > 1, "repeated_row"),
+        F.when(F.col("weights") > 1, "conflicting_weights")))
+    return pairs.select(*pair, F.explode(problems).alias("problem"))

@@ -429,6 +429,12 @@ def validate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zone_problems(_zones(spark, data_dir))
 
 
+def zone_weights_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of zones with each problem found in its weights."""
+    weights = spark.read.parquet(DataFolder(data_dir).zone_weights)
+    return quality.weight_problems(weights, _zones(spark, data_dir))
+
+
 def gi_star_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """G* of zone pickup counts under the analyst's zone weights."""
     folder = DataFolder(data_dir)
@@ -480,15 +486,13 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def points_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land valid points partitioned by delivering month; return rows per month."""
+    """Land valid points partitioned by delivering month; return the table's rows per month."""
     out = out_dir or fresh_folder(spark, "points")
     t = valid_points(_trips(spark, data_dir)).select("trip_id", "pickup_ts", "start_lat", "start_lon",
                                                      "file_month")
     write_partitioned(t, out, ["file_month"])
-    loaded = t.select("file_month").distinct()
-    table = spark.read.parquet(out)
-    return (table.join(loaded, "file_month", "left_semi").groupBy("file_month")
-            .agg(F.count(F.lit(1)).alias("points")))
+    # The explicit schema also reads a table that got no points.
+    return (spark.read.schema(t.schema).parquet(out).groupBy("file_month").agg(F.count(F.lit(1)).alias("points")))
 
 
 # -- written results ------------------------------------------------------------------
@@ -642,7 +646,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream per-day cell counts with a watermark; return the days closed so far."""
+    """Stream per-day cell counts with a watermark; return the current counts, open days included."""
     out, ck = _stream_dirs(spark, "stream-daily")
     streams.run_daily_cell_counts(spark, DataFolder(data_dir).trips_glob, out, ck)
     return streams.read_daily_cell_counts(spark, out)

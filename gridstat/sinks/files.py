@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Stands for an empty string while a file is read, which would else become NULL.
+EMPTY_STRING = "\u0001empty"
+
 
 def write_ranked_csv(df: DataFrame, path: str, order_by: Sequence[str],
                      columns: Sequence[str] | None = None) -> None:
@@ -42,9 +45,15 @@ def write_ranked_csv(df: DataFrame, path: str, order_by: Sequence[str],
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, name: str | None = None) -> DataFrame:
-    """Read a CSV result with an explicit schema; fail naming it when missing."""
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema)
-    return _read_or_explain(lambda: reader.csv(path), path, name)
+    """Read a CSV result with an explicit schema; fail naming it when missing.
+
+    A quoted empty value is an empty string, nothing at all is NULL.
+    """
+    reader = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", EMPTY_STRING)
+              .schema(schema))
+    raw = _read_or_explain(lambda: reader.csv(path), path, name)
+    return raw.select(*[F.when(F.col(f.name) == EMPTY_STRING, "").otherwise(F.col(f.name)).alias(f.name)
+                        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
 
 
 def with_line_numbers(df: DataFrame, col: str = "line_no") -> DataFrame:

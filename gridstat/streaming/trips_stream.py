@@ -3,10 +3,11 @@
 Trip files arriving in a folder are read as a stream with the trips schema.
 Every job keeps its progress (and any running state, such as cell counts or
 seen trip ids) in a checkpoint folder, and writes its output so that a batch
-replayed after a failure replaces its own earlier attempt: outputs are
-partitioned by micro-batch id and each batch overwrites only its own
-partition. A restart with the same checkpoint therefore resumes without
-losing or doubling any record.
+replayed after a failure replaces its own earlier attempt. Tables of records
+are partitioned by micro-batch id, and a batch overwrites only its own
+partition. Tables of results hold one current row per key, which a batch
+replaces. A restart with the same checkpoint therefore resumes without losing
+or doubling any record.
 
 ``run_*`` functions start a query; with ``available_now=True`` (the default)
 they process every file present and stop, otherwise they keep running and
@@ -19,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridstat.functions.cells import is_valid_position
@@ -27,6 +29,7 @@ from gridstat.operators.grid import assign_cells, count_cells, retain_cells
 from gridstat.operators.quality import position_reason
 from gridstat.operators.ranking import rank_by
 from gridstat.operators.zones import ZONE_GROUP, count_zones, join_zones
+from gridstat.plans.workspace import ensure_checkpoint_dir
 from gridstat.sources.trips import TRIPS_SCHEMA
 
 BATCH = "batch_id"
@@ -81,71 +84,88 @@ def _start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, in
     return query
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str], value: str) -> DataFrame:
-    """Current value of each key in a change log partitioned by batch id."""
-    log = spark.read.parquet(path)
-    return log.groupBy(*keys).agg(F.max_by(value, BATCH).alias(value))
+def _replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole content of ``path``; earlier versions are gone."""
+    df.write.mode("overwrite").parquet(path)
 
 
 # -- landing points -------------------------------------------------------------------
 
 def run_points_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append pickup points to ``out_dir/points``; rows with a NULL or non-finite
-    position go to ``out_dir/quarantine`` with their reason."""
+    """Append pickup points to one part of the table ``out_dir``, and rows with a NULL
+    or non-finite position, with their reason, to its quarantine part."""
     stream = trip_stream(spark, source, max_files_per_trigger)
 
+    point_columns = ("trip_id", "file_month", "start_lat", "start_lon", "pickup_ts")
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_usable", is_valid_position("start_lat", "start_lon")).persist()
-        try:
-            _write_batch(tagged.filter("_usable")
-                         .select("trip_id", "file_month", "start_lat", "start_lon", "pickup_ts"),
-                         f"{out_dir}/points", batch_id)
-            _write_batch(tagged.filter(~F.col("_usable")).drop("_usable")
-                         .withColumn("reason", position_reason("start_lat", "start_lon")),
-                         f"{out_dir}/quarantine", batch_id)
-        finally:
-            tagged.unpersist()
+        # One write deals the rows out to both tables, so the batch is read once and never held.
+        usable = is_valid_position("start_lat", "start_lon")
+        rest = [F.when(~usable, F.col(c)).alias(c) for c in batch.columns if c not in point_columns]
+        dealt = batch.select(*point_columns, *rest,
+                             F.when(~usable, position_reason("start_lat", "start_lon")).alias("reason"),
+                             F.lit(batch_id).cast("long").alias(BATCH),
+                             F.when(usable, "points").otherwise("quarantine").alias("landed"))
+        (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("landed", BATCH).parquet(out_dir))
 
     return _start(stream, checkpoint, land, "append", available_now, None)
 
 
+def _landed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    schema = T.StructType([*TRIPS_SCHEMA, T.StructField("reason", T.StringType()),
+                           T.StructField("landed", T.StringType()), T.StructField(BATCH, T.LongType())])
+    return spark.read.schema(schema).parquet(out_dir).filter(F.col("landed") == table)
+
+
 def read_points(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/points").select("trip_id", "file_month", "start_lat", "start_lon")
+    return _landed(spark, out_dir, "points").select("trip_id", "file_month", "start_lat", "start_lon")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows without a usable position, whole, each with its reason."""
+    return _landed(spark, out_dir, "quarantine").drop("landed", BATCH)
 
 
 # -- running cell and zone counts ---------------------------------------------------------
 
 def run_cell_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-cell counts in state; upsert changed cells into ``out_dir/cell_counts``."""
+    """Keep per-cell counts in state and in the table ``out_dir/cell_counts``.
+
+    The table has one row per occupied cell, so its size is bounded by the grid.
+    """
     points = trip_stream(spark, source, max_files_per_trigger).select("start_lat", "start_lon")
     counts = count_cells(assign_cells(points))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        _write_batch(changed, f"{out_dir}/cell_counts", batch_id)
+    def refresh(cells: DataFrame, batch_id: int) -> None:
+        _replace_table(cells, f"{out_dir}/cell_counts")
 
-    return _start(counts, checkpoint, upsert, "update", available_now, None)
+    return _start(counts, checkpoint, refresh, "complete", available_now, None)
 
 
 def read_cell_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest_per_key(spark, f"{out_dir}/cell_counts", ["cell_lat", "cell_lon"], "count")
+    return spark.read.parquet(f"{out_dir}/cell_counts")
 
 
 def run_hot_cells(spark: SparkSession, source: str, out_dir: str, checkpoint: str, k: int = 50,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep per-cell counts in state and rewrite the top-``k`` hot cells after each batch.
 
-    The whole count table (one row per occupied cell, bounded by the grid,
-    not by the trips) is emitted each batch and scored like the batch job.
+    Each batch first writes the whole count table (one row per occupied cell,
+    bounded by the grid, not by the trips) and scores it as written, so the
+    running counts are evaluated once.
     """
     points = trip_stream(spark, source, max_files_per_trigger).select("start_lat", "start_lon")
     counts = count_cells(assign_cells(points))
 
     def refresh(all_cells: DataFrame, batch_id: int) -> None:
-        top = rank_by(gi_star_cells_from_counts(all_cells), "g_score", ("cell_lat", "cell_lon"), k)
-        _write_batch(top.select("cell_lat", "cell_lon", "count", "g_score",
-                                F.col("rank").cast("int").alias("rank")), f"{out_dir}/hot_cells", batch_id)
+        _replace_table(all_cells, f"{out_dir}/cell_counts")
+        top = rank_by(gi_star_cells_from_counts(read_cell_counts(spark, out_dir)), "g_score",
+                      ("cell_lat", "cell_lon"), k)
+        _replace_table(top.select("cell_lat", "cell_lon", "count", "g_score",
+                                  F.col("rank").cast("int").alias("rank")), f"{out_dir}/hot_cells")
 
     return _start(counts, checkpoint, refresh, "complete", available_now, None)
 
@@ -156,29 +176,24 @@ def gi_star_cells_from_counts(counts: DataFrame, min_count: int = 10) -> DataFra
 
 
 def read_hot_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The hot cells written by the latest batch."""
-    res = spark.read.parquet(f"{out_dir}/hot_cells")
-    latest = res.agg(F.max(BATCH).alias("b")).select("b").scalar()
-    return res.filter(F.col(BATCH) == latest).drop(BATCH)
+    """The hot cells as of the latest batch."""
+    return spark.read.parquet(f"{out_dir}/hot_cells")
 
 
 def run_zone_counts(spark: SparkSession, source: str, zones: DataFrame, out_dir: str, checkpoint: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-zone counts against a static zone table, upserted into ``out_dir/zone_counts``."""
+    """Current per-zone counts against a static zone table, in the table ``out_dir/zone_counts``."""
     points = trip_stream(spark, source, max_files_per_trigger).select("start_lat", "start_lon")
     counts = count_zones(join_zones(points, zones, zone_cols=ZONE_GROUP))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        _write_batch(changed, f"{out_dir}/zone_counts", batch_id)
+    def refresh(matched: DataFrame, batch_id: int) -> None:
+        _replace_table(matched, f"{out_dir}/zone_counts")
 
-    return _start(counts, checkpoint, upsert, "update", available_now, None)
+    return _start(counts, checkpoint, refresh, "complete", available_now, None)
 
 
 def read_zone_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = spark.read.parquet(f"{out_dir}/zone_counts")
-    keys = [F.col(c) for c in ZONE_GROUP]
-    return (log.groupBy(*keys).agg(F.max_by("count", BATCH).alias("count"))
-            .select(*ZONE_GROUP, "count"))
+    return spark.read.parquet(f"{out_dir}/zone_counts").select(*ZONE_GROUP, "count")
 
 
 # -- de-duplication and daily counts ---------------------------------------------------
@@ -195,32 +210,45 @@ def run_dedupe_trips(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
 
 def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/trips").select("trip_id", "file_month", "start_lat", "start_lon",
+    return spark.read.schema(TRIPS_SCHEMA).parquet(f"{out_dir}/trips").select("trip_id", "file_month", "start_lat", "start_lon",
                                                           "total_amt")
 
 
 def run_daily_cell_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                           lateness: str = "3 days", available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-day cell counts, final once the watermark passes the day's end.
+    """Current per-day cell counts in the table ``out_dir/daily_cell_counts``, open days included.
 
-    Records whose pickup time is more than ``lateness`` behind the latest
-    pickup seen are dropped; each day is written once, when it closes.
+    Records whose pickup time is more than ``lateness`` behind the latest pickup
+    seen may be dropped. Pickup times have no time zone: a day is the calendar day
+    they name, whatever the session's zone.
     """
+    ensure_checkpoint_dir(spark)
+    named = F.make_timestamp_ltz(F.year("pickup_ts"), F.month("pickup_ts"), F.day("pickup_ts"), F.hour("pickup_ts"),
+                                 F.minute("pickup_ts"), F.second("pickup_ts"), F.lit("UTC"))
     points = (trip_stream(spark, source, max_files_per_trigger)
-              .select(F.col("pickup_ts").cast("timestamp").alias("event_time"), "start_lat", "start_lon")
+              .select(named.alias("event_time"), "start_lat", "start_lon")
               .filter(is_valid_position("start_lat", "start_lon"))
               .withWatermark("event_time", lateness))
-    cells = assign_cells(points)
-    daily = (cells.groupBy(F.window("event_time", "1 day").alias("day"), "cell_lat", "cell_lon")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
+    daily = (assign_cells(points).groupBy(F.window("event_time", "1 day").alias("day"), "cell_lat", "cell_lon")
              .agg(F.count(F.lit(1)).alias("count"))
-             .select(F.to_date(F.col("day.start")).alias("pickup_date"), "cell_lat", "cell_lon", "count"))
+             .select("cell_lat", "cell_lon", "count", day.alias("pickup_date")))
+    path, keys = f"{out_dir}/daily_cell_counts", ["pickup_date", "cell_lat", "cell_lon"]
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, f"{out_dir}/daily_cell_counts", batch_id)
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        # Only the days with changed cells are written again, with their other cells.
+        changed = changed.checkpoint()
+        if batch_id > 0:
+            before = read_daily_cell_counts(spark, out_dir).join(changed.select("pickup_date").distinct(), "pickup_date",
+                                                                 "left_semi")
+            changed = changed.unionByName(before.join(changed, keys, "left_anti")).checkpoint()
+        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("pickup_date").parquet(path))
 
-    return _start(daily, checkpoint, emit, "append", available_now, None)
+    return _start(daily, checkpoint, merge, "update", available_now, None)
 
 
 def read_daily_cell_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/daily_cell_counts").drop(BATCH)
+    return (spark.read.schema("cell_lat int, cell_lon int, count long, pickup_date date")
+            .parquet(f"{out_dir}/daily_cell_counts").select("pickup_date", "cell_lat", "cell_lon", "count"))

@@ -58,7 +58,7 @@ def test_points_ingest_is_exactly_once_across_restarts(spark, sf0001, scratch, f
     cols = ["trip_id", "file_month", "start_lat", "start_lon"]
     want = valid_points(spark.read.parquet(os.path.join(sf0001, "trips.parquet")))
     assert _rows(st.read_points(spark, out), cols) == _rows(want, cols)
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    bad = st.read_quarantine(spark, out)
     assert bad.count() + st.read_points(spark, out).count() == table.num_rows
     assert {r["reason"] for r in bad.select("reason").distinct().collect()} <= {"null_position",
                                                                                  "non_finite_position"}
