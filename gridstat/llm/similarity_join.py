@@ -3,7 +3,7 @@
 Documents with equal sets count once. To find out who can be similar to whom,
 every set is cut into parts by hash, one part more than two linked sets can
 differ in; so linked sets agree in one part at least, and only sets tied by an
-equal part are compared. Among those, an inverted index over the n-grams
+equal part are compared. Small sets are tied by their smallest elements instead. Among those, an inverted index over the n-grams
 answers for each set which others share enough of them (T-occurrence search
 by divide and skip): the short posting lists are merged and counted, and only
 what can still reach the needed overlap is looked up in the long lists.
@@ -25,7 +25,9 @@ from gridstat.llm.filters import build_filter, passes
 from gridstat.llm.words import BLANK_SEPARATED, Words, mix, run_hashes, run_starts, words
 from gridstat.plans.workspace import ensure_checkpoint_dir
 
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 21
+MISSED = 1e-9
+COMMONLY_FILLED = 5
 
 
 def shingle_sets(w: Words, length: int) -> list[np.ndarray]:
@@ -56,6 +58,27 @@ class Threshold:
         """Most elements that lie in only one of two linked sets with this many elements together."""
         return (self.whole - self.share) * sizes // (self.whole + self.share)
 
+    def least_elements(self, band_ends: np.ndarray) -> np.ndarray:
+        """Per size range, how many elements a part must have to count.
+
+        Linked sets usually agree in many parts, so parts with few elements, which
+        unlike sets share by chance, can be left out of the many. What is asked for
+        leaves linked sets without a common part with a chance below ``MISSED``, as
+        good as never and in the order of hash collisions. Small sets have too few
+        parts for that and use all (0), or none (-1) where empty parts are common.
+        """
+        lower = np.concatenate([[1, 1], band_ends[:-2]])
+        parts = self.differ(2 * band_ends) + 1
+        mean = self.share * lower / (self.whole * parts)
+        # Of as many parts as differences, a share of 1 / e is spared on average; count on half of that.
+        spared = parts / (2 * math.e)
+        least, term, below = np.zeros(len(parts), np.int64), np.exp(-mean), np.exp(-mean)
+        for k in range(1, 64):
+            least[below ** spared < MISSED] = k
+            term = term * mean / k
+            below = below + term
+        return np.where((least == 0) & (mean < COMMONLY_FILLED), -1, least)
+
     def linked(self, shared: np.ndarray, together: np.ndarray) -> np.ndarray:
         return self.whole * shared >= self.share * (together - shared)
 
@@ -67,20 +90,30 @@ def _parts(sets: list[np.ndarray], threshold: Threshold) -> list[np.ndarray]:
         return [np.zeros(0, np.uint64) for _ in sets]
     ends = threshold.bands(int(sizes.max()))
     own = np.searchsorted(ends, sizes)
+    least = threshold.least_elements(ends)
     values, of = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     found = []
     for band in (own, own + 1):
         # Sets that cannot differ at all are equal, and found as such.
         differ = threshold.differ(2 * ends[band])
-        counts = np.where((differ > 0) & (sizes > 0), differ + 1, 0)
+        whole = (differ > 0) & (sizes > 0)
+        counts = np.where(whole & (least[band] >= 0), differ + 1, 0)
         offsets = np.concatenate([[0], np.cumsum(counts)])
         cut = counts[of] > 0
         part = ((values[cut] >> np.uint64(33)) * counts[of[cut]].astype(np.uint64) >> np.uint64(31)).astype(np.int64)
         sums = np.zeros(offsets[-1], np.uint64)
         np.add.at(sums, offsets[of[cut]] + part, mix(values[cut]))
+        filled = np.bincount(offsets[of[cut]] + part, minlength=offsets[-1])
         number = np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
         label = (np.repeat(band, counts) << 32) + number
-        found.append(np.split(mix(sums ^ mix(label.astype(np.uint64) + np.uint64(1))), offsets[1:-1]))
+        counted = filled >= np.repeat(least[band], counts)
+        hashes = mix(sums ^ mix(label.astype(np.uint64) + np.uint64(1)))[counted]
+        split = np.split(hashes, np.append(0, np.cumsum(counted))[offsets[1:-1]])
+        # Linked small sets share one of their smallest elements: more than these cannot differ.
+        for i in np.flatnonzero(whole & (least[band] < 0)):
+            first = sizes[i] + 1 - -(-threshold.share * sizes[i] // threshold.whole)
+            split[i] = mix(sets[i][:first] + mix(band[i:i + 1].astype(np.uint64)))
+        found.append(split)
     return [np.concatenate(pair) for pair in zip(*found)]
 
 
