@@ -61,3 +61,17 @@ def density(count: str | Column, area: str | Column) -> Column:
     """count / area; NULL when the area is NULL or zero."""
     count, area = _col(count), _col(area)
     return F.when(area != 0, count.cast("double") / area.cast("double"))
+
+
+def mann_kendall_z(series: str) -> Column:
+    """Mann-Kendall trend score of an array of values in time order; 0.0 where they are all equal.
+
+    Positive when later values tend to be higher. Ties lower the variance.
+    """
+    rises = f"""aggregate(sequence(1, size({series})), 0L, (s, i) -> s + aggregate(
+        slice({series}, i, size({series})), 0L, (r, later) -> r + CAST(signum(later - {series}[i - 1]) AS BIGINT)))"""
+    ties = f"""aggregate(transform(array_distinct({series}), x -> CAST(size(filter({series}, y -> y = x)) AS BIGINT)),
+        0L, (v, t) -> v + t * (t - 1) * (2 * t + 5))"""
+    m = f"CAST(size({series}) AS BIGINT)"
+    variance = f"(({m} * ({m} - 1) * (2 * {m} + 5) - {ties}) / 18.0D)"
+    return F.expr(f"coalesce(try_divide({rises} - signum({rises}), sqrt({variance})), 0.0D)")

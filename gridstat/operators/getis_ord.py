@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstat.functions.stats import getis_ord_score
@@ -73,6 +73,20 @@ def gi_star(cells: DataFrame, kernel: str = "queen", radius: int = 1, include_se
                                                         "sum_sq_weights", "n", "mean", "std"))
 
 
+def gi_star_spacetime(series: DataFrame, day: str) -> DataFrame:
+    """Score every cell of every day over its 3x3 block on that day, the day before and the day after.
+
+    ``series`` has every cell on every day (see ``complete_series``), so the
+    block over three days is the sum of the cell's own 3x3 sums on them.
+    """
+    hood = neighbourhood(series, by=(day,))
+    near = Window.partitionBy("cell_lat", "cell_lon").orderBy(F.unix_date(day)).rangeBetween(-1, 1)
+    block = hood.select(day, "cell_lat", "cell_lon", "count", F.sum("weighted_sum").over(near).alias("weighted_sum"),
+                        F.sum("sum_weights").over(near).alias("sum_weights"))
+    return with_moments(block, source=series).withColumn("g_score", getis_ord_score(
+        "weighted_sum", "sum_weights", "sum_weights", "n", "mean", "std"))
+
+
 def getis_ord_weighted(values: DataFrame, weights: DataFrame, key: str = "id",
                        value: str = "value", src: str = "src", dst: str = "dst", w: str = "w",
                        ddof: int = 0, rel_tol: float = 1e-9) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.functions.cells import (DEFAULT_CELL_SIZE, cell_corner, cell_index,
@@ -57,6 +57,28 @@ def cell_grid(points: DataFrame, lat: str = "start_lat", lon: str = "start_lon",
     return count_cells(assign_cells(slim, lat, lon, cell_size, rounding), by)
 
 
+def complete_series(counts: DataFrame, period: str, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """Every retained cell in every period, with ``count`` 0 where it had no points.
+
+    ``counts`` has one row per period and cell. A cell is retained for its
+    points over all periods; a period counts when any cell has points in it.
+    ``counts`` is read twice, so pass a saved copy when it is costly.
+    """
+    periods = counts.select(F.array_sort(F.collect_set(period))).scalar()
+    dated = F.when(F.col(period).isNotNull(), F.struct(period, "count"))
+    cells = (counts.groupBy("cell_lat", "cell_lon")
+             .agg(F.sum("count").alias("_total"), F.map_from_entries(F.collect_list(dated)).alias("_counts"))
+             .filter(F.col("_total") >= F.lit(min_count)))
+    return (cells.select("cell_lat", "cell_lon", "_counts", F.explode(periods).alias(period))
+            .select(period, "cell_lat", "cell_lon",
+                    F.coalesce(F.try_element_at("_counts", F.col(period)), F.lit(0)).cast("long").alias("count")))
+
+
+def cell_centre(index: str) -> Column:
+    """Middle of a 0.01-degree cell, exact to the last digit; cell 0 reaches to both sides of 0."""
+    return (F.col(index).cast("long") * 10 + F.signum(index).cast("long") * 5) / F.lit(1000.0)
+
+
 def cell_coordinates(cells: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Add ``latitude`` and ``longitude``: the cell corner nearest the origin."""
     return (cells.withColumn("latitude", cell_corner("cell_lat", cell_size))

@@ -1,9 +1,9 @@
 """Data checks for trip records and zone files.
 
-The trip checks run as one aggregate pass (row-level tests with
-``count_if``) plus one grouped pass for repeated rows; repeats are found by
-grouping on every column, which Spark pre-aggregates on the map side, so a
-record delivered many times never piles up in one task.
+The trip checks read the table once. Repeated rows are found by grouping on a
+128-bit hash of the whole row, so only hashes and failed checks are shuffled;
+Spark pre-aggregates them on the map side, so a record delivered many times
+never piles up in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridstat.functions.cells import is_finite
 
 POSITION_REASONS = ("null_position", "non_finite_position", "zero_position", "out_of_range")
+USABLE = "usable"
 TRIP_CHECKS = ("null_position", "non_finite_position", "zero_position", "out_of_range",
                "repeated_row", "late_row", "dropoff_before_pickup")
 ZONE_PROBLEMS = ("null_bounds", "inverted_bounds", "bad_area", "null_name", "repeated_row",
@@ -43,16 +44,9 @@ def position_reason(lat: str = "start_lat", lon: str = "start_lon") -> Column:
     return expr
 
 
-def split_points(trips: DataFrame, lat: str = "start_lat",
-                 lon: str = "start_lon") -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): every row lands in exactly one of the two.
-
-    The quarantine carries a ``reason`` column, the first check it fails.
-    """
-    tagged = trips.withColumn("reason", position_reason(lat, lon))
-    clean = tagged.filter(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.filter(F.col("reason").isNotNull())
-    return clean, quarantine
+def with_reason(trips: DataFrame, lat: str = "start_lat", lon: str = "start_lon") -> DataFrame:
+    """Add ``reason``: the first check a row's position fails, or ``USABLE``."""
+    return trips.withColumn("reason", F.coalesce(position_reason(lat, lon), F.lit(USABLE)))
 
 
 def pickup_month(ts: str = "pickup_ts") -> Column:
@@ -83,6 +77,15 @@ def dedupe_rows(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of the whole row, equal for equal rows.
+
+    Spark's hash passes over NULLs, so which columns are NULL is hashed too.
+    """
+    content = [*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"`{c}`").isNull() for c in df.columns]]
+    return [F.xxhash64(*content).alias("hash_1"), F.xxhash64(F.lit(1), *content).alias("hash_2")]
+
+
 def trip_quality(trips: DataFrame, lat: str = "start_lat", lon: str = "start_lon") -> DataFrame:
     """One row per check (all seven, always): trips rows failing it."""
     tests = _position_tests(lat, lon)
@@ -91,15 +94,12 @@ def trip_quality(trips: DataFrame, lat: str = "start_lat", lon: str = "start_lon
         "late_row": F.coalesce(F.col("file_month") > pickup_month("pickup_ts"), F.lit(False)),
         "dropoff_before_pickup": F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False)),
     }
-    # The repeated-row check needs every column grouped anyway; the row checks
-    # are counted on the same distinct rows, weighted by their copies, so the
-    # table is scanned once.
-    distinct = dedupe_rows(trips)
-    weight = F.col("copies")
+    failed = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in row_checks.items()]))
+    distinct = trips.groupBy(*row_hashes(trips), failed.alias("failed")).agg(F.count(F.lit(1)).alias("copies"))
     both = distinct.agg(
-        *[F.coalesce(F.sum(F.when(F.coalesce(test, F.lit(False)), weight).otherwise(F.lit(0))), F.lit(0))
-          .alias(name) for name, test in row_checks.items()],
-        F.coalesce(F.sum(weight - 1), F.lit(0)).alias("repeated_row"))
+        *[F.coalesce(F.sum(F.when(F.array_contains("failed", name), F.col("copies"))), F.lit(0)).alias(name)
+          for name in row_checks],
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row"))
     pairs = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows"))
                       for c in TRIP_CHECKS])
     return both.select(F.inline(pairs))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridstat.functions.cells import in_box, is_valid_position
@@ -117,28 +117,51 @@ def join_zones(points: DataFrame, zones: DataFrame, lat: str = "start_lat", lon:
     return joined.select(*point_cols, *[F.col(f"_z_{c}").alias(c) for c in zone_cols])
 
 
+def with_zone_ids(points: DataFrame, zones: DataFrame, lat: str = "start_lat", lon: str = "start_lon",
+                  out: str = "zone_ids", base: float = DEFAULT_BUCKET) -> DataFrame:
+    """Add the distinct ids of the zones containing each valid point, an empty array if none does.
+
+    Each bucket carries its rectangles as one array, and every zone level is
+    one left join on the bucket, so a point stays one row however many zones
+    contain it. Points without a usable position are dropped.
+    """
+    zb = zone_buckets(usable_zones(zones), base)
+    found = points.filter(is_valid_position(lat, lon))
+    ids = [F.array().cast("array<bigint>")]
+    for lv in zone_levels(zb):
+        size = F.lit(base * LEVEL_FACTOR ** lv)
+        b_lat, b_lon, rectangles = f"_{out}_lat{lv}", f"_{out}_lon{lv}", f"_{out}_in{lv}"
+        listed = zb.filter(F.col("_level") == lv).groupBy(F.col("_blat").alias(b_lat), F.col("_blon").alias(b_lon)).agg(
+            F.collect_list(F.struct("zone_id", *BOUNDS)).alias(rectangles))
+        found = found.join(listed, (F.floor(F.col(lat) / size) == F.col(b_lat))
+                           & (F.floor(F.col(lon) / size) == F.col(b_lon)), "left")
+        around = F.filter(F.coalesce(rectangles, F.array()),
+                          lambda z: in_box(F.col(lat), F.col(lon), *[z[bound] for bound in BOUNDS]))
+        ids.append(F.transform(around, lambda z: z["zone_id"]))
+    return found.select(*points.columns, F.array_distinct(F.concat(*ids)).alias(out))
+
+
 def unmatched(points: DataFrame, zones: DataFrame, lat: str = "start_lat", lon: str = "start_lon",
               base: float = DEFAULT_BUCKET) -> DataFrame:
-    """Valid points inside no usable zone rectangle.
+    """Valid points inside no usable zone rectangle."""
+    return with_zone_ids(points, zones, lat, lon, "_zone_ids", base).filter(F.size("_zone_ids") == 0).drop("_zone_ids")
 
-    One left anti join per zone level, chained: a point is unmatched when no
-    level has a zone containing it. Each join only removes rows, so the points
-    are scanned once and never multiplied.
+
+def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips from each zone to each zone, and their share of all trips starting in the first.
+
+    A trip counts once for every pair of a zone it starts in and a zone it
+    ends in. It also counts once towards no zone (NULL), which gives the
+    total of its start zone in the same pass.
     """
-    zb = zone_buckets(usable_zones(zones), base)
-    levels = zone_levels(zb)
-    out = points.filter(is_valid_position(lat, lon))
-    for lv in levels:
-        size = base * LEVEL_FACTOR ** lv
-        zl = zb.filter(F.col("_level") == lv).select(
-            F.col("_blat").alias("_zb_lat"), F.col("_blon").alias("_zb_lon"),
-            *[F.col(c).alias(f"_z_{c}") for c in BOUNDS])
-        cond = ((F.floor(out[lat] / F.lit(size)) == zl["_zb_lat"])
-                & (F.floor(out[lon] / F.lit(size)) == zl["_zb_lon"])
-                & in_box(out[lat], out[lon], zl["_z_min_lat"], zl["_z_max_lat"],
-                         zl["_z_min_lon"], zl["_z_max_lon"]))
-        out = out.join(zl, cond, "left_anti")
-    return out
+    ends = with_zone_ids(trips.select("start_lat", "start_lon", "end_lat", "end_lon"), zones, out="from_ids")
+    ends = with_zone_ids(ends, zones, "end_lat", "end_lon", out="to_ids")
+    pairs = ends.select(F.explode("from_ids").alias("from_zone_id"), "to_ids").select(
+        "from_zone_id", F.explode(F.concat(F.array(F.lit(None).cast("long")), "to_ids")).alias("to_zone_id"))
+    counts = pairs.groupBy("from_zone_id", "to_zone_id").agg(F.count(F.lit(1)).alias("trips"))
+    started = F.max(F.when(F.col("to_zone_id").isNull(), F.col("trips"))).over(Window.partitionBy("from_zone_id"))
+    return (counts.withColumn("share", F.col("trips") / started).filter(F.col("to_zone_id").isNotNull())
+            .select("from_zone_id", "to_zone_id", "trips", "share"))
 
 
 def count_zones(matches: DataFrame, by: Sequence[str] = (),

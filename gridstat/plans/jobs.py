@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from gridstat.functions.cells import corner_index, in_study_area
 from gridstat.functions.codes import normalized_code
 from gridstat.functions.geojson import point_feature
+from gridstat.functions.stats import mann_kendall_z
 from gridstat.operators import approx, quality, reports
 from gridstat.operators.clustering import cluster_centres
-from gridstat.operators.getis_ord import getis_ord_weighted, with_moments
-from gridstat.operators.grid import DEFAULT_MIN_COUNT, assign_cells, cell_grid, valid_points
+from gridstat.operators.getis_ord import getis_ord_weighted, gi_star as score_grid, gi_star_spacetime, with_moments
+from gridstat.operators.grid import (DEFAULT_MIN_COUNT, assign_cells, cell_centre, cell_grid, complete_series,
+                                     valid_points)
 from gridstat.operators.grid import cell_coordinates as add_cell_coordinates
 from gridstat.operators.neighbours import grid_weights as grid_weight_edges
 from gridstat.operators.neighbours import neighbourhood
 from gridstat.operators.permutation import permutation_p_values
 from gridstat.operators.regions import connected_components
-from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones, with_density,
-                                      zone_overlaps as overlapping_zones)
+from gridstat.operators.zones import (ZONE_GROUP, join_zones, usable_zones, with_density, with_zone_ids,
+                                      zone_flows as flows_between_zones, zone_overlaps as overlapping_zones)
 from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
 from gridstat.plans import outputs
@@ -261,6 +263,31 @@ def persistent_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("pickup_date").alias("last_day"))
 
 
+def hot_cells_spacetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """G* of every retained cell on every day over its 3x3 block on three days: hotspots in space and time."""
+    ensure_checkpoint_dir(spark)
+    t = _trips(spark, data_dir).select(_pickup_date(), "start_lat", "start_lon")
+    series = complete_series(cell_grid(t, by=("pickup_date",)).checkpoint(), "pickup_date")
+    return gi_star_spacetime(series, "pickup_date").select(
+        "pickup_date", "cell_lat", "cell_lon", "count", "g_score", (F.col("g_score") > hc.SIGNIFICANCE).alias("is_hot"))
+
+
+def hot_cell_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each retained cell's monthly G* rises or falls over the whole period (Mann-Kendall test)."""
+    ensure_checkpoint_dir(spark)
+    t = _trips(spark, data_dir).select(_pickup_month(), "start_lat", "start_lon")
+    series = complete_series(cell_grid(t, by=("pickup_month",)).checkpoint(), "pickup_month")
+    # Adding 0.0 turns -0.0 into 0.0.
+    scored = score_grid(series, by=("pickup_month",)).withColumn("g", F.round("g_score", 6) + F.lit(0.0))
+    by_month = F.array_sort(F.collect_list(F.struct("pickup_month", "g")))
+    cells = scored.groupBy("cell_lat", "cell_lon").agg(
+        F.count_if(F.col("g") > hc.SIGNIFICANCE).alias("hot_months"), F.transform(by_month, lambda x: x["g"]).alias("scores"))
+    trend = (F.when(F.col("trend_z") > hc.SIGNIFICANCE, "rising").when(F.col("trend_z") < -hc.SIGNIFICANCE, "falling")
+             .otherwise("steady"))
+    return cells.withColumn("trend_z", mann_kendall_z("scores")).select(
+        "cell_lat", "cell_lon", "hot_months", "trend_z", trend.alias("trend"))
+
+
 def hot_cells_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter vendor (codes compared without case or blanks): 3x3 G* and its 50 top cells.
 
@@ -412,11 +439,22 @@ def hot_zones_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pickups and those inside no zone, per delivering month."""
     t = _trips(spark, data_dir).select("file_month", "start_lat", "start_lon")
-    total = valid_points(t).groupBy("file_month").agg(F.count(F.lit(1)).alias("points"))
-    missed = unmatched(t, _zones(spark, data_dir)).groupBy("file_month").agg(
-        F.count(F.lit(1)).alias("unmatched"))
-    return total.join(missed, "file_month", "left").select(
-        "file_month", "points", F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"))
+    return with_zone_ids(t, _zones(spark, data_dir)).groupBy("file_month").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(F.size("zone_ids") == 0).alias("unmatched"))
+
+
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from each pickup zone to each dropoff zone, and their share of the pickup zone's trips."""
+    return flows_between_zones(_trips(spark, data_dir), _zones(spark, data_dir))
+
+
+def zone_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The significant cells whose centre lies in each zone group, with the group's pickups and peak score there."""
+    cells = significant_cells(spark, data_dir).withColumns({"lat": cell_centre("cell_lat"), "lon": cell_centre("cell_lon")})
+    inside = join_zones(cells, _zones(spark, data_dir), "lat", "lon", zone_cols=ZONE_GROUP).drop("lat", "lon").distinct()
+    group = Window.partitionBy(*ZONE_GROUP)
+    return inside.select(*ZONE_GROUP, "cell_lat", "cell_lon", "count", "g_score",
+                         F.sum("count").over(group).alias("zone_pickups"), F.max("g_score").over(group).alias("zone_peak"))
 
 
 def zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,12 +502,15 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write usable and quarantined rows to two tables; return the quarantine."""
+    """Write trips with one part per reason a position is unusable; return the quarantined rows.
+
+    The usable rows, unchanged, are the table ``reason=usable`` in ``out_dir``, which must be new.
+    """
     out = out_dir or fresh_folder(spark, "quarantine")
-    clean, bad = quality.split_points(read_trips(spark, DataFolder(data_dir).trips))
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("trip_id", "start_lat", "start_lon", "reason")
+    dealt = quality.with_reason(read_trips(spark, DataFolder(data_dir).trips))
+    dealt.write.partitionBy("reason").parquet(out)
+    return (spark.read.schema(dealt.schema).parquet(out).filter(F.col("reason") != quality.USABLE)
+            .select("trip_id", "start_lat", "start_lon", "reason"))
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,8 @@ BATCH_JOBS = [
     "hot_zones_monthly", "unmatched_points", "zone_overlaps", "zone_counts_with_empty", "gi_star_weighted",
     "trip_quality_report", "late_rows", "approx_heavy_cells", "approx_occupied_cells", "gi_star_pseudo_p",
     "cell_min_support", "neighbor_count", "neighbor_sum", "cell_global_moments", "zone_counts", "zone_density",
-    "zone_zscore", "hot_cells_by_vendor", "cell_daily_series", "hot_dropoff_zones", "hot_cell_monthly_change",
+    "zone_zscore", "zone_flows", "zone_hot_cells", "hot_cells_spacetime", "hot_cell_trends",
+    "hot_cells_by_vendor", "cell_daily_series", "hot_dropoff_zones", "hot_cell_monthly_change",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -75,14 +76,22 @@ def test_zone_join_is_an_equi_join(spark, sf0001):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
 
 
-@pytest.mark.parametrize("name", ["cell_daily_series", "hot_cell_monthly_change"])
-def test_period_series_scan_once(spark, sf0001, name):
+@pytest.mark.parametrize("name", ["cell_daily_series", "hot_cell_monthly_change", "trip_quality_report", "unmatched_points",
+                                  "zone_flows"])
+def test_trips_are_scanned_once(spark, sf0001, name):
     # The executed plan: shared stages show up there as reused exchanges.
     df = getattr(jobs, name)(spark, sf0001)
     df.collect()
     plan = _plan(df, "simple")
     final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1
+    assert sum("FileScan parquet" in line and "trips.parquet" in line for line in final.splitlines()) == 1
+
+
+def test_study_area_bounds_reach_the_scan(spark, sf0001):
+    plan = _plan(jobs.bbox_filter(spark, sf0001))
+    for bound in ("GreaterThanOrEqual(start_lat,", "LessThanOrEqual(start_lat,",
+                  "GreaterThanOrEqual(start_lon,", "LessThanOrEqual(start_lon,"):
+        assert bound in plan
 
 
 @pytest.mark.parametrize("name", ["cell_counts", "hot_cells", "zone_counts", "hot_zones", "hot_cells_by_vendor",

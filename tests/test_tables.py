@@ -30,7 +30,7 @@ def test_points_by_month_replaces_only_loaded_months(spark, sf0001, scratch):
 def test_quarantine_and_clean_rows_add_up(spark, sf0001, scratch):
     out = os.path.join(scratch, "split")
     bad = jobs.quarantine_bad_points(spark, sf0001, out)
-    clean = spark.read.parquet(os.path.join(out, "clean"))
+    clean = spark.read.parquet(os.path.join(out, "reason=usable"))
     trips = spark.read.parquet(os.path.join(sf0001, "trips.parquet"))
     assert bad.count() + clean.count() == trips.count()
     assert set(clean.columns) == set(trips.columns)
