@@ -7,13 +7,16 @@ scan and a tiny final merge, however large and skewed the input.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.functions.cells import cell_key, key_lat, key_lon
-from gridstat.operators.grid import DEFAULT_MIN_COUNT
+from gridstat.functions.stats import getis_ord_score
+from gridstat.operators.getis_ord import gi_star
+from gridstat.operators.grid import DEFAULT_MIN_COUNT, retain_cells
 
 DEFAULT_QUANTILES = (0.5, 0.9, 0.99)
 
@@ -70,3 +73,29 @@ def sampled_points(points: DataFrame, fraction: float, seed: int = 42) -> DataFr
 def sampled_min_count(fraction: float, min_count: int = DEFAULT_MIN_COUNT) -> int:
     """Support threshold on the sample matching ``min_count`` on the full data."""
     return max(1, int(round(min_count * fraction)))
+
+
+def sampled_scores(counts: DataFrame, fraction: float, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """3x3 G* of the cells of a sampled grid, with bounds for the score on the full data.
+
+    Two things blur a sampled score: the noise in the neighbourhood's own count,
+    and not knowing which thin cells reach ``min_count`` on the full data. So the
+    grid is scored once with every cell that may reach it and once with those
+    that almost surely do, each with two standard errors of the neighbourhood's
+    count on either side; ``g_low`` and ``g_high`` enclose both. Wide bounds say
+    that the sample is too small for the score to be trusted.
+    """
+    expected = min_count * fraction
+    sure = math.ceil(expected + 2 * math.sqrt(expected * (1 - fraction)))
+    blur = 2 * F.sqrt(F.col("weighted_sum") * F.lit(1 - fraction))
+
+    def scored(support: int) -> DataFrame:
+        parts = gi_star(retain_cells(counts, support)).withColumns(
+            {"low_sum": F.col("weighted_sum") - blur, "high_sum": F.col("weighted_sum") + blur})
+        low, high = (getis_ord_score(c, "sum_weights", "sum_sq_weights", "n", "mean", "std") for c in ("low_sum", "high_sum"))
+        return parts.select("cell_lat", "cell_lon", "count", "g_score", low.alias("g_low"), high.alias("g_high"))
+
+    sure_cells = scored(sure).select("cell_lat", "cell_lon", F.col("g_low").alias("_low"), F.col("g_high").alias("_high"))
+    return scored(sampled_min_count(fraction, min_count)).join(sure_cells, ["cell_lat", "cell_lon"], "left").select(
+        "cell_lat", "cell_lon", "count", "g_score", F.least("g_low", "_low").alias("g_low"),
+        F.greatest("g_high", "_high").alias("g_high"))

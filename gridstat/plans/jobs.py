@@ -25,6 +25,7 @@ from gridstat.operators.grid import cell_coordinates as add_cell_coordinates
 from gridstat.operators.neighbours import grid_weights as grid_weight_edges
 from gridstat.operators.neighbours import neighbourhood
 from gridstat.operators.permutation import permutation_p_values
+from gridstat.operators.ranking import rank_by
 from gridstat.operators.regions import connected_components
 from gridstat.operators.zones import (ZONE_GROUP, join_zones, usable_zones, with_density, with_zone_ids,
                                       zone_flows as flows_between_zones, zone_overlaps as overlapping_zones)
@@ -514,9 +515,9 @@ def quarantine_bad_points(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one copy of each distinct trip row with its copy count; return key columns."""
+    """Write one copy of each distinct trip row with its copy count to ``out_dir``, which must be new; return key columns."""
     out = out_dir or fresh_folder(spark, "dedupe")
-    quality.dedupe_rows(read_trips(spark, DataFolder(data_dir).trips)).write.mode("overwrite").parquet(out)
+    quality.dedupe_rows(read_trips(spark, DataFolder(data_dir).trips)).write.parquet(out)
     return spark.read.parquet(out).select("trip_id", "file_month", "pickup_ts", "start_lat", "start_lon",
                                           "total_amt", "copies")
 
@@ -599,14 +600,16 @@ def approx_hot_cells_sampled(spark: SparkSession, data_dir: str, fraction: float
                              seed: int = 42) -> DataFrame:
     """Hot cells estimated from a 10% Bernoulli sample of the trips.
 
-    The support threshold is scaled to the sample; G* does not change when
-    all counts are scaled, so scores estimate the full-data ones, and
-    ``est_count`` scales the sample count back up.
+    ``est_count`` scales the sample count back up. ``g_low`` and ``g_high``
+    bound the score on all trips; where few cells have many pickups they lie
+    far apart, and the cells can be trusted but not their scores.
     """
+    ensure_checkpoint_dir(spark)
     sample = approx.sampled_points(_trips(spark, data_dir).select("start_lat", "start_lon"), fraction, seed)
-    top = hc.hot_cells(sample, min_count=approx.sampled_min_count(fraction))
-    return top.select("cell_lat", "cell_lon", F.round(F.col("count") / F.lit(fraction)).cast("long")
-                      .alias("est_count"), "g_score", "rank")
+    scores = approx.sampled_scores(cell_grid(sample).checkpoint(), fraction)
+    return rank_by(scores, "g_score", hc.CELL_KEYS, hc.DEFAULT_TOP_K).select(
+        "cell_lat", "cell_lon", F.round(F.col("count") / F.lit(fraction)).cast("long").alias("est_count"),
+        "g_score", "g_low", "g_high", F.col("rank").cast("int").alias("rank"))
 
 
 def _significant_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,13 @@ def test_sampled_hot_cells_track_full_ones(spark, sf001):
     assert len(sampled) == 50
     top = {(r["cell_lat"], r["cell_lon"]) for r in sampled if r["rank"] <= 20}
     assert len(full & top) >= 7
+
+
+def test_bounds_of_a_small_sample_hold_the_full_scores(spark, sf001):
+    full = {(r["cell_lat"], r["cell_lon"]): r["g_score"] for r in jobs.gi_star(spark, sf001).collect()}
+    best = {(r["cell_lat"], r["cell_lon"]) for r in jobs.hot_cells(spark, sf001).collect()}
+    sampled = {(r["cell_lat"], r["cell_lon"]): r for r in jobs.approx_hot_cells_sampled(spark, sf001).collect()}
+    assert len(best & sampled.keys()) >= 42
+    known = [cell for cell in sampled if cell in full]
+    held = [cell for cell in known if sampled[cell]["g_low"] <= full[cell] <= sampled[cell]["g_high"]]
+    assert len(held) >= 0.9 * len(known)
