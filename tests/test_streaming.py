@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridstat.plans import jobs
 from gridstat.operators.grid import assign_cells, cell_grid, valid_points
 from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
@@ -155,3 +156,15 @@ def test_state_lives_in_rocksdb_unless_the_session_chooses(spark, scratch, feed)
         assert spark.conf.get(st.STATE_STORE_CONF, None) == st.MEMORY_STATE_STORE
     finally:
         spark.conf.unset(st.STATE_STORE_CONF)
+
+
+def test_daily_counts_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(tuple(sorted(r.asDict().items())) for r in jobs.stream_daily_cell_counts(spark, sf0001).collect())
+        days = spark.read.parquet(f"{sf0001}/trips.parquet").selectExpr("to_date(pickup_ts) AS pickup_date", "start_lat", "start_lon")
+        want = sorted(tuple(sorted(r.asDict().items())) for r in cell_grid(days, by=("pickup_date",)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
