@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstat.llm.components import connected_components
@@ -209,10 +209,12 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
                .agg(F.min("key").alias("least"), F.min("row").alias("row"), F.count("*").alias("copies"),
                     F.first("n_shingles").alias("size")))
 
-    # Sets with an equal part are tied to the smallest of them.
+    # Sets with an equal part are tied to the smallest of them. Parts are aggregated first, so that one
+    # shared by very many sets never gathers in a task; most parts have a single set and end here.
     parts = measured.where("size(parts) > 0").select("sets_hash", F.explode("parts").alias("part"))
-    least = F.min("sets_hash").over(Window.partitionBy("part"))
-    ties = parts.select(F.col("sets_hash").alias("a"), least.alias("b")).where("a <> b")
+    shared = (parts.groupBy("part").agg(F.min("sets_hash").alias("b"), F.max("sets_hash").alias("most"))
+              .where("b <> most").drop("most"))
+    ties = parts.join(shared, "part").select(F.col("sets_hash").alias("a"), "b")
     families = connected_components(ties).checkpoint()
 
     members = classes.join(families, F.col("sets_hash") == F.col("node")).select(
