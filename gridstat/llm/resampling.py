@@ -5,6 +5,10 @@ texts and one of all texts. A document's weight is the ratio of its
 probabilities under the two, and documents are drawn without replacement in
 proportion to their weights: the highest sums of log weight and Gumbel noise
 win (Gumbel top-k).
+
+An n-gram counts once per document, so a name that one text repeats says no
+more than one that it mentions. What speaks for a document is bounded: else the
+many ordinary words of a long text would outweigh a few that target texts avoid.
 """
 
 from __future__ import annotations
@@ -16,41 +20,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridstat.llm.words import BLANK_SEPARATED, run_hashes, run_starts, words
+from gridstat.llm.words import BLANK_SEPARATED, Words, run_hashes, run_starts, words
 from gridstat.plans.workspace import ensure_checkpoint_dir
 
-LOG_BUCKETS = 18
+LOG_BUCKETS = 20
 LONGEST = 2
 DOUBT = 1.5
+MOST_IN_FAVOUR = 3.0
 KEY_STEPS = 64
 
 
-def _grams(w, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, bucket) of every run of 1 to ``longest`` words."""
+def _grams(w: Words, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, bucket) of the runs of 1 to ``longest`` words, each bucket once per text."""
     hashes, text = w.hashes(), w.text
     texts, buckets = [], []
     for n in range(1, longest + 1):
         at = run_starts(w.of, n)
         texts.append(text[at])
         buckets.append(run_hashes(hashes, n)[at] >> np.uint64(64 - LOG_BUCKETS))
-    return np.concatenate(texts), np.concatenate(buckets).astype(np.int64)
+    pairs = np.unique(np.concatenate(texts) << LOG_BUCKETS | np.concatenate(buckets).astype(np.int64))
+    return pairs >> LOG_BUCKETS, pairs & ((1 << LOG_BUCKETS) - 1)
+
+
+def _log_weights(w: Words, ratios: np.ndarray) -> np.ndarray:
+    """Sum of each text's log ratios, with at most ``MOST_IN_FAVOUR`` from the positive ones."""
+    texts, buckets = _grams(w, LONGEST)
+    found, n = ratios[buckets], w.last - w.first
+    return (np.minimum(MOST_IN_FAVOUR, np.bincount(texts, np.maximum(found, 0), minlength=n))
+            + np.bincount(texts, np.minimum(found, 0), minlength=n))
 
 
 def log_ratios(documents: DataFrame, key: str, text: str, target: np.ndarray, longest: int = LONGEST) -> np.ndarray:
-    """Per bucket, log of its probability in the target texts over that in all texts.
+    """Per bucket, log of the share of target texts that hold it over the share of all texts.
 
     ``target`` has the sorted ids of the target texts. A ratio is drawn towards 0
     by ``DOUBT`` standard errors, so that rare n-grams add no noise. The driver
     gets one row per bucket.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 << LOG_BUCKETS), np.int64)
+        # The last place counts the texts themselves.
+        sums = np.zeros((2, (1 << LOG_BUCKETS) + 1), np.int64)
         for batch in batches:
             wanted = np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), target)
             for w in words(batch.column(1), BLANK_SEPARATED):
                 texts, buckets = _grams(w, longest)
-                sums[0] += np.bincount(buckets, minlength=1 << LOG_BUCKETS)
-                sums[1] += np.bincount(buckets[wanted[w.first + texts]], minlength=1 << LOG_BUCKETS)
+                here = wanted[w.first:w.last]
+                sums[0, :-1] += np.bincount(buckets, minlength=1 << LOG_BUCKETS)
+                sums[1, :-1] += np.bincount(buckets[here[texts]], minlength=1 << LOG_BUCKETS)
+                sums[:, -1] += (w.counts > 0).sum(), (here & (w.counts > 0)).sum()
         used = np.flatnonzero(sums[0])
         yield pa.record_batch([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])],
                               ["bucket", "every", "wanted"])
@@ -58,10 +75,11 @@ def log_ratios(documents: DataFrame, key: str, text: str, target: np.ndarray, lo
     counted = (documents.select(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`").cast("string"))
                .mapInArrow(count, "bucket long, every long, wanted long")
                .groupBy("bucket").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")).toArrow())
-    sums = np.full((2, 1 << LOG_BUCKETS), 0.5)
+    sums = np.full((2, (1 << LOG_BUCKETS) + 1), 0.5)
     for row, name in enumerate(("every", "wanted")):
         sums[row, counted["bucket"].to_numpy()] += counted[name].to_numpy()
-    ratio = np.log(sums[1] / sums[1].sum()) - np.log(sums[0] / sums[0].sum())
+    sums, texts = sums[:, :-1], sums[:, -1]
+    ratio = np.log(sums[1] / texts[1]) - np.log(sums[0] / texts[0])
     return np.sign(ratio) * np.maximum(0, np.abs(ratio) - DOUBT * np.sqrt((1 / sums).sum(axis=0)))
 
 
@@ -90,9 +108,7 @@ def resample(documents: DataFrame, labels: DataFrame, wanted: str, key: str = "d
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in words(batch.column(1), BLANK_SEPARATED):
-                texts, buckets = _grams(w, LONGEST)
-                weights = np.bincount(texts, ratios[buckets], minlength=w.last - w.first)
-                yield pa.record_batch([batch.column(0).slice(w.first, w.last - w.first), pa.array(weights)],
+                yield pa.record_batch([batch.column(0).slice(w.first, w.last - w.first), pa.array(_log_weights(w, ratios))],
                                       ["key", "log_weight"])
 
     even = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) + 0.5) / float(1 << 53)
