@@ -1,7 +1,8 @@
 """Finding secrets in text, also those hidden under layers of encoding.
 
 A text is scanned, then everything in it that decodes (percent escapes,
-``\\u`` and ``\\x`` escapes, base64, and compressed bytes within base64) is
+``\\u`` and ``\\x`` escapes, base64, also in wrapped lines, and bytes within it that
+are compressed any number of times) is
 replaced by what it stands for, and the result is scanned again, until nothing
 decodes any more or a layer comes back. Every character remembers which part
 of the original text it came from, so each finding is a span of that text.
@@ -32,8 +33,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 UNPACKERS: dict[bytes, Callable[[bytes], bytes]] = {
-    b"\x1f\x8b": gzip.decompress, b"x\x01": zlib.decompress, b"x\x9c": zlib.decompress, b"x\xda": zlib.decompress,
+    b"\x1f\x8b": gzip.decompress, b"x\x01": zlib.decompress, b"x^": zlib.decompress, b"x\x9c": zlib.decompress, b"x\xda": zlib.decompress,
     b"BZh": bz2.decompress, b"\xfd7zXZ": lzma.decompress}
 
 Span = tuple[int, int, str]
@@ -68,19 +71,50 @@ def _from_escapes(part: str) -> str | None:
         return None
 
 
+def _unpacked(data: bytes) -> bytes:
+    """What is left when no layer of compression can be taken off any more."""
+    seen = set()
+    while data not in seen:
+        seen.add(data)
+        unpack = next((u for head, u in UNPACKERS.items() if data.startswith(head)), None)
+        if unpack:
+            try:
+                data = unpack(data)
+            except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+                break  # It only looks compressed.
+    return data
+
+
 def _from_base64(part: str) -> str | None:
     plain = part.rstrip("=").replace("-", "+").replace("_", "/")
     if len(plain) % 4 == 1:
         return None
     try:
         data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-        for head, unpack in UNPACKERS.items():
-            if data.startswith(head):
-                data = unpack(data)
-                break
-    except (binascii.Error, OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
+    except binascii.Error:
         return None
-    return _readable(data)
+    return _readable(_unpacked(data))
+
+
+def _from_lines(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, plain) of base64 that goes on over lines of equal length and a shorter last one."""
+    for m in BASE64_LINES.finditer(text):
+        lines = [x.span() for x in BASE64_LINE.finditer(text, m.start(), m.end())]
+        sizes = [b - a for a, b in lines]
+        at = 0
+        while at < len(lines):
+            full = at + 1
+            while full < len(lines) and sizes[full] == sizes[at]:
+                full += 1
+            after = full
+            # The shorter line may also be a word of the text that follows.
+            for end in (full + 1, full):
+                if (end <= len(lines) and end - at > 1 and sizes[end - 1] <= sizes[at] >= 16
+                        and (plain := _from_base64("".join(text[a:b] for a, b in lines[at:end]))) is not None):
+                    yield lines[at][0], lines[end - 1][1], plain
+                    after = end
+                    break
+            at = after
 
 
 DECODERS = ((PERCENT, _from_percent), (ESCAPES, _from_escapes), (BASE64, _from_base64))
@@ -89,8 +123,9 @@ DECODERS = ((PERCENT, _from_percent), (ESCAPES, _from_escapes), (BASE64, _from_b
 def _unwrap(text: str, first: list[int] | None, last: list[int] | None
             ) -> tuple[str, list[int], list[int], list[bool]] | None:
     """The text with all that decodes replaced, where each character came from, and whether it was decoded."""
-    found = sorted((m.start(), m.end(), plain) for pattern, decode in DECODERS for m in pattern.finditer(text)
-                   if (plain := decode(m.group())) is not None)
+    found = [(m.start(), m.end(), plain) for pattern, decode in DECODERS for m in pattern.finditer(text)
+             if (plain := decode(m.group())) is not None]
+    found = sorted([*found, *_from_lines(text)], key=lambda f: (f[0], -f[1]))
     if not found:
         return None
     first, last = first or list(range(len(text))), last or list(range(1, len(text) + 1))

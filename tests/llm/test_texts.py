@@ -8,14 +8,18 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridstat.llm import (decontamination, language_model, licenses, pages, pieces, quality, resampling, secrets,
                           sharding, similarity_join)
+from gridstat.llm.words import BLANK_SEPARATED, words
 
 SCHEMA = "doc_id long, text string, key string, n_words int, kept string"
 ODD = [None, "", " \n\t", "one", "Ünïcode wörds ▁ 漢字 and\x0btabs", "same same", "same same"]
@@ -115,6 +119,21 @@ def test_secrets_in_layers():
     assert secrets.find_secrets('Api_Key = "abcdefghijkl"')[0] == [(0, 23, "assign")]
 
 
+def test_secrets_compressed_twice_at_any_level_and_in_wrapped_lines():
+    # A made-up key, and words that fill lines.
+    key, filler = "AKIA" + "Q7" * 8, " ".join(str(i * i) for i in range(90))
+    packed = [gzip.compress(zlib.compress(f"my {key} ok".encode())), *(zlib.compress(f"my {key} ok".encode(), n) for n in range(10))]
+    texts = ["see " + base64.b64encode(p).decode() + " end" for p in packed]
+    long = [f"{filler} {key} {filler}".encode(), zlib.compress(f"{filler} {key} {filler}".encode())]
+    for lines in (base64.encodebytes(x).decode() for x in long):
+        texts += [f"see\n{lines}\nend", f"see\n{lines}end", "see\r\n  " + lines.replace("\n", "\r\n  ") + "end"]
+    for text in texts:
+        plain, every = secrets.find_secrets(text)
+        assert not plain and "access" in [k for *_, k in every], text
+        left = secrets.masked(text, every, "#")
+        assert left.startswith("see") and left.endswith("end") and len(left) < 20, left
+
+
 def test_secret_columns(spark):
     rows = _documents(spark, [*ODD, "pässword token=abcdefabcdefabcdef0 "]).select(
         "doc_id", secrets.secret_spans(F.col("text")).alias("s"), secrets.mask_secrets(F.col("text"), "#").alias("m"))
