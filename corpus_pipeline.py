@@ -25,13 +25,20 @@ def drop_bad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep of each group of near copies the document with the smallest id.
+    """Keep of each group of near copies one document, that with the smallest id.
 
-    Copies share at least 0.8 of their five-word runs, directly or by links.
+    Copies share at least 0.8 of their five-word runs, directly or by links. A
+    NULL id comes last; among equal ids a hash of the text decides.
     """
-    found = similarity_join.similar_documents(docs)
-    others = found.where("doc_id <> component_id").select("row")
-    return docs.join(others, F.xxhash64(docs["doc_id"], docs["text"]) == others["row"], "left_anti")
+    rows = (similarity_join.similar_documents(docs).where("component is not null").groupBy("row")
+            .agg(F.first("component").alias("component"), F.first("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+            .checkpoint())
+    first = rows.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("row"))
+    others = rows.join(first, "row", "left_anti").select("row")
+    repeated = rows.where("copies > 1").join(first, "row", "left_semi").select("row")
+    row = F.xxhash64("doc_id", "text")
+    once = docs.withColumn("row", row).join(others.unionByName(repeated), "row", "left_anti")
+    return once.unionByName(docs.withColumn("row", row).join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

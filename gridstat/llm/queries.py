@@ -100,7 +100,7 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies: documents that share nine tenths of their three-word runs, directly or by links."""
     found = similarity_join.similar_documents(_table(spark, folder, "documents"), length=3, share=90, whole=100)
-    return found.drop("row")
+    return found.drop("row", "component")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,12 +171,13 @@ def _compare(part: pd.DataFrame, threshold: Threshold) -> pd.DataFrame:
 
 def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, whole: int = 10, key: str = "doc_id",
                       text: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """``key``, ``row`` (a hash of id and text), ``n_shingles``, ``component_id`` and ``n_links`` of every row.
+    """``key``, ``row`` (a hash of id and text), ``n_shingles``, ``component_id``, ``n_links`` and ``component`` of every row.
 
     Two documents are linked when their sets of ``length``-word runs have a
     Jaccard similarity of at least ``share`` / ``whole``. ``component_id`` is the
     smallest id reachable by links, the own one included; ``n_links`` counts the
-    directly linked documents. Words are separated by spaces and tabs to carriage
+    directly linked documents. ``component`` tells components apart also where ids
+    repeat or are NULL; it is NULL for an empty set. Words are separated by spaces and tabs to carriage
     returns, with A-Z in lower case. A text of fewer words is one run; a NULL or
     empty one has an empty set and no links. NULL ids are never smallest unless a
     component has no other.
@@ -246,7 +247,7 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
              .select("sets_hash", "least", "copies", "links", F.coalesce("component", "sets_hash").alias("component")))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     result = named.join(smallest, "component").select(
-        F.col("sets_hash").alias("set"), "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        F.col("sets_hash").alias("set"), "component", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return (measured.join(result, (F.col("sets_hash") == F.col("set")) & (F.col("n_shingles") > 0), "left")
             .select(F.col("key").alias(key), "row", "n_shingles", F.coalesce("component_id", "key").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")))
+                    F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), "component"))

@@ -273,6 +273,17 @@ def test_pages(spark):
     assert pages.own_lines(["Site", "first", "End"], ["Site", "second", "more", "End"]) == ["first"]
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, b + " more"), (7, c), (7, a + " x"), (None, c), (8, ""), (1, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str)
+    assert [k for k in kept if k[1] not in (b, b + " more")] == sorted([(1, a), (7, c), (8, ""), (1, "other words")], key=str)
+    assert len(kept) == 5
+
+
 def test_resampling_learns_held_out_labels(spark):
     rng = random.Random(1)
     good, bad = [f"g{i}" for i in range(200)], [f"b{i}" for i in range(20)]
