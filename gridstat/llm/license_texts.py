@@ -1,7 +1,8 @@
 """Licence notices as they stand in files and on pages, by label.
 
 The phrases name a licence wherever they stand; the notices are the public
-standard wordings.
+standard wordings. Sibling licences differ in a few words, so ``TELLING`` has
+those that a wording must hold to count as the licence's: one of each list.
 """
 
 PHRASES = {
@@ -23,16 +24,28 @@ NOTICES = {
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and limitations under
         the License.""",
-    "cc-by-nc": """licensed under a Creative Commons Attribution-NonCommercial 4.0 International License""",
-    "gpl-3": """licensed under the GNU General Public License, version 3""",
-    "gpl-3-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of the
-        GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
-        your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
-        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-        General Public License for more details.""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
         copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
         materials provided with the distribution.""",
 }
+
+_CREATIVE_COMMONS = {"by": "", "by-sa": "-ShareAlike", "by-nd": "-NoDerivatives", "by-nc": "-NonCommercial",
+                     "by-nc-sa": "-NonCommercial-ShareAlike", "by-nc-nd": "-NonCommercial-NoDerivatives"}
+_GNU = {"gpl-2": ("", "2"), "gpl-3": ("", "3"), "lgpl-2": ("Library ", "2"), "lgpl-2.1": ("Lesser ", "2.1"), "lgpl-3": ("Lesser ", "3"),
+        "agpl-3": ("Affero ", "3")}
+
+NOTICES |= {f"cc-{k}": f"licensed under a Creative Commons Attribution{v} 4.0 International License" for k, v in _CREATIVE_COMMONS.items()}
+NOTICES |= {k: f"licensed under the GNU {kind}General Public License, version {version}" for k, (kind, version) in _GNU.items()}
+NOTICES |= {f"{k}-or-later": f"""This program is free software: you can redistribute it and/or modify it under the terms of the
+        GNU {kind}General Public License as published by the Free Software Foundation, either version {version} of the License, or (at
+        your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+        {kind}General Public License for more details.""" for k, (kind, version) in _GNU.items()}
+
+TELLING = {"apache-2": [["apache"]]}
+TELLING |= {f"cc-{k}": [[f"Attribution{name} {version}" for version in (1, 2, 3, 4) for name in {v, v.replace("Derivatives", "Derivs")}]]
+            for k, v in _CREATIVE_COMMONS.items()}
+TELLING |= {k + end: [[f"GNU {kind}General Public License"], [f"version {version}", f"v{version}", f"License {version}"], *later]
+            for k, (kind, version) in _GNU.items() for end, later in (("", []), ("-or-later", [["any later version"]]))}

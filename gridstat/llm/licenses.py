@@ -4,7 +4,8 @@ The automaton accepts every run of words of every notice. Reading a text
 through it gives, word by word, the longest run ending there that some notice
 contains (the matching statistics). Long runs are then chained, in order, into
 the part of the notice that the text covers, so a notice is found with words
-changed, added or left out.
+changed, added or left out. Of notices found in one place the best covered one
+counts, and only with the words that tell it from its siblings.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstat.llm.license_texts import NOTICES, PHRASES
+from gridstat.llm.license_texts import NOTICES, PHRASES, TELLING
 from gridstat.llm.words import ALPHANUMERIC, words
 
 SHORTEST_RUN = 3
@@ -88,14 +89,15 @@ class SuffixAutomaton:
 class Notices:
     """The notices and phrases to look for, ready for reading texts."""
 
-    def __init__(self, notices: dict[str, str], phrases: dict[str, str]) -> None:
+    def __init__(self, notices: dict[str, str], phrases: dict[str, str], telling: dict[str, list[list[str]]]) -> None:
         self.labels = [*phrases, *notices]
         self.phrases = len(phrases)
-        texts = pa.array([*phrases.values(), *notices.values()], pa.string())
-        hashes = [w.hashes()[w.of[i]:w.of[i + 1]] for w in words(texts, ALPHANUMERIC) for i in range(w.last - w.first)]
-        self.vocabulary = np.unique(np.concatenate(hashes))
+        hashes = self._hashes([*phrases.values(), *notices.values()])
+        signs = [[self._hashes(one_of) for one_of in telling.get(label, [])] for label in self.labels]
+        self.vocabulary = np.unique(np.concatenate([*hashes, *(h for sign in signs for one_of in sign for h in one_of)]))
         self.lengths = [len(h) for h in hashes]
         self.automaton = SuffixAutomaton([np.searchsorted(self.vocabulary, h).tolist() for h in hashes])
+        self.telling = [[[np.searchsorted(self.vocabulary, h).tolist() for h in one_of] for one_of in sign] for sign in signs]
         # The phrases that end each state's run: (phrase, its length).
         self.ending: list[list[tuple[int, int]]] = [[] for _ in self.automaton.length]
         whole = {}
@@ -105,6 +107,11 @@ class Notices:
         for state in sorted(range(1, len(self.ending)), key=self.automaton.length.__getitem__):
             self.ending[state] = self.ending[self.automaton.link[state]] + whole.get(state, [])
 
+    @staticmethod
+    def _hashes(texts: list[str]) -> list[np.ndarray]:
+        return [w.hashes()[w.of[i]:w.of[i + 1]] for w in words(pa.array(texts, pa.string()), ALPHANUMERIC)
+                for i in range(w.last - w.first)]
+
     def scan(self, known: list[int], at: int, places: list, runs: list) -> None:
         """Collect phrases and long runs from consecutive known words that start at word ``at``."""
         before = (0, 0)
@@ -116,32 +123,52 @@ class Notices:
                     places.append((at + i - size + 1, number))
             before = (state, length)
 
-    def covered(self, runs: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest part of each notice that runs cover in order, in one place of the text."""
-        chains: dict[int, tuple[int, int, int]] = {}
-        best: dict[int, float] = {}
+    def covered(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+        """Places where runs cover parts of a notice in order.
+
+        Each has (words covered, notice, start and end in the text, words left of the notice after it).
+        """
+        chains: dict[int, tuple[int, int, int, int]] = {}
+        done = []
         for start, length, state in runs:
             for number, last in self.automaton.ends[state].items():
-                end, place, words = chains.get(number, (-1 - LARGEST_GAP, -1, 0))
+                if number < self.phrases:
+                    continue
+                begin, end, place, words = chains.get(number, (start, start, -1, 0))
                 first = last - length + 1
                 if first <= place - length or start - end > LARGEST_GAP or last <= place:
-                    place, words = -1, 0
+                    if words:
+                        done.append((words, number, begin, end, self.lengths[number] - 1 - place))
+                    begin, place, words = start, -1, 0
                 words += min(length, last - place)
-                chains[number] = (start + length, last, words)
-                best[number] = max(best.get(number, 0.0), min(1.0, words / self.lengths[number]))
-        return best
+                chains[number] = (begin, start + length, last, words)
+        return done + [(words, n, begin, end, self.lengths[n] - 1 - place) for n, (begin, end, place, words) in chains.items()]
+
+    def quoted(self, places: list[tuple[int, int, int, int, int]], text: np.ndarray) -> list[tuple[int, int, int, float]]:
+        """(start, end, notice, part covered) of the notices that a text quotes, the best covered one of each place."""
+        kept: list[tuple[int, int, int, float]] = []
+        for size, number, start, end, left in sorted(places, key=lambda p: (-p[0], -p[0] / self.lengths[p[1]], p[1:])):
+            share = min(1.0, size / self.lengths[number])
+            if share < LEAST_COVERED or any(start < b and a < end for a, b, *_ in kept):
+                continue
+            # Telling words at the end may stand apart from the last run.
+            near = text[start:end + left + 1].tolist()
+            if all(any(near[i:i + len(t)] == t for t in one_of for i in range(len(near))) for one_of in self.telling[number]):
+                kept.append((start, end, number, share))
+        return sorted(kept)
 
 
 @cache
 def _standard() -> Notices:
-    return Notices(NOTICES, PHRASES)
+    return Notices(NOTICES, PHRASES, TELLING)
 
 
 def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document row: ``n_words``, ``phrases`` (start, label) in order, ``notices`` (label, covered), ``score``.
+    """Per document row: ``n_words``, ``phrases`` (start, label) in order, ``notices``, ``score``.
 
-    ``phrases`` has every place where a licence is named; ``notices`` every
-    standard wording of which the text covers at least three fifths, and
+    ``phrases`` has every place where a licence is named; ``notices``
+    (label, covered) every place that covers at least three fifths of a
+    standard wording, and
     ``score`` the largest part covered of any phrase or wording. Words are runs of
     digits, ASCII letters in either case and non-ASCII characters. NULL and empty
     texts have no words, phrases or notices, and score 0.
@@ -156,6 +183,7 @@ def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text
                 hashes = w.hashes()
                 ids = np.searchsorted(vocabulary, hashes).clip(0, len(vocabulary) - 1)
                 known = np.concatenate([[False], vocabulary[ids] == hashes, [False]])
+                ids[~known[1:-1]] = -1
                 # Stretches of known words; a text's end also ends a stretch.
                 cuts = np.union1d(np.flatnonzero(known[1:] != known[:-1]), w.of)
                 starts, sizes = cuts[:-1], np.diff(cuts)
@@ -168,15 +196,16 @@ def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text
                 rows = []
                 for i in range(w.last - w.first):
                     places, runs = found.get(i, ((), ()))
-                    covered = {n: c for n, c in notices.covered(runs).items() if n >= notices.phrases} if runs else {}
+                    covered = notices.covered(runs) if runs else []
+                    quoted = notices.quoted(covered, ids[w.of[i]:w.of[i + 1]])
                     rows.append(([{"start": s, "label": notices.labels[n]} for s, n in sorted(places)],
-                                 [{"label": notices.labels[n], "covered": c} for n, c in sorted(covered.items())
-                                  if c >= LEAST_COVERED],
-                                 max([1.0 if places else 0.0, *covered.values()])))
+                                 [{"label": notices.labels[n], "covered": c} for *_, n, c in quoted],
+                                 max([1.0 if places else 0.0, *(min(1.0, c[0] / notices.lengths[c[1]]) for c in covered)])))
                 yield pa.record_batch([
                     batch.column(0).slice(w.first, w.last - w.first), pa.array(w.counts.astype(np.int64)),
                     pa.array([r[0] for r in rows], pa.list_(pa.struct({"start": pa.int64(), "label": pa.string()}))),
-                    pa.array([r[1] for r in rows], pa.list_(pa.struct({"label": pa.string(), "covered": pa.float64()}))),
+                    pa.array([r[1] for r in rows], pa.list_(pa.struct(
+                        {"label": pa.string(), "covered": pa.float64()}))),
                     pa.array([r[2] for r in rows], pa.float64())], ["key", "n_words", "phrases", "notices", "score"])
 
     schema = (f"key {key_type}, n_words long, phrases array<struct<start:long,label:string>>, "

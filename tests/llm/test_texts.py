@@ -259,6 +259,23 @@ def test_licenses(spark):
     assert all(got[i]["score"] == 0 for i in range(n))
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    gpl = licenses.NOTICES["gpl-3-or-later"]
+    gnu = "licensed under the GNU General Public License, version "
+    cc = "licensed under a Creative Commons Attribution{} 4.0 International License"
+    docs = {cc.format(""): ["cc-by"], cc.format("-NonCommercial"): ["cc-by-nc"], cc.format("-ShareAlike"): ["cc-by-sa"],
+            cc.format("-NonCommercial-NoDerivatives"): ["cc-by-nc-nd"], gnu + "2": ["gpl-2"], gnu + "3": ["gpl-3"], gnu + "4": [],
+            gpl: ["gpl-3-or-later"], gpl.replace("version 3", "version 2"): ["gpl-2-or-later"],
+            gpl.replace("General", "Lesser General"): ["lgpl-3-or-later"], gpl.replace("General", "Affero General"): ["agpl-3-or-later"],
+            gpl.replace("program", "tool").replace("hope", "belief"): ["gpl-3-or-later"],
+            cc.format("-NonCommercial").replace("4.0 International", "3.0 Unported"): ["cc-by-nc"],
+            cc.format("-NonCommercial-NoDerivs"): ["cc-by-nc-nd"],
+            gnu.replace(", version ", " v3"): ["gpl-3"], gnu.replace(", version ", " v2"): ["gpl-2"],
+            f"{gnu}2 x and {cc.format('')}": ["gpl-2", "cc-by"]}
+    got = {r["doc_id"]: [n["label"] for n in r["notices"]] for r in licenses.license_notices(_documents(spark, list(docs))).collect()}
+    assert [got[i] for i in range(len(docs))] == list(docs.values())
+
+
 def test_pages(spark):
     article = ("<!-- <p>no</p> --><nav><ul><li>menu</li></ul></nav><article><h1>A &amp; B</h1><p>one <b>two</b>\n three<p>four<br>five"
                "<div class='ad'>buy<div>now</div></div><script>if (a<b) '</p>'</script></p><form>mail</form><section id=comments>"
