@@ -7,8 +7,10 @@ proportion to their weights: the highest sums of log weight and Gumbel noise
 win (Gumbel top-k).
 
 An n-gram counts once per document, so a name that one text repeats says no
-more than one that it mentions. What speaks for a document is bounded: else the
-many ordinary words of a long text would outweigh a few that target texts avoid.
+more than one that it mentions. The log ratio, with all that speaks for and
+against a document, is taken per n-gram and scaled to a text of usual length:
+neighbouring words depend on each other, so a long text is no surer than a short
+one, in either direction.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from gridstat.plans.workspace import ensure_checkpoint_dir
 LOG_BUCKETS = 20
 LONGEST = 2
 DOUBT = 1.5
-MOST_IN_FAVOUR = 3.0
+USUAL_GRAMS = 500
 KEY_STEPS = 64
 
 
@@ -43,11 +45,10 @@ def _grams(w: Words, longest: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _log_weights(w: Words, ratios: np.ndarray) -> np.ndarray:
-    """Sum of each text's log ratios, with at most ``MOST_IN_FAVOUR`` from the positive ones."""
+    """Sum of each text's log ratios, as if it had ``USUAL_GRAMS`` n-grams."""
     texts, buckets = _grams(w, LONGEST)
-    found, n = ratios[buckets], w.last - w.first
-    return (np.minimum(MOST_IN_FAVOUR, np.bincount(texts, np.maximum(found, 0), minlength=n))
-            + np.bincount(texts, np.minimum(found, 0), minlength=n))
+    n = w.last - w.first
+    return USUAL_GRAMS * np.bincount(texts, ratios[buckets], n) / np.maximum(1, np.bincount(texts, minlength=n))
 
 
 def log_ratios(documents: DataFrame, key: str, text: str, target: np.ndarray, longest: int = LONGEST) -> np.ndarray:

@@ -301,6 +301,20 @@ def test_one_document_of_each_group_of_copies_stays(spark):
     assert len(kept) == 5
 
 
+def test_long_clean_texts_weigh_as_much_as_short_ones():
+    # Made-up words: c0, c1 and so on speak a little for a text, r0, r1 and so on clearly against it.
+    def text(good, bad):
+        return " ".join([f"c{i}" for i in range(good)] + [f"r{i}" for i in range(bad)])
+
+    ratios = np.zeros(1 << resampling.LOG_BUCKETS)
+    for each, ratio in ((text(4000, 0), 0.1), (text(0, 80), -1.0)):
+        for w in words(pa.array([each]), BLANK_SEPARATED):
+            ratios[resampling._grams(w, 1)[1]] = ratio
+    docs = pa.array([text(200, 4), text(4000, 80), text(200, 40), text(4000, 0)])
+    short, long, toxic, clean = np.concatenate([resampling._log_weights(w, ratios) for w in words(docs, BLANK_SEPARATED)])
+    assert short > 0 > toxic and math.isclose(short, long, rel_tol=0.1) and clean > long
+
+
 def test_resampling_learns_held_out_labels(spark):
     rng = random.Random(1)
     good, bad = [f"g{i}" for i in range(200)], [f"b{i}" for i in range(20)]
