@@ -4,7 +4,8 @@ The markup is read first: what stands in menus, footers, adverts, forms and
 the like is dropped, and what an article element holds is the page's text. On
 a page without such an element, lines that the page shares with its nearest
 neighbour by URL on the same host, in the same order, are the site's own and
-are deleted; the lines left are its text.
+are deleted; the lines left are its text. Copies of the page are no neighbours,
+as they share its text too.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     section summary table tbody tfoot thead tr ul""".split())
 RAW = frozenset("script style textarea title noscript noframes iframe xmp template".split())
 DROPPED = frozenset("head nav footer aside form button select svg math canvas audio video object menu dialog".split())
+#: Pages are copies if less than this part of their characters stands in lines of only one of them.
+COPIES_DIFFER = 0.05
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY_NEXT = frozenset("p li dt dd option".split())
 DROPPED_NAMES = frozenset("""ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs
@@ -118,14 +121,25 @@ def own_lines(lines: list[str], neighbour: list[str]) -> list[str]:
     return [x for i, x in enumerate(lines) if i not in shared]
 
 
+def are_copies(lines: list[str], others: list[str]) -> bool:
+    """Whether two pages have the same lines, up to small things such as a date or a counter."""
+    if lines == others:
+        return True
+    size = sum(map(len, lines)) + sum(map(len, others))
+    if abs(sum(map(len, lines)) - sum(map(len, others))) >= COPIES_DIFFER * size:
+        return False
+    return sum(map(len, own_lines(lines, others) + own_lines(others, lines))) < COPIES_DIFFER * size
+
+
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key``, ``url`` and ``text`` of every page row: its blocks in order, one a line.
 
     White space within a block becomes one space and character references are
     decoded. NULL or empty markup, and a page of boilerplate only, give an empty
     text. Pages are dealt out in URL order, so a large host spreads over many
-    tasks; a page's neighbour is the one next to it in its task with the longer
-    common path, and a page alone there, or with a NULL URL, keeps all lines.
+    tasks; a page's neighbour is, of the next ones before and after it in its task
+    that are no copies of it, the one with the longer common path. A page without
+    any, or with a NULL URL, keeps all lines.
     """
     key_type = pages.schema[key].dataType.simpleString()
     address = F.regexp_extract(F.coalesce(F.col(f"`{url}`"), F.lit("")), r"^[A-Za-z]+://([^/?#]*)([^?#]*)", 1)
@@ -136,24 +150,27 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     def text(page, neighbours) -> str:
         _, _, host, path, (lines, settled) = page
-        near = [n for n in neighbours if n and host and n[2] == host]
-        if settled or not near:
+        near = [] if settled else [n for n in neighbours if n and host and n[2] == host and not are_copies(lines, n[4][0])]
+        if not near:
             return "\n".join(lines)
         nearest = max(near, key=lambda n: len(commonprefix([path, n[3]])))
         return "\n".join(own_lines(lines, nearest[4][0]))
 
     def extract(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = page = None
+        # Copies in a row wait for the next other page.
+        before, copies = None, []
         for part in parts:
             done = []
             for k, u, host, path, markup in part.itertuples(index=False, name=None):
-                after = (k, u, host, path, blocks(markup or ""))
-                if page:
-                    done.append((page[0], page[1], text(page, (before, after))))
-                before, page = page, after
+                page = (k, u, host, path, blocks(markup or ""))
+                first = copies[0] if copies else None
+                if first and host and first[2] == host and not (first[4][1] or page[4][1]) and are_copies(first[4][0], page[4][0]):
+                    copies.append((*page[:4], first[4]) if first[4] == page[4] else page)
+                    continue
+                done += [(c[0], c[1], text(c, (before, page))) for c in copies]
+                before, copies = copies[-1] if copies else None, [page]
             yield pd.DataFrame(done, columns=["key", "url", "text"])
-        if page:
-            yield pd.DataFrame([(page[0], page[1], text(page, (before, None)))], columns=["key", "url", "text"])
+        yield pd.DataFrame([(c[0], c[1], text(c, (before, None))) for c in copies], columns=["key", "url", "text"])
 
     return ordered.mapInPandas(extract, f"key {key_type}, url string, text string").select(
         F.col("key").alias(key), F.col("url").alias(url), "text")

@@ -290,6 +290,17 @@ def test_pages(spark):
     assert pages.own_lines(["Site", "first", "End"], ["Site", "second", "more", "End"]) == ["first"]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    plain = "<body><p>Site name</p><p>{}</p><p>All rights reserved</p></body>"
+    long = " ".join(f"word{i}" for i in range(99))
+    rows = [(1, "http://b/x?a=1", plain.format("first")), (2, "http://b/x?a=2", plain.format("first")),
+            (2, "http://b/x?a=2", plain.format("first")), (3, "http://b/y", plain.format("second")),
+            (4, "http://c/x?a=1", plain.format(long + "<p>3 visits")), (5, "http://c/x?a=2", plain.format(long + "<p>4 visits"))]
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert sorted((r["page_id"], r["text"]) for r in got if r["page_id"] < 4) == [(1, "first"), (2, "first"), (2, "first"), (3, "second")]
+    assert all(long in r["text"] for r in got if r["page_id"] > 3)
+
+
 def test_one_document_of_each_group_of_copies_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, b + " more"), (7, c), (7, a + " x"), (None, c), (8, ""), (1, "other words")]
