@@ -167,8 +167,8 @@ def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text
     """Per document row: ``n_words``, ``phrases`` (start, label) in order, ``notices``, ``score``.
 
     ``phrases`` has every place where a licence is named; ``notices``
-    (label, covered) every place that covers at least three fifths of a
-    standard wording, and
+    (start, end, label, covered) every place that covers at least three fifths of a
+    standard wording, from its first word to the one after its last, and
     ``score`` the largest part covered of any phrase or wording. Words are runs of
     digits, ASCII letters in either case and non-ASCII characters. NULL and empty
     texts have no words, phrases or notices, and score 0.
@@ -199,15 +199,15 @@ def license_notices(documents: DataFrame, key: str = "doc_id", text: str = "text
                     covered = notices.covered(runs) if runs else []
                     quoted = notices.quoted(covered, ids[w.of[i]:w.of[i + 1]])
                     rows.append(([{"start": s, "label": notices.labels[n]} for s, n in sorted(places)],
-                                 [{"label": notices.labels[n], "covered": c} for *_, n, c in quoted],
+                                 [{"start": a, "end": b, "label": notices.labels[n], "covered": c} for a, b, n, c in quoted],
                                  max([1.0 if places else 0.0, *(min(1.0, c[0] / notices.lengths[c[1]]) for c in covered)])))
                 yield pa.record_batch([
                     batch.column(0).slice(w.first, w.last - w.first), pa.array(w.counts.astype(np.int64)),
                     pa.array([r[0] for r in rows], pa.list_(pa.struct({"start": pa.int64(), "label": pa.string()}))),
                     pa.array([r[1] for r in rows], pa.list_(pa.struct(
-                        {"label": pa.string(), "covered": pa.float64()}))),
+                        {"start": pa.int64(), "end": pa.int64(), "label": pa.string(), "covered": pa.float64()}))),
                     pa.array([r[2] for r in rows], pa.float64())], ["key", "n_words", "phrases", "notices", "score"])
 
     schema = (f"key {key_type}, n_words long, phrases array<struct<start:long,label:string>>, "
-              "notices array<struct<label:string,covered:double>>, score double")
+              "notices array<struct<start:long,end:long,label:string,covered:double>>, score double")
     return documents.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string")).mapInArrow(scan, schema).withColumnRenamed("key", key)

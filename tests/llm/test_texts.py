@@ -276,6 +276,14 @@ def test_sibling_licenses_are_told_apart(spark):
     assert [got[i] for i in range(len(docs))] == list(docs.values())
 
 
+def test_each_quoted_notice_has_its_place(spark):
+    mit = licenses.NOTICES["mit"]
+    size, pad = len(_plain_words(mit)), " ".join(["pad"] * 50)
+    (row,) = licenses.license_notices(_documents(spark, [f"a b {mit} {pad} {mit}"])).collect()
+    assert [(n["start"], n["end"], n["label"], n["covered"]) for n in row["notices"]] == [
+        (2, 2 + size, "mit", 1), (52 + size, 52 + 2 * size, "mit", 1)]
+
+
 def test_pages(spark):
     article = ("<!-- <p>no</p> --><nav><ul><li>menu</li></ul></nav><article><h1>A &amp; B</h1><p>one <b>two</b>\n three<p>four<br>five"
                "<div class='ad'>buy<div>now</div></div><script>if (a<b) '</p>'</script></p><form>mail</form><section id=comments>"
