@@ -3,11 +3,11 @@
 A word seen after its context gets its Good-Turing discounted share of the
 context's count. What the discounts leave over goes to the words not seen
 there, in proportion to their probabilities without context, so that every
-context's probabilities sum to 1. The counts lie in parts, divided by context;
-each token is evaluated where its context's counts are, and only per-text sums
-travel back. The most frequent words have numbers and counts that fit every
-task; rarer words share one number in the bigrams, and their own counts are
-resolved where all their occurrences meet.
+context's probabilities sum to 1. Every slice of the texts counts its bigrams
+and asks for each one's total once, however often it holds it; the totals are
+made in parts, divided by context, and travel back to the slices. The most
+frequent words have short numbers, and their counts fit every task. All others
+go by their hash, and slices ask for their counts and backoff weights too.
 """
 
 from __future__ import annotations
@@ -29,11 +29,14 @@ PART_TOKENS = 1 << 21
 DISCOUNTED = 5
 END = np.uint64(0x5DEECE66D)
 
-PARTS = ("part long, chunk long, first array<int>, second array<int>, text array<short>, "
-         "key array<{key}>, held_out array<boolean>, tokens array<long>, known array<long>, base array<double>")
-SUMS = ("chunk long, score array<double>, base array<double>, known array<long>, rare array<int>, "
-        "lost_text array<short>, lost_context array<int>, key array<{key}>, held_out array<boolean>, tokens array<long>, "
-        "context array<int>, below array<double>, seen array<int>")
+#: Set in the codes of words without a number, which are negative.
+BY_HASH = np.uint64(1 << 63)
+
+OWN = ("key array<{key}>, held_out array<boolean>, tokens array<long>, known array<long>, base array<double>, "
+       "text array<short>, times array<int>, other_text array<short>, other_word array<long>")
+PARTS = "part long, chunk long, at int, first array<long>, second array<long>, n array<int>, " + OWN
+SUMS = ("chunk long, at int, first array<long>, total array<long>, unseen array<long>, context array<long>, below array<double>, "
+        "seen array<int>, pair_context array<long>, pair_word array<long>, " + OWN)
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -61,7 +64,7 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Numbered:
-    """The numbered words: sorted hashes, training counts with that of all other words last, and totals."""
+    """The numbered words: sorted hashes and training counts; and how many tokens and words there are in all."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -69,19 +72,16 @@ class Numbered:
     types: int
     once: int
 
-    @property
-    def rare(self) -> int:
-        return len(self.hashes)
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Probabilities without context of words with these counts; an unseen word has the weight of all words seen once."""
+        return np.where(counts > 0, counts, self.once) / (self.tokens + self.once)
 
-    def alone(self) -> np.ndarray:
-        """Probability of each number without context; unseen words have the weight of words seen once."""
-        weights = self.counts.astype(np.float64)
-        weights[-1] += self.once
-        return np.maximum(weights, 1e-9) / weights.sum()
 
+def number_words(documents: DataFrame, held_out: Column, text: str, most: int) -> tuple[Numbered, DataFrame]:
+    """Count the words of the texts not held out, and number the most frequent ones, at most ``most``.
 
-def number_words(documents: DataFrame, held_out: Column, text: str, most: int) -> Numbered:
-    """Count the words of the texts not held out, and number the most frequent ones, at most ``most``."""
+    Also returns the code (``word``) and count (``n``) of every other word.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(np.append(w.hashes(), np.full(w.last - w.first, END)), return_counts=True)
@@ -104,19 +104,19 @@ def number_words(documents: DataFrame, held_out: Column, text: str, most: int) -
     if not len(hashes):
         hashes, counts = np.array([END]), np.array([0])
     order = np.argsort(hashes)
-    total = int((n * types).sum())
-    return Numbered(hashes[order], np.append(counts[order], total - counts.sum()), total, int(types.sum()),
-                    max(1, int(types[n == 1].sum())))
+    others = (counted.where((F.col("n") < least) & (F.col("word") != end))
+              .select(F.col("word").bitwiseOR(F.lit(int(BY_HASH.astype(np.int64)))).alias("word"), "n"))
+    return (Numbered(hashes[order], counts[order], int((n * types).sum()), int(types.sum()), max(1, int(types[n == 1].sum()))),
+            others)
 
 
 def _spread(numbered: Numbered, parts: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
             ) -> Iterator[pa.RecordBatch]:
-    """Deal every token out to the part where its counts are, and list the texts themselves."""
+    """Send every slice's bigrams with their counts to the parts, and list the texts themselves."""
     ends = int(np.searchsorted(numbered.hashes, END))
-    rare = numbered.rare
-    width = rare + 1
-    pieces = np.maximum(1, -(-numbered.counts * parts // max(1, numbered.tokens))).astype(np.uint64)
-    logs = np.log10(numbered.counts[:-1] + 1.0)
+    # The last place is for contexts without a number.
+    pieces = np.append(np.maximum(1, -(-numbered.counts * parts // max(1, numbered.tokens))), 1).astype(np.uint64)
+    logs = np.log10(numbered.counts + 1.0)
     for batch in batches:
         held_out = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
         for w in words(batch.column(1), BLANK_SEPARATED):
@@ -125,119 +125,97 @@ def _spread(numbered: Numbered, parts: int, schema: pa.Schema, batches: Iterator
             hashes = np.insert(w.hashes(), w.of[1:], END)
             sizes = w.counts + 1
             text = np.repeat(np.arange(n), sizes)
-            ids = np.searchsorted(numbered.hashes, hashes).clip(0, rare - 1)
-            ids = np.where(numbered.hashes[ids] == hashes, ids, rare)
-            before = np.concatenate([[ends], ids[:-1]])
+            ids = np.searchsorted(numbered.hashes, hashes).clip(0, len(numbered.hashes) - 1)
+            known = numbered.hashes[ids] == hashes
+            codes = np.where(known, ids, (hashes | BY_HASH).view(np.int64))
+            before = np.concatenate([[ends], codes[:-1]])
             before[np.cumsum(sizes)[:-1]] = ends
-            marked = np.where(held[text], -1 - text, text).astype(np.int16)
             # Named by what is in it, a chunk has the same name when its task runs again.
             keys = batch.column(0).slice(w.first, n)
-            name = np.append(hashes, np.uint64(crc32(repr(keys.to_pylist()).encode())))
+            name = np.append(hashes, np.uint64(crc32(repr((keys.to_pylist(), held.tolist(), sizes.tolist())).encode())))
             chunk = int(np.bitwise_xor.reduce(mix(name + mix(np.arange(len(name), dtype=np.uint64)))).astype(np.int64))
 
-            part = (mix(before.astype(np.uint64)) % np.uint64(parts)
-                    + mix(ids.astype(np.uint64)) % pieces[before]) % np.uint64(parts)
-            order = np.argsort((part << np.uint64(41)) | (before * width + ids).astype(np.uint64))
-            own = [(part[order].astype(np.int64), before[order].astype(np.int32), ids[order].astype(np.int32), marked[order])]
-            others = np.flatnonzero(ids == rare)
-            if len(others):
-                place = hashes[others] % np.uint64(max(1, parts // 8))
-                order = others[np.argsort(place, kind="stable")]
-                halves = hashes[order].view(np.int64)
-                own.append((parts + np.sort(place).astype(np.int64), (halves >> 32).astype(np.int32),
-                            halves.astype(np.int32), marked[order]))
-            for at, first, second, texts in own:
-                cuts = np.append(np.flatnonzero(np.diff(at, prepend=-1)), len(at))
-                yield _batch({"part": pa.array(at[cuts[:-1]]), "chunk": pa.array(np.full(len(cuts) - 1, chunk)),
-                              "first": _lists(first, cuts), "second": _lists(second, cuts),
-                              "text": _lists(texts, cuts)}, schema, len(cuts) - 1)
-            known = ids < rare
-            whole = np.array([0, n])
-            yield _batch({
-                "part": pa.array([-1 - chunk % parts]), "chunk": pa.array([chunk]),
-                "key": pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys),
-                "held_out": _lists(held, whole), "tokens": _lists(sizes.astype(np.int64), whole),
-                "known": _lists(np.bincount(text, known & (numbered.counts[ids] > 0), n).astype(np.int64), whole),
-                "base": _lists(np.bincount(text[known], logs[ids[known]], n), whole)}, schema, 1)
-
-
-def _evaluate(numbered: Numbered, parts: int, schema: pa.Schema, table: pa.Table) -> pa.Table:
-    """Count a part's training tokens and sum up, per text, what its tokens get by these counts."""
+            part = ((mix(before.view(np.uint64)) % np.uint64(parts) + mix(codes.view(np.uint64)) % pieces[np.maximum(before, -1)])
+                    % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((codes, before, part))
+            sorted_by = [x[order] for x in (part, before, codes)]
+            opens = np.flatnonzero(np.any([np.diff(x, prepend=x[0] - 1 if i == 0 else x[0]) != 0 for i, x in enumerate(sorted_by)], axis=0))
+            at, first, second = (x[opens] for x in sorted_by)
+            trained = np.add.reduceat((~held[text[order]]).astype(np.int32), opens)
+            cuts = np.append(np.flatnonzero(np.diff(at, prepend=-1)), len(at))
+            yield _batch({"part": pa.array(at[cuts[:-1]]), "chunk": pa.array(np.full(len(cuts) - 1, chunk)),
+                          "at": pa.array(cuts[:-1]), "first": _lists(first, cuts), "second": _lists(second, cuts),
+                          "n": _lists(trained, cuts)}, schema, len(cuts) - 1)
+            own = {"held_out": held, "tokens": sizes.astype(np.int64),
+                   "known": np.bincount(text[known], numbered.counts[ids[known]] > 0, n).astype(np.int64),
+                   "base": np.bincount(text[known], logs[ids[known]], n), "text": text[order].astype(np.int16),
+                   "times": np.diff(np.append(opens, len(order))).astype(np.int32),
+                   "other_text": text[~known].astype(np.int16), "other_word": codes[~known]}
+            yield _batch({"part": pa.array([-1 - chunk % parts]), "chunk": pa.array([chunk]),
+                          "key": pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys),
+                          **{c: _lists(x, np.array([0, len(x)])) for c, x in own.items()}}, schema, 1)
+
+
+def _total(numbered: Numbered, schema: pa.Schema, table: pa.Table) -> pa.Table:
+    """Answer with each bigram's count in all slices, and sum up what the contexts' backoff weights need."""
     if not table.num_rows:
         return schema.empty_table()
-    number = table["part"][0].as_py()
-    if number < 0:
-        return pa.table([table[f.name].cast(f.type) if f.name in table.column_names else pa.nulls(table.num_rows, f.type)
-                         for f in schema], schema=schema)
-    lists = {c: table[c].combine_chunks() for c in ("first", "second", "text")}
-    sizes = np.diff(lists["text"].offsets.to_numpy())
-    first, second, text = (x.flatten().to_numpy() for x in lists.values())
-    held = text < 0
-    text = np.where(held, -1 - text.astype(np.int64), text)
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    # Each row has sums for its texts up to the last one it holds.
-    texts = np.maximum.reduceat(text, np.cumsum(sizes) - sizes) + 1
-    ends = np.append(0, np.cumsum(texts))
-    slot = ends[rows] + text
-
-    bigrams = number < parts
-    keys = (first.astype(np.int64) * (numbered.rare + 1) + second if bigrams
-            else (first.astype(np.int64) << 32) | (second.astype(np.int64) & 0xFFFFFFFF))
-    order = np.argsort(keys)
-    opens = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-    totals = np.add.reduceat((~held[order]).astype(np.int64), opens)
-    counts = np.empty(len(keys), np.int32)
-    counts[order] = np.repeat(totals, np.diff(np.append(opens, len(keys))))
-    leaders = order[opens[totals > 0]]
-    del keys, order
-    columns = {"chunk": table["chunk"].combine_chunks()}
-    if not bigrams:
-        weight = numbered.counts[-1] + numbered.once
-        columns |= {"score": _lists(np.bincount(slot, np.log10(np.where(counts, counts, numbered.once) / weight), ends[-1]), ends),
-                    "base": _lists(np.bincount(slot, np.log10(counts + 1.0), ends[-1]), ends),
-                    "known": _lists(np.bincount(slot, counts > 0, ends[-1]).astype(np.int64), ends)}
-        return pa.Table.from_batches([_batch(columns, schema, len(sizes))])
-
-    alone = numbered.alone()
-    seen = counts > 0
-    with np.errstate(divide="ignore"):
-        value = np.where(seen, np.log10(counts / (numbered.counts[first] + 1.0)), np.log10(alone[second]))
-    few = seen & (counts <= DISCOUNTED)
-    classes = np.bincount(slot[few] * DISCOUNTED + counts[few] - 1, minlength=ends[-1] * DISCOUNTED)
-    lost = ~seen
-    lost_ends = np.append(0, np.cumsum(np.bincount(rows[lost], minlength=len(sizes))))
-    columns |= {"score": _lists(np.bincount(slot, value, ends[-1]), ends),
-                "rare": _lists(classes.astype(np.int32), ends * DISCOUNTED),
-                "lost_text": _lists(text[lost].astype(np.int16), lost_ends),
-                "lost_context": _lists(first[lost], lost_ends)}
+    if table["part"][0].as_py() < 0:
+        own = {f.name for f in schema} & set(table.column_names) - {"at", "first"}
+        return pa.table([table[f.name].cast(f.type) if f.name in own else pa.nulls(table.num_rows, f.type) for f in schema], schema=schema)
+    lists = {c: table[c].combine_chunks() for c in ("first", "second", "n")}
+    sizes = np.diff(lists["n"].offsets.to_numpy())
+    first, second, n = (x.flatten().to_numpy() for x in lists.values())
+    order = np.lexsort((second, first))
+    opens = np.flatnonzero(np.concatenate([[True], (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)]))
+    sums = np.add.reduceat(n[order].astype(np.int64), opens)
+    totals = np.empty(len(n), np.int64)
+    totals[order] = np.repeat(sums, np.diff(np.append(opens, len(n))))
+    leaders = order[opens[sums > 0]]
+    ends = np.append(0, np.cumsum(sizes))
+    unseen = totals == 0
+    answers = {"chunk": table["chunk"].combine_chunks(), "at": table["at"].combine_chunks(), "first": _lists(first, ends),
+               "total": _lists(totals, ends), "unseen": _lists(second[unseen], np.append(0, np.cumsum(unseen))[ends])}
     # What the contexts' seen words would have alone, and how many were seen once, twice and so on.
     context, at = np.unique(first[leaders], return_inverse=True)
-    times = totals[totals > 0]
-    below = np.bincount(at, alone[second[leaders]], len(context))
+    follow, times = second[leaders], sums[sums > 0]
+    has_number = follow >= 0
+    below = np.bincount(at[has_number], numbered.alone(numbered.counts[follow[has_number]]), len(context))
     low = times <= DISCOUNTED + 1
     by_count = np.bincount(at[low] * (DISCOUNTED + 1) + times[low] - 1, minlength=len(context) * (DISCOUNTED + 1))
-    model = {"context": _lists(context.astype(np.int32), np.array([0, len(context)])),
-             "below": _lists(below, np.array([0, len(context)])),
-             "seen": _lists(by_count.astype(np.int32), np.array([0, len(by_count)]))}
-    return pa.Table.from_batches([_batch(columns, schema, len(sizes)), _batch(model, schema, 1)])
+    model = {"context": context, "below": below, "seen": by_count.astype(np.int32),
+             "pair_context": first[leaders][~has_number], "pair_word": follow[~has_number]}
+    return pa.Table.from_batches([_batch(answers, schema, len(sizes)), _batch(
+        {c: _lists(x, np.array([0, len(x)])) for c, x in model.items()}, schema, 1)])
 
 
-def _backoff(sums: DataFrame, numbered: Numbered) -> tuple[np.ndarray, np.ndarray]:
-    """Log discounts of counts 1 to k, and every context's log backoff weight; at most one row per context is fetched."""
+def _backoff(sums: DataFrame, numbered: Numbered, others: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """Discounts of counts 1 to k, the numbered contexts' log backoff weights, and ``others`` with theirs (``weight``)."""
     k = DISCOUNTED + 1
-    each = (sums.where("context is not null")
-            .select(F.explode(F.transform("context", lambda c, i: F.struct(
-                c.alias("context"), F.get("below", i).alias("below"), *[F.get("seen", i * k + r).alias(f"seen{r}") for r in range(k)])))
-                .alias("x")).groupBy("x.context")
-            .agg(F.sum("x.below").alias("below"), *[F.sum(f"x.seen{r}").alias(f"seen{r}") for r in range(k)]).toArrow())
-    seen = np.stack([each[f"seen{r}"].to_numpy().astype(np.float64) for r in range(k)])
-    factors = discounts(seen.sum(axis=1))
+    seen = [f"seen{r}" for r in range(k)]
+    model = sums.where("context is not null")
+    each = model.select(F.explode(F.transform("context", lambda c, i: F.struct(
+        c.alias("context"), F.get("below", i).alias("below"), *[F.get("seen", i * k + r).alias(seen[r]) for r in range(k)])))
+        .alias("x")).select("x.*")
+    if numbered.types > len(numbered.hashes):
+        pairs = model.select(F.explode(F.arrays_zip("pair_context", "pair_word")).alias("x")).select("x.*")
+        each = each.unionByName(pairs.join(others, pairs["pair_word"] == others["word"]).select(
+            F.col("pair_context").alias("context"), (F.col("n") / F.lit(float(numbered.tokens + numbered.once))).alias("below"),
+            *[F.lit(0).alias(c) for c in seen]))
+    each = each.groupBy("context").agg(F.sum("below").alias("below"), *[F.sum(c).alias(c) for c in seen]).checkpoint()
+    factors = discounts(np.array([x or 0 for x in each.agg(*[F.sum(c) for c in seen]).first()], np.float64))
     # One occurrence more than counted is set aside in every context, so that something is always left.
-    left, taken = np.ones(numbered.rare + 1), np.zeros(numbered.rare + 1)
-    context = each["context"].to_numpy()
-    left[context] += ((1 - factors) * np.arange(1, k)) @ seen[:DISCOUNTED]
-    taken[context] = each["below"].to_numpy()
-    return np.log10(factors), np.log10(left / (numbered.counts + 1.0) / np.maximum(1e-12, 1 - taken))
+    spared = (1 - factors) * np.arange(1, k)
+    own = each.where("context >= 0").toArrow()
+    left, taken = np.ones(len(numbered.hashes)), np.zeros(len(numbered.hashes))
+    context = own["context"].to_numpy()
+    left[context] += spared @ np.stack([own[c].to_numpy().astype(np.float64) for c in seen[:DISCOUNTED]])
+    taken[context] = own["below"].to_numpy()
+    rest = sum((F.col(c) * float(x) for c, x in zip(seen, spared)), F.lit(1.0))
+    weight = F.log10(rest / (F.col("n") + 1) / F.greatest(F.lit(1e-12), 1 - F.col("below")))
+    weighed = others.join(each.where("context < 0"), F.col("word") == F.col("context"), "left").select(
+        "word", "n", F.coalesce(weight, -F.log10(F.col("n") + 1.0)).alias("weight"))
+    return factors, np.log10(left / (numbered.counts + 1.0) / np.maximum(1e-12, 1 - taken)), weighed
 
 
 def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text",
@@ -248,13 +226,14 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     occurs in training), ``train_tokens``, ``base_score`` (single words, one added to
     every count) and ``score`` (the backoff model). Tokens are a text's words, A-Z in
     lower case, separated by spaces and tabs to carriage returns, and an end mark. A
-    NULL or empty text is just its end mark. All words not in training count as one
+    NULL or empty text is just its end mark. ``numbered_words`` and ``part_tokens``
+    change the memory that tasks need, not the result. All words not in training count as one
     unknown word. Repeated rows are scored, and counted, each time.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     held_out = F.coalesce(held_out, F.lit(False))
-    numbered = number_words(documents, held_out, text, numbered_words)
+    numbered, others = number_words(documents, held_out, text, numbered_words)
     parts = max(1, -(-numbered.tokens // part_tokens))
     key_type = documents.schema[key].dataType.simpleString()
     shared = spark.sparkContext.broadcast(numbered)
@@ -265,44 +244,59 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _spread(shared.value, parts, parts_schema, batches)
 
-    def evaluate(table: pa.Table) -> pa.Table:
-        return _evaluate(shared.value, parts, sums_schema, table)
+    def total(table: pa.Table) -> pa.Table:
+        return _total(shared.value, sums_schema, table)
 
     sums = (documents.select(F.col(f"`{key}`"), F.col(f"`{text}`").cast("string"), held_out.alias("held_out"))
-            .mapInArrow(spread, parts_type).groupBy("part").applyInArrow(evaluate, sums_type).checkpoint())
-    model = spark.sparkContext.broadcast(_backoff(sums, numbered))
+            .mapInArrow(spread, parts_type).groupBy("part").applyInArrow(total, sums_type).checkpoint())
+    factors, weights, weighed = _backoff(sums, numbered, others)
+    model = spark.sparkContext.broadcast((np.append(factors, 1.0), weights))
     base = np.log10(numbered.tokens + numbered.types + 1.0)
 
     def add_up(table: pa.Table) -> pa.Table:
-        factors, weights = model.value
+        numbered, (factors, weights) = shared.value, model.value
         own = table.filter(table["key"].is_valid())
-        own = {c: own[c].combine_chunks() for c in ("key", "held_out", "tokens")}
-        # Slices that are equal in ids and texts share a name; each gets its own share of the sums.
-        copies = len(own["key"])
-        n = len(own["key"][0])
-        score, based, known = np.zeros(n), np.zeros(n), np.zeros(n, np.int64)
-
-        def add(column: str, into: np.ndarray) -> None:
-            lists = table[column].combine_chunks()
-            lists = lists.filter(lists.is_valid())
-            sizes = np.diff(lists.offsets.to_numpy())
-            at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            np.add.at(into, at, lists.flatten().to_numpy())
-
-        add("score", score)
-        add("base", based)
-        add("known", known)
-        classes = np.zeros(n * DISCOUNTED, np.int64)
-        add("rare", classes)
-        score += classes.reshape(n, DISCOUNTED) @ factors
-        lost = [table[c].combine_chunks().flatten().to_numpy() for c in ("lost_text", "lost_context")]
-        np.add.at(score, lost[0], weights[lost[1]])
-        tokens = own["tokens"].flatten().to_numpy()
-        return pa.table({"key": own["key"].flatten(), "held_out": own["held_out"].flatten(), "n_tokens": tokens,
-                         "n_known": np.tile(known // copies, copies), "base_score": np.tile(based / copies, copies) - tokens * base,
-                         "score": np.tile(score / copies, copies)})
-
-    return (sums.where("context is null").groupBy("chunk")
+        # Slices that are equal in ids and texts share a name, and get the same answers.
+        copies = own.num_rows
+        own = {c: own[c].combine_chunks()[0].values for c in ("key", "held_out", "tokens", "known", "base", "text", "times",
+                                                            "other_text", "other_word")}
+        n = len(own["key"])
+        text, times, other_text, other_word = (own[c].to_numpy() for c in ("text", "times", "other_text", "other_word"))
+        asked = table.filter(table["word"].is_valid()).sort_by("word")
+        # A word that no answer tells of does not occur in training.
+        words, counts, weight = (np.append(asked[c].to_numpy(), x) for c, x in (("word", 0), ("n", 0), ("weight", 0.0)))
+
+        def look_up(codes: np.ndarray, numbers: np.ndarray, answers: np.ndarray) -> np.ndarray:
+            place = np.searchsorted(words[:-1], codes)
+            place = np.where(words[place] == codes, place, len(words) - 1)
+            return np.where(codes >= 0, numbers[np.maximum(codes, 0)], answers[place])
+
+        answers = table.filter(table["total"].is_valid())
+        lists = {c: answers[c].combine_chunks() for c in ("first", "total", "unseen")}
+        sizes = np.diff(lists["total"].offsets.to_numpy())
+        at = np.arange(sizes.sum()) + np.repeat(answers["at"].to_numpy() - np.cumsum(sizes) + sizes, sizes)
+        first, totals, unseen = (x.flatten().to_numpy() for x in lists.values())
+        value = np.empty(len(times))
+        seen = totals > 0
+        value[at[seen]] = np.log10(totals[seen] * factors[np.minimum(totals[seen], DISCOUNTED + 1) - 1]
+                                   / (look_up(first[seen], numbered.counts, counts) + 1.0))
+        value[at[~seen]] = (look_up(first[~seen], weights, weight)
+                            + np.log10(numbered.alone(look_up(unseen, numbered.counts, counts))))
+        other = look_up(other_word, numbered.counts, counts)
+        tokens = own["tokens"].to_numpy()
+        sums = {"n_tokens": tokens, "n_known": own["known"].to_numpy() + np.bincount(other_text[other > 0], minlength=n),
+                "base_score": own["base"].to_numpy() + np.bincount(other_text, np.log10(other + 1.0), n) - tokens * base,
+                "score": np.bincount(text, np.repeat(value, times), n)}
+        return pa.table({c: pa.chunked_array([x] * copies) for c, x in (
+            ("key", own["key"]), ("held_out", own["held_out"]), *((c, pa.array(x)) for c, x in sums.items()))})
+
+    slices = sums.where("context is null").drop("context", "below", "seen", "pair_context", "pair_word")
+    if numbered.types > len(numbered.hashes):
+        asked = slices.where("key is not null").select("chunk", F.explode(F.array_distinct("other_word")).alias("word")).distinct()
+        slices = slices.unionByName(asked.join(weighed, "word"), allowMissingColumns=True)
+    else:
+        slices = slices.withColumns({"word": F.lit(None).cast("long"), "n": F.lit(None).cast("long"), "weight": F.lit(None).cast("double")})
+    return (slices.groupBy("chunk")
             .applyInArrow(add_up, f"key {key_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(numbered.tokens).cast("long").alias("train_tokens"),
                     "base_score", "score"))

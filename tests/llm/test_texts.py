@@ -172,8 +172,8 @@ def test_language_model(spark, texts, numbered):
     train = [t for i, t in enumerate(tokens) if i % 5 != 2]
     c = Counter(w for t in train for w in t)
     total, types, once = sum(c.values()), len(c), max(1, sum(n == 1 for n in c.values()))
-    least = sorted({n for n in c.values() if sum(m >= n for m in c.values()) < numbered})
-    known = {w for w, n in c.items() if w is None or least and n >= least[0]}
+    # Every word of the training texts counts by itself, however few have numbers.
+    known = set(c)
     name = lambda w: w if w in known else "?"
     pairs = Counter((name(a), name(b)) for t in train for a, b in zip([None, *t], t))
     single = Counter()
