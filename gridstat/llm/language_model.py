@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -33,16 +34,33 @@ END = np.uint64(0x5DEECE66D)
 BY_HASH = np.uint64(1 << 63)
 
 OWN = ("key array<{key}>, held_out array<boolean>, tokens array<long>, known array<long>, base array<double>, "
-       "text array<short>, times array<int>, other_text array<short>, other_word array<long>")
-PARTS = "part long, chunk long, at int, first array<long>, second array<long>, n array<int>, " + OWN
-SUMS = ("chunk long, at int, first array<long>, total array<long>, unseen array<long>, context array<long>, below array<double>, "
-        "seen array<int>, pair_context array<long>, pair_word array<long>, " + OWN)
+       "text binary, times binary, other_text binary, other_word array<long>")
+PARTS = "part long, chunk long, at int, first binary, second binary, n binary, " + OWN
+SUMS = ("chunk long, at int, first binary, total binary, unseen binary, context binary, below binary, seen binary, "
+        "seen_in_all array<long>, pair_context binary, pair_word binary, " + OWN)
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Lists of numbers as compressed bytes: all lowest bytes first, so that small and sorted numbers take little room."""
+    return pa.array([(b - a).to_bytes(4, "little") + pa.compress(
+        np.ascontiguousarray(values[a:b]).view(np.uint8).reshape(b - a, values.itemsize).T.tobytes(), "zstd", asbytes=True)
+        for a, b in pairwise(ends.tolist())], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists, and how many each has."""
+    lists, width = [np.zeros(0, kind)], np.dtype(kind).itemsize
+    for packed in column.to_pylist():
+        n = int.from_bytes(packed[:4], "little")
+        data = pa.decompress(packed[4:], n * width, "zstd", asbytes=True) if n else b""
+        lists.append(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, n).T).view(kind).reshape(n))
+    return np.concatenate(lists), np.array([len(x) for x in lists[1:]], np.int64)
+
+
 def _batch(columns: dict[str, pa.Array], schema: pa.Schema, rows: int) -> pa.RecordBatch:
     return pa.record_batch([columns[f.name].cast(f.type) if f.name in columns else pa.nulls(rows, f.type)
                             for f in schema], schema=schema)
@@ -141,19 +159,20 @@ def _spread(numbered: Numbered, parts: int, schema: pa.Schema, batches: Iterator
             sorted_by = [x[order] for x in (part, before, codes)]
             opens = np.flatnonzero(np.any([np.diff(x, prepend=x[0] - 1 if i == 0 else x[0]) != 0 for i, x in enumerate(sorted_by)], axis=0))
             at, first, second = (x[opens] for x in sorted_by)
-            trained = np.add.reduceat((~held[text[order]]).astype(np.int32), opens)
+            trained = np.add.reduceat(~held[text[order]], opens, dtype=np.int32)
             cuts = np.append(np.flatnonzero(np.diff(at, prepend=-1)), len(at))
             yield _batch({"part": pa.array(at[cuts[:-1]]), "chunk": pa.array(np.full(len(cuts) - 1, chunk)),
-                          "at": pa.array(cuts[:-1]), "first": _lists(first, cuts), "second": _lists(second, cuts),
-                          "n": _lists(trained, cuts)}, schema, len(cuts) - 1)
+                          "at": pa.array(cuts[:-1]), "first": _packed(first, cuts), "second": _packed(second, cuts),
+                          "n": _packed(trained, cuts)}, schema, len(cuts) - 1)
             own = {"held_out": held, "tokens": sizes.astype(np.int64),
                    "known": np.bincount(text[known], numbered.counts[ids[known]] > 0, n).astype(np.int64),
-                   "base": np.bincount(text[known], logs[ids[known]], n), "text": text[order].astype(np.int16),
-                   "times": np.diff(np.append(opens, len(order))).astype(np.int32),
-                   "other_text": text[~known].astype(np.int16), "other_word": codes[~known]}
+                   "base": np.bincount(text[known], logs[ids[known]], n), "other_word": codes[~known]}
+            packed = {"text": text[order].astype(np.int16), "times": np.diff(np.append(opens, len(order))).astype(np.int32),
+                      "other_text": text[~known].astype(np.int16)}
             yield _batch({"part": pa.array([-1 - chunk % parts]), "chunk": pa.array([chunk]),
                           "key": pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), keys),
-                          **{c: _lists(x, np.array([0, len(x)])) for c, x in own.items()}}, schema, 1)
+                          **{c: _lists(x, np.array([0, len(x)])) for c, x in own.items()},
+                          **{c: _packed(x, np.array([0, len(x)])) for c, x in packed.items()}}, schema, 1)
 
 
 def _total(numbered: Numbered, schema: pa.Schema, table: pa.Table) -> pa.Table:
@@ -163,9 +182,7 @@ def _total(numbered: Numbered, schema: pa.Schema, table: pa.Table) -> pa.Table:
     if table["part"][0].as_py() < 0:
         own = {f.name for f in schema} & set(table.column_names) - {"at", "first"}
         return pa.table([table[f.name].cast(f.type) if f.name in own else pa.nulls(table.num_rows, f.type) for f in schema], schema=schema)
-    lists = {c: table[c].combine_chunks() for c in ("first", "second", "n")}
-    sizes = np.diff(lists["n"].offsets.to_numpy())
-    first, second, n = (x.flatten().to_numpy() for x in lists.values())
+    (first, sizes), (second, _), (n, _) = (_unpacked(table[c], t) for c, t in (("first", np.int64), ("second", np.int64), ("n", np.int32)))
     order = np.lexsort((second, first))
     opens = np.flatnonzero(np.concatenate([[True], (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)]))
     sums = np.add.reduceat(n[order].astype(np.int64), opens)
@@ -174,8 +191,8 @@ def _total(numbered: Numbered, schema: pa.Schema, table: pa.Table) -> pa.Table:
     leaders = order[opens[sums > 0]]
     ends = np.append(0, np.cumsum(sizes))
     unseen = totals == 0
-    answers = {"chunk": table["chunk"].combine_chunks(), "at": table["at"].combine_chunks(), "first": _lists(first, ends),
-               "total": _lists(totals, ends), "unseen": _lists(second[unseen], np.append(0, np.cumsum(unseen))[ends])}
+    answers = {"chunk": table["chunk"].combine_chunks(), "at": table["at"].combine_chunks(), "first": _packed(first, ends),
+               "total": _packed(totals, ends), "unseen": _packed(second[unseen], np.append(0, np.cumsum(unseen))[ends])}
     # What the contexts' seen words would have alone, and how many were seen once, twice and so on.
     context, at = np.unique(first[leaders], return_inverse=True)
     follow, times = second[leaders], sums[sums > 0]
@@ -185,34 +202,42 @@ def _total(numbered: Numbered, schema: pa.Schema, table: pa.Table) -> pa.Table:
     by_count = np.bincount(at[low] * (DISCOUNTED + 1) + times[low] - 1, minlength=len(context) * (DISCOUNTED + 1))
     model = {"context": context, "below": below, "seen": by_count.astype(np.int32),
              "pair_context": first[leaders][~has_number], "pair_word": follow[~has_number]}
+    in_all = by_count.reshape(-1, DISCOUNTED + 1).sum(axis=0).astype(np.int64)
     return pa.Table.from_batches([_batch(answers, schema, len(sizes)), _batch(
-        {c: _lists(x, np.array([0, len(x)])) for c, x in model.items()}, schema, 1)])
+        {"seen_in_all": _lists(in_all, np.array([0, len(in_all)])), **{c: _packed(x, np.array([0, len(x)])) for c, x in model.items()}},
+        schema, 1)])
 
 
 def _backoff(sums: DataFrame, numbered: Numbered, others: DataFrame) -> tuple[np.ndarray, np.ndarray, DataFrame]:
     """Discounts of counts 1 to k, the numbered contexts' log backoff weights, and ``others`` with theirs (``weight``)."""
-    k = DISCOUNTED + 1
-    seen = [f"seen{r}" for r in range(k)]
     model = sums.where("context is not null")
-    each = model.select(F.explode(F.transform("context", lambda c, i: F.struct(
-        c.alias("context"), F.get("below", i).alias("below"), *[F.get("seen", i * k + r).alias(seen[r]) for r in range(k)])))
-        .alias("x")).select("x.*")
+    seen = model.select("seen_in_all").toArrow()["seen_in_all"].to_pylist()
+    factors = discounts(np.sum([np.zeros(DISCOUNTED + 1), *seen], axis=0))
+    spared = np.append((1 - factors) * np.arange(1, DISCOUNTED + 1), 0)
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (context, _), (below, _), (seen, _) = (_unpacked(x, t) for x, t in zip(batch.columns, (np.int64, np.float64, np.int32)))
+            yield pa.record_batch([pa.array(context), pa.array(below), pa.array(seen.reshape(-1, DISCOUNTED + 1) @ spared)],
+                                  ["context", "below", "spared"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(_unpacked(x, np.int64)[0]) for x in batch.columns], ["context", "follows"])
+
+    each = model.select("context", "below", "seen").mapInArrow(contexts, "context long, below double, spared double")
     if numbered.types > len(numbered.hashes):
-        pairs = model.select(F.explode(F.arrays_zip("pair_context", "pair_word")).alias("x")).select("x.*")
-        each = each.unionByName(pairs.join(others, pairs["pair_word"] == others["word"]).select(
-            F.col("pair_context").alias("context"), (F.col("n") / F.lit(float(numbered.tokens + numbered.once))).alias("below"),
-            *[F.lit(0).alias(c) for c in seen]))
-    each = each.groupBy("context").agg(F.sum("below").alias("below"), *[F.sum(c).alias(c) for c in seen]).checkpoint()
-    factors = discounts(np.array([x or 0 for x in each.agg(*[F.sum(c) for c in seen]).first()], np.float64))
+        follow = model.select("pair_context", "pair_word").mapInArrow(pairs, "context long, follows long")
+        each = each.unionByName(follow.join(others, F.col("follows") == F.col("word")).groupBy("context").agg(
+            (F.sum("n") / F.lit(float(numbered.tokens + numbered.once))).alias("below"), F.lit(0.0).alias("spared")))
+    each = each.groupBy("context").agg(F.sum("below").alias("below"), F.sum("spared").alias("spared"))
     # One occurrence more than counted is set aside in every context, so that something is always left.
-    spared = (1 - factors) * np.arange(1, k)
     own = each.where("context >= 0").toArrow()
     left, taken = np.ones(len(numbered.hashes)), np.zeros(len(numbered.hashes))
     context = own["context"].to_numpy()
-    left[context] += spared @ np.stack([own[c].to_numpy().astype(np.float64) for c in seen[:DISCOUNTED]])
+    left[context] += own["spared"].to_numpy()
     taken[context] = own["below"].to_numpy()
-    rest = sum((F.col(c) * float(x) for c, x in zip(seen, spared)), F.lit(1.0))
-    weight = F.log10(rest / (F.col("n") + 1) / F.greatest(F.lit(1e-12), 1 - F.col("below")))
+    weight = F.log10((F.col("spared") + 1) / (F.col("n") + 1) / F.greatest(F.lit(1e-12), 1 - F.col("below")))
     weighed = others.join(each.where("context < 0"), F.col("word") == F.col("context"), "left").select(
         "word", "n", F.coalesce(weight, -F.log10(F.col("n") + 1.0)).alias("weight"))
     return factors, np.log10(left / (numbered.counts + 1.0) / np.maximum(1e-12, 1 - taken)), weighed
@@ -258,11 +283,12 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
         own = table.filter(table["key"].is_valid())
         # Slices that are equal in ids and texts share a name, and get the same answers.
         copies = own.num_rows
-        own = {c: own[c].combine_chunks()[0].values for c in ("key", "held_out", "tokens", "known", "base", "text", "times",
-                                                            "other_text", "other_word")}
-        n = len(own["key"])
-        text, times, other_text, other_word = (own[c].to_numpy() for c in ("text", "times", "other_text", "other_word"))
-        asked = table.filter(table["word"].is_valid()).sort_by("word")
+        text, times, other_text = (_unpacked(own[c][:1], t)[0] for c, t in (("text", np.int16), ("times", np.int32), ("other_text", np.int16)))
+        own = {c: own[c].combine_chunks()[0].values for c in ("key", "held_out", "tokens", "known", "base", "other_word")}
+        n, other_word = len(own["key"]), own["other_word"].to_numpy()
+        asked = table.filter(table["word"].is_valid())
+        asked = pa.table({c: pa.chunked_array([x.flatten() for x in asked[c].chunks], asked[c].type.value_type)
+                          for c in ("word", "n", "weight")}).sort_by("word")
         # A word that no answer tells of does not occur in training.
         words, counts, weight = (np.append(asked[c].to_numpy(), x) for c, x in (("word", 0), ("n", 0), ("weight", 0.0)))
 
@@ -272,10 +298,8 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
             return np.where(codes >= 0, numbers[np.maximum(codes, 0)], answers[place])
 
         answers = table.filter(table["total"].is_valid())
-        lists = {c: answers[c].combine_chunks() for c in ("first", "total", "unseen")}
-        sizes = np.diff(lists["total"].offsets.to_numpy())
+        (first, sizes), (totals, _), (unseen, _) = (_unpacked(answers[c], np.int64) for c in ("first", "total", "unseen"))
         at = np.arange(sizes.sum()) + np.repeat(answers["at"].to_numpy() - np.cumsum(sizes) + sizes, sizes)
-        first, totals, unseen = (x.flatten().to_numpy() for x in lists.values())
         value = np.empty(len(times))
         seen = totals > 0
         value[at[seen]] = np.log10(totals[seen] * factors[np.minimum(totals[seen], DISCOUNTED + 1) - 1]
@@ -290,12 +314,14 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
         return pa.table({c: pa.chunked_array([x] * copies) for c, x in (
             ("key", own["key"]), ("held_out", own["held_out"]), *((c, pa.array(x)) for c, x in sums.items()))})
 
-    slices = sums.where("context is null").drop("context", "below", "seen", "pair_context", "pair_word")
+    slices = sums.where("context is null").drop("context", "below", "seen", "seen_in_all", "pair_context", "pair_word")
     if numbered.types > len(numbered.hashes):
         asked = slices.where("key is not null").select("chunk", F.explode(F.array_distinct("other_word")).alias("word")).distinct()
-        slices = slices.unionByName(asked.join(weighed, "word"), allowMissingColumns=True)
+        told = asked.join(weighed, "word").groupBy("chunk").agg(*[F.collect_list(c).alias(c) for c in ("word", "n", "weight")])
+        slices = slices.unionByName(told, allowMissingColumns=True)
     else:
-        slices = slices.withColumns({"word": F.lit(None).cast("long"), "n": F.lit(None).cast("long"), "weight": F.lit(None).cast("double")})
+        slices = slices.withColumns({c: F.lit(None).cast(t) for c, t in (
+            ("word", "array<long>"), ("n", "array<long>"), ("weight", "array<double>"))})
     return (slices.groupBy("chunk")
             .applyInArrow(add_up, f"key {key_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
             .select(F.col("key").alias(key), "held_out", "n_tokens", "n_known", F.lit(numbered.tokens).cast("long").alias("train_tokens"),

@@ -203,6 +203,16 @@ def test_language_model(spark, texts, numbered):
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and math.isclose(r["score"], score, rel_tol=1e-9)
 
 
+def test_a_slice_sends_each_bigram_once():
+    numbered = language_model.Numbered(np.array([language_model.END]), np.array([300]), 60300, 3, 1)
+    schema = pa.schema([("part", pa.int64()), ("n", pa.binary())])
+    batch = pa.record_batch([pa.array(range(300)), pa.array(["a b " * 100] * 300), pa.array([i % 3 == 0 for i in range(300)])],
+                            ["key", "text", "held_out"])
+    sent = pa.Table.from_batches(language_model._spread(numbered, 4, schema, iter([batch])))
+    # After the start, a b, b a, and the end.
+    assert sorted(language_model._unpacked(sent["n"].drop_null(), np.int32)[0].tolist()) == [200, 200, 99 * 200, 100 * 200]
+
+
 def test_shards(spark):
     rows = spark.createDataFrame([(i, None if i % 7 == 0 else i % 3, "s") for i in range(1003)], "doc_id long, x int, shard string")
     out = sharding.shuffle_into_shards(rows, 8, seed=1, block_rows=100).collect()
