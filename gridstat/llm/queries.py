@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstat.llm import decontamination, language_model, licenses, pages, pieces, quality, resampling, secrets, sharding, similarity_join
+from gridstat.llm import (decontamination, language_model, lexical_search, licenses, line_dedup, pages, pieces, quality,
+                          resampling, secrets, sharding, similarity_join, target_resampling)
 from gridstat.sources.dataset import DataFolder
 
 SHARDS = 40
@@ -107,3 +108,20 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is to a model learned from six sevenths of them, chosen by a checksum of the id."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because others have them too, and a digest of what stays."""
+    return line_dedup.drop_shared_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    weighted = target_resampling.importance_weights(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return target_resampling.draw(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
