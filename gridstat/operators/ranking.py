@@ -5,7 +5,7 @@ cannot reorder near-ties, and ties are broken by the key columns ascending.
 A global top-k is a ``TakeOrderedAndProject`` (each task keeps its own k
 best, then one merge of at most k rows per task); per-group top-k is a
 ``row_number`` filter that Spark turns into a partial group limit before the
-shuffle.
+shuffle. ``number_rows`` ranks a whole table without gathering it.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridstat.plans.workspace import ensure_checkpoint_dir
+
 SCORE_DECIMALS = 6
 
 
@@ -38,3 +40,22 @@ def rank_by(df: DataFrame, score: str, keys: Sequence[str], k: int | None = None
         return ranked.filter(F.col(rank_col) <= k) if k is not None else ranked
     head = df.orderBy(*order).limit(k) if k is not None else df
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Add gapless numbers from 1 in the given order, for tables of any size.
+
+    Ranges of the order are sorted side by side; each row knows its place in its
+    range, and ranges follow one another by the row counts before them. ``order``
+    should leave no ties between rows that differ. ``df`` is read twice, so pass
+    a saved copy when it is costly.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits hold the range, the lower 33 the place in it.
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(starts), part == F.col("_part")).withColumn(out, number).drop("_place", "_part", "_before")
