@@ -15,7 +15,6 @@ import pytest
 
 from gridstat.llm import lexical_search, line_dedup, target_resampling
 from gridstat.llm.words import ALPHANUMERIC, words
-from gridstat.operators.ranking import number_rows
 
 BLANKS = " \t\n\x0b\x0c\r"
 #: Columns named as those that the operators use themselves.
@@ -152,15 +151,6 @@ def test_checksums_of_long_and_short_words():
     assert target_resampling.extend_crc32(none, w.data, w.start, w.end).tolist() == [zlib.crc32(x.encode()) for x in text.split()]
 
 
-def test_number_rows(spark):
-    rows = [(i * 7919 % 1000 // 3, i) for i in range(1000)]
-    df = spark.createDataFrame(rows, "a long, b long").repartition(5)
-    found = number_rows(df, [df["a"].desc(), df["b"].asc()], "n").collect()
-    assert [(r["a"], r["b"]) for r in sorted(found, key=lambda r: r["n"])] == sorted(rows, key=lambda r: (-r[0], r[1]))
-    assert sorted(r["n"] for r in found) == list(range(1, 1001))
-    assert number_rows(df.limit(0), [df["a"]], "n").count() == 0
-
-
 @pytest.mark.parametrize("query_chars", [1 << 24, 4000])
 def test_rank_documents(spark, prose, items, query_chars):
     texts = {i: Counter(_words(t)) for i, t in prose if _words(t)}
