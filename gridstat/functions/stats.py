@@ -75,3 +75,24 @@ def mann_kendall_z(series: str) -> Column:
     m = f"CAST(size({series}) AS BIGINT)"
     variance = f"(({m} * ({m} - 1) * (2 * {m} + 5) - {ties}) / 18.0D)"
     return F.expr(f"coalesce(try_divide({rises} - signum({rises}), sqrt({variance})), 0.0D)")
+
+
+def two_sided_p(score: str) -> Column:
+    """Probability that a standard normal value lies at least as far from 0 as ``score``.
+
+    Near 0 a power series gives it, further out a continued fraction, which
+    keeps its digits where the probability is tiny.
+    """
+    x = f"(abs({score}) / sqrt(2.0D))"
+    step = f"a.term * 2 * {x} * {x} / (2 * k + 1)"
+    series = f"""aggregate(sequence(1, 80), struct(1.0D AS term, 1.0D AS total),
+        (a, k) -> struct({step} AS term, a.total + {step} AS total), a -> a.total)"""
+    fraction = f"aggregate(sequence(-80, -1), {x}, (f, k) -> {x} - k / 2.0D / f)"
+    density = f"exp(-{x} * {x}) / sqrt(pi())"
+    return F.expr(f"CASE WHEN {x} < 3 THEN 1 - 2 * {x} * {density} * {series} ELSE {density} / {fraction} END")
+
+
+def wall_clock_micros(ts: str) -> Column:
+    """Microseconds of a timestamp without time zone, the same in every session time zone."""
+    return F.expr(f"""CAST(unix_date(CAST({ts} AS DATE)) AS BIGINT) * 86400000000L + hour({ts}) * 3600000000L
+        + minute({ts}) * 60000000L + CAST(extract(SECOND FROM {ts}) * 1000000 AS BIGINT)""")

@@ -42,20 +42,28 @@ def rank_by(df: DataFrame, score: str, keys: Sequence[str], k: int | None = None
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Add gapless numbers from 1 in the given order, for tables of any size.
+def in_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted in ranges side by side, saved, with each row's ``_range`` and its place from 0 there, ``_place``.
 
-    Ranges of the order are sorted side by side; each row knows its place in its
-    range, and ranges follow one another by the row counts before them. ``order``
-    should leave no ties between rows that differ. ``df`` is read twice, so pass
-    a saved copy when it is costly.
+    Ranges follow one another in the given order. ``df`` is read twice, so pass a
+    saved copy when it is costly.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     # The upper bits hold the range, the lower 33 the place in it.
-    part = F.shiftright("_place", 33)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
-    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return placed.join(F.broadcast(starts), part == F.col("_part")).withColumn(out, number).drop("_place", "_part", "_before")
+    return placed.select(*df.columns, F.shiftright("_id", 33).alias("_range"),
+                         F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Add gapless numbers from 1 in the given order, for tables of any size.
+
+    Each row knows its place in its range, and ranges follow one another by the
+    row counts before them. ``order`` should leave no ties between rows that
+    differ. ``df`` is read twice, so pass a saved copy when it is costly.
+    """
+    placed = in_ranges(df, order)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")).alias("_before"))
+    return (placed.join(F.broadcast(starts), "_range").withColumn(out, F.col("_before") + F.col("_place") + 1)
+            .select(*df.columns, out))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from gridstat.functions.cells import corner_index, in_study_area
 from gridstat.functions.codes import normalized_code
 from gridstat.functions.geojson import point_feature
-from gridstat.functions.stats import mann_kendall_z
+from gridstat.functions.stats import mann_kendall_z, two_sided_p
 from gridstat.operators import approx, quality, reports
+from gridstat.operators.adaptive_grid import adaptive_leaves, score_leaves
+from gridstat.operators.autocorrelation import morans_i_by_radius
 from gridstat.operators.clustering import cluster_centres
 from gridstat.operators.getis_ord import getis_ord_weighted, gi_star as score_grid, gi_star_spacetime, with_moments
 from gridstat.operators.grid import (DEFAULT_MIN_COUNT, assign_cells, cell_centre, cell_grid, complete_series,
@@ -27,6 +29,8 @@ from gridstat.operators.neighbours import neighbourhood
 from gridstat.operators.permutation import permutation_p_values
 from gridstat.operators.ranking import rank_by
 from gridstat.operators.regions import connected_components
+from gridstat.operators.significance import false_discovery_rates
+from gridstat.operators.waits import median_waits, next_pickups
 from gridstat.operators.zones import (ZONE_GROUP, join_zones, usable_zones, with_density, with_zone_ids,
                                       zone_flows as flows_between_zones, zone_overlaps as overlapping_zones)
 from gridstat.plans import hot_cells as hc
@@ -289,6 +293,34 @@ def hot_cell_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         "cell_lat", "cell_lon", "hot_months", "trend_z", trend.alias("trend"))
 
 
+def hot_cells_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """G* on an adaptive grid: small squares where pickups are dense, large ones where they are thin."""
+    return score_leaves(adaptive_leaves(_trips(spark, data_dir))).select(
+        "level", "cell_lat", "cell_lon", "count", "density", "g_score")
+
+
+def hot_cold_spots(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
+    """Every retained cell's 3x3 G*, and whether it stays significant after correcting for testing all cells at once."""
+    ensure_checkpoint_dir(spark)
+    tests = hc.gi_star_cells(_trips(spark, data_dir)).withColumn("p", two_sided_p("g_score")).checkpoint()
+    spot = (F.when((F.col("q_value") < rate) & (F.col("g_score") > 0), "hot")
+            .when((F.col("q_value") < rate) & (F.col("g_score") < 0), "cold").otherwise("none"))
+    # Rates this small depend on the last digits of the scores.
+    tested = false_discovery_rates(tests).withColumn("q_value", F.when(F.col("q_value") >= 1e-12, F.col("q_value")).otherwise(0.0))
+    return tested.select("cell_lat", "cell_lon", "count", "g_score", "q_value", spot.alias("spot"))
+
+
+def clustering_by_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moran's I of the retained cells for neighbourhoods of radius 1 to 10, and the radius at which they cluster most clearly."""
+    return morans_i_by_radius(hc.retained_grid(_trips(spark, data_dir)))
+
+
+def cab_waits_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical wait from a dropoff to the cab's next pickup, per dropoff cell."""
+    return median_waits(next_pickups(_trips(spark, data_dir))).select(
+        "cell_lat", "cell_lon", "dropoffs", "waits", "median_wait")
+
+
 def hot_cells_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter vendor (codes compared without case or blanks): 3x3 G* and its 50 top cells.
 
