@@ -2,17 +2,21 @@
 
 Documents with equal sets count once. To find out who can be similar to whom,
 every set is cut into parts by hash, one part more than two linked sets can
-differ in; so linked sets agree in one part at least, and only sets tied by an
-equal part are compared. Small sets are tied by their smallest elements instead. Among those, an inverted index over the n-grams
-answers for each set which others share enough of them (T-occurrence search
-by divide and skip): the short posting lists are merged and counted, and only
-what can still reach the needed overlap is looked up in the long lists.
+differ in; so linked sets agree in one part at least. Small sets agree in one of their
+smallest elements instead. Unlike sets may agree too, so sets with an equal part
+are tied only if their bitmaps leave a link possible: every element sets one
+bit, and bitmaps never differ in more bits than the sets differ in elements.
+Among sets that are tied, an inverted index over the n-grams answers for each
+which others share enough of them (T-occurrence search by divide and skip): the
+short posting lists are merged and counted, and only what can still reach the
+needed overlap is looked up in the long lists.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +32,9 @@ from gridstat.plans.workspace import ensure_checkpoint_dir
 BLOCK_SHINGLES = 1 << 21
 MISSED = 1e-9
 COMMONLY_FILLED = 5
+LOG_BITS = 8
+MOST_PAIRED = 1024
+PAIRS_AT_ONCE = 1 << 20
 
 
 def shingle_sets(w: Words, length: int) -> list[np.ndarray]:
@@ -117,6 +124,42 @@ def _parts(sets: list[np.ndarray], threshold: Threshold) -> list[np.ndarray]:
     return [np.concatenate(pair) for pair in zip(*found)]
 
 
+def _bitmaps(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
+    """One bit for every element of each of ``n`` sets, by the element's first ``LOG_BITS`` bits."""
+    places = np.unique(of << LOG_BITS | (values >> np.uint64(64 - LOG_BITS)).astype(np.int64))
+    bits = np.zeros((n << LOG_BITS) // 64, np.uint64)
+    np.bitwise_or.at(bits, places >> 6, np.uint64(1) << (places & 63).astype(np.uint64))
+    return bits.reshape(n, -1)
+
+
+def _tie_groups(group: np.ndarray, sizes: np.ndarray, bits: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """For each row the first one of its group that it is tied to, directly or by others; groups lie together."""
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    ends = np.repeat(np.append(first[1:], len(group)), np.diff(np.append(first, len(group))))
+    later = ends - np.arange(len(group)) - 1
+    before = np.concatenate([[0], np.cumsum(later)])
+    found = [np.zeros((2, 0), np.int64)]
+    start = 0
+    while start < len(group):
+        stop = max(start + 1, int(np.searchsorted(before, before[start] + PAIRS_AT_ONCE, "right")) - 1)
+        a = np.repeat(np.arange(start, stop), later[start:stop])
+        b = a + 1 + np.arange(len(a)) - (before[a] - before[start])
+        apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+        close = apart <= threshold.differ(sizes[a] + sizes[b])
+        found.append(np.stack([a[close], b[close]]))
+        start = stop
+    a, b = np.concatenate(found, axis=1)
+    tied = np.arange(len(group))
+    while True:
+        lower = tied.copy()
+        np.minimum.at(lower, b, tied[a])
+        np.minimum.at(lower, a, tied[b])
+        lower = lower[lower]
+        if (lower == tied).all():
+            return tied
+        tied = lower
+
+
 def search(sets: list[np.ndarray], queries: list[np.ndarray], threshold: Threshold) -> Iterator[np.ndarray]:
     """For each query, the numbers of the sets linked with it."""
     sizes = np.array([len(s) for s in sets])
@@ -198,24 +241,56 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
                 np.add.at(sums, of, mix(np.concatenate(sets)))
                 ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
                 n = w.last - w.first
+                bits = _bitmaps(np.concatenate(sets), of, n)
+                bits = pa.FixedSizeBinaryArray.from_buffers(pa.binary(bits.shape[1] * 8), n, [None, pa.py_buffer(bits.tobytes())])
                 yield pa.record_batch([
                     batch.column(0).slice(w.first, n), batch.column(2).slice(w.first, n),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array(sums.view(np.int64)),
+                    pa.array([len(s) for s in sets], pa.int64()), pa.array(sums.view(np.int64)), bits.cast(pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))],
-                    ["key", "row", "n_shingles", "sets_hash", "parts"])
+                    ["key", "row", "n_shingles", "sets_hash", "bits", "parts"])
 
-    measured = rows.mapInArrow(measure, f"key {key_type}, row long, n_shingles long, sets_hash long, parts array<long>"
-                               ).checkpoint()
+    measured = rows.mapInArrow(measure, f"key {key_type}, row long, n_shingles long, sets_hash long, bits binary, "
+                               "parts array<long>").checkpoint()
     classes = (measured.where("n_shingles > 0").groupBy("sets_hash")
                .agg(F.min("key").alias("least"), F.min("row").alias("row"), F.count("*").alias("copies"),
-                    F.first("n_shingles").alias("size")))
+                    F.first("n_shingles").alias("size"), F.first("bits").alias("bits")))
 
-    # Sets with an equal part are tied to the smallest of them. Parts are aggregated first, so that one
-    # shared by very many sets never gathers in a task; most parts have a single set and end here.
+    # Parts are aggregated first, so that one shared by very many sets never gathers in a task; most parts
+    # have a single set and end here.
     parts = measured.where("size(parts) > 0").select("sets_hash", F.explode("parts").alias("part"))
     shared = (parts.groupBy("part").agg(F.min("sets_hash").alias("b"), F.max("sets_hash").alias("most"))
               .where("b <> most").drop("most"))
-    ties = parts.join(shared, "part").select(F.col("sets_hash").alias("a"), "b")
+    members = parts.join(shared, "part").distinct().checkpoint()
+    common = members.groupBy("part").count().where(F.col("count") > MOST_PAIRED).select("part")
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                group = batch.column(0).to_numpy()
+                if len(group) == 0 or group[0] == group[-1]:
+                    continue
+                # The last group may go on in the next batch.
+                rest = int(np.flatnonzero(group != group[-1])[-1]) + 1
+                held[-1], following = batch.slice(0, rest), [batch.slice(rest)]
+            elif held:
+                following = []
+            else:
+                return
+            table = pa.Table.from_batches(held).combine_chunks()
+            held = following
+            group, sets, size = (table.column(i).to_numpy() for i in range(3))
+            bits = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint64).reshape(len(group), -1)
+            tied = _tie_groups(group, size, bits, threshold)
+            moved = tied != np.arange(len(tied))
+            yield pa.record_batch([pa.array(sets[moved]), pa.array(sets[tied[moved]])], ["a", "b"])
+
+    described = members.join(common, "part", "left_anti").join(classes.select("sets_hash", "size", "bits"), "sets_hash")
+    ties = (described.select("part", "sets_hash", "size", "bits").repartition("part").sortWithinPartitions("part")
+            .mapInArrow(tie, "a long, b long"))
+    # A part of more sets than can be paired ties them all to the smallest.
+    ties = ties.unionByName(members.join(common, "part").select(F.col("sets_hash").alias("a"), "b"))
     families = connected_components(ties).checkpoint()
 
     members = classes.join(families, F.col("sets_hash") == F.col("node")).select(
