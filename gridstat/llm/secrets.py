@@ -4,8 +4,11 @@ A text is scanned, then everything in it that decodes (percent escapes,
 ``\\u`` and ``\\x`` escapes, base64, also in wrapped lines, and bytes within it that
 are compressed any number of times) is
 replaced by what it stands for, and the result is scanned again, until nothing
-decodes any more or a layer comes back. Every character remembers which part
-of the original text it came from, so each finding is a span of that text.
+decodes any more or a layer comes back. Every passage remembers which part of
+the original text it came from, so each finding is a span of that text.
+
+Compressed data may unpack to far more than memory holds. What is longer than
+``WINDOW`` characters is scanned window by window while it unpacks.
 """
 
 from __future__ import annotations
@@ -13,11 +16,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
-import gzip
+import codecs
 import lzma
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain
+from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
 import pandas as pd
@@ -33,15 +39,34 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-UNPACKERS: dict[bytes, Callable[[bytes], bytes]] = {
-    b"\x1f\x8b": gzip.decompress, b"x\x01": zlib.decompress, b"x^": zlib.decompress, b"x\x9c": zlib.decompress, b"x\xda": zlib.decompress,
-    b"BZh": bz2.decompress, b"\xfd7zXZ": lzma.decompress}
+#: How the data of common compressed formats begin, and what unpacks them.
+GZIP = b"\x1f\x8b"
+UNPACKERS: dict[bytes, Callable] = {
+    GZIP: lambda: zlib.decompressobj(31), b"x\x01": zlib.decompressobj, b"x^": zlib.decompressobj,
+    b"x\x9c": zlib.decompressobj, b"x\xda": zlib.decompressobj, b"BZh": bz2.BZ2Decompressor, b"\xfd7zXZ": lzma.LZMADecompressor}
+UNPACKING_FAILS = (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError)
+PIECE = 1 << 20
+WINDOW = 1 << 24
+OVERLAP = 1 << 16
 
 Span = tuple[int, int, str]
 
 
+class Passage(NamedTuple):
+    """Part of a layer from ``at`` on: copied from ``first`` on, or all decoded from ``first`` to ``last`` in some round."""
+
+    at: int
+    first: int
+    last: int
+    decoded: int
+
+
+class LongText(list):
+    """Kinds of secrets in a text that was too long to keep."""
+
+
 def scan(text: str) -> list[Span]:
     """Secrets standing in the text as it is: (start, end, kind), ends exclusive."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
@@ -50,12 +75,16 @@ def scan(text: str) -> list[Span]:
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
 
+def _is_readable(text: str) -> bool:
+    return text.isprintable() or all(c.isprintable() or c in "\t\n\r" for c in text)
+
+
 def _readable(data: bytes) -> str | None:
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+    return text if text and _is_readable(text) else None
 
 
 def _from_percent(part: str) -> str | None:
@@ -71,21 +100,82 @@ def _from_escapes(part: str) -> str | None:
         return None
 
 
-def _unpacked(data: bytes) -> bytes:
-    """What is left when no layer of compression can be taken off any more."""
-    seen = set()
-    while data not in seen:
-        seen.add(data)
-        unpack = next((u for head, u in UNPACKERS.items() if data.startswith(head)), None)
-        if unpack:
-            try:
-                data = unpack(data)
-            except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
-                break  # It only looks compressed.
-    return data
+def _unpack(pieces: Iterator[bytes], start: bytes) -> Iterator[bytes]:
+    """What packed pieces unpack to, in pieces of bounded size; streams may follow one another.
 
+    Other data at the end do not count, but gzip data have none.
+    """
+    unpacker = UNPACKERS[start]()
+    for piece in pieces:
+        while piece or not getattr(unpacker, "needs_input", True):
+            yield unpacker.decompress(piece, PIECE)
+            piece = getattr(unpacker, "unconsumed_tail", b"")
+            if unpacker.eof:
+                piece = unpacker.unused_data
+                if not piece.startswith(start):
+                    if start == GZIP and piece.strip(b"\0"):
+                        raise ValueError("not gzip data to the end")
+                    return
+                unpacker = UNPACKERS[start]()
+    raise EOFError("packed data end early")
+
+
+def _unpacked(pieces: Iterator[bytes], layers: int) -> Iterator[bytes]:
+    """The pieces after taking off that many layers of compression."""
+    for _ in range(layers):
+        head = b""
+        for piece in pieces:
+            head += piece
+            if len(head) >= 5:
+                break
+        start = next((x for x in UNPACKERS if head.startswith(x)), None)
+        if start is None:
+            raise ValueError("not packed")
+        pieces = _unpack(chain([head], pieces), start)
+    yield from pieces
+
+
+def _unpacked_text(data: bytes) -> str | LongText | None:
+    """The text left when no layer of compression can be taken off any more, None if it is no text."""
+    layers, seen = 0, set()
+    while True:
+        try:
+            pieces, head = _unpacked(iter([data]), layers + 1), b""
+            while len(head) < PIECE and (piece := next(pieces, None)) is not None:
+                head += piece
+        except UNPACKING_FAILS:
+            break  # It only looks compressed.
+        if head in seen:
+            break
+        seen.add(head)
+        layers += 1
+    try:
+        return _read(_unpacked(iter([data]), layers))
+    except UNPACKING_FAILS:
+        # Packed data that end early or are damaged further on.
+        return None
 
-def _from_base64(part: str) -> str | None:
+
+def _read(pieces: Iterator[bytes]) -> str | LongText | None:
+    """The pieces as one text, or what secrets it has if it is longer than a window; None if it is no text."""
+    decoder, window, long = codecs.getincrementaldecoder("utf-8")(), [], None
+    size = 0
+    for piece in pieces:
+        part = decoder.decode(piece)
+        if not _is_readable(part):
+            return None
+        window.append(part)
+        size += len(part)
+        if size >= WINDOW:
+            text = "".join(window)
+            long = LongText({*(long or ()), *(kind for *_, kind in find_secrets(text)[1])})
+            window, size = [text[-OVERLAP:]], OVERLAP
+    decoder.decode(b"", final=True)
+    text = "".join(window)
+    return (text or None) if long is None else LongText({*long, *(kind for *_, kind in find_secrets(text)[1])})
+
+
+def _from_base64(part: str) -> str | LongText | None:
     plain = part.rstrip("=").replace("-", "+").replace("_", "/")
     if len(plain) % 4 == 1:
         return None
@@ -93,10 +183,11 @@ def _from_base64(part: str) -> str | None:
         data = base64.b64decode(plain + "=" * (-len(plain) % 4))
     except binascii.Error:
         return None
-    return _readable(_unpacked(data))
+    packed = any(data.startswith(start) for start in UNPACKERS)
+    return _unpacked_text(data) if packed else _readable(data)
 
 
-def _from_lines(text: str) -> Iterator[tuple[int, int, str]]:
+def _from_lines(text: str) -> Iterator[tuple[int, int, str | LongText]]:
     """(start, end, plain) of base64 that goes on over lines of equal length and a shorter last one."""
     for m in BASE64_LINES.finditer(text):
         lines = [x.span() for x in BASE64_LINE.finditer(text, m.start(), m.end())]
@@ -120,26 +211,48 @@ def _from_lines(text: str) -> Iterator[tuple[int, int, str]]:
 DECODERS = ((PERCENT, _from_percent), (ESCAPES, _from_escapes), (BASE64, _from_base64))
 
 
-def _unwrap(text: str, first: list[int] | None, last: list[int] | None
-            ) -> tuple[str, list[int], list[int], list[bool]] | None:
-    """The text with all that decodes replaced, where each character came from, and whether it was decoded."""
+def _origin(passages: list[Passage], start: int, end: int) -> tuple[int, int, int]:
+    """Where characters ``start`` to ``end`` of a layer came from, and the last round that decoded any of them."""
+    low = bisect_right(passages, start, key=lambda p: p.at) - 1
+    high = bisect_right(passages, end - 1, low, key=lambda p: p.at) - 1
+    a, b = passages[low], passages[high]
+    return (a.first if a.decoded else a.first + start - a.at, b.last if b.decoded else b.first + end - b.at,
+            max(p.decoded for p in passages[low:high + 1]))
+
+
+def _unwrap(text: str, passages: list[Passage], rounds: int) -> tuple[str, list[Passage], list[Span]] | None:
+    """The text with all that decodes replaced, where its passages came from, and the secrets of texts too long to insert."""
     found = [(m.start(), m.end(), plain) for pattern, decode in DECODERS for m in pattern.finditer(text)
              if (plain := decode(m.group())) is not None]
     found = sorted([*found, *_from_lines(text)], key=lambda f: (f[0], -f[1]))
     if not found:
         return None
-    first, last = first or list(range(len(text))), last or list(range(1, len(text) + 1))
-    parts, starts, ends, new, at = [], [], [], [], 0
-    for start, end, plain in found:
+    parts, origins, secrets, at, size, here = [], [], [], 0, 0, 0
+    for start, end, plain in [*found, (len(text), len(text), "")]:
         if start < at:
             continue
-        parts += [text[at:start], plain]
-        starts += first[at:start] + [first[start]] * len(plain)
-        ends += last[at:start] + [last[end - 1]] * len(plain)
-        new += [False] * (start - at) + [True] * len(plain)
+        # Passages that the text between two decoded ones consists of.
+        while here < len(passages) and passages[here].at < start:
+            p = passages[here]
+            begin = max(at, p.at)
+            if here + 1 == len(passages) or passages[here + 1].at > begin:
+                origins.append(p._replace(at=size + begin - at, first=p.first if p.decoded else p.first + begin - p.at))
+            if here + 1 < len(passages) and passages[here + 1].at <= start:
+                here += 1
+            else:
+                break
+        parts.append(text[at:start])
+        size += start - at
+        if end > start:
+            first, last, _ = _origin(passages, start, end)
+            if isinstance(plain, LongText):
+                secrets += [(first, last, kind) for kind in plain]
+                plain = " "
+            parts.append(plain)
+            origins.append(Passage(size, first, last, rounds))
+            size += len(plain)
         at = end
-    parts.append(text[at:])
-    return "".join(parts), starts + first[at:], ends + last[at:], new + [False] * (len(text) - at)
+    return "".join(parts), origins, secrets
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -151,11 +264,16 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
     plain = scan(text)
-    every, seen, first, last, layer = set(plain), {text}, None, None, text
-    while (deeper := _unwrap(layer, first, last)) and deeper[0] not in seen:
-        layer, first, last, new = deeper
-        seen.add(layer)
-        every |= {(first[a], last[b - 1], kind) for a, b, kind in scan(layer) if any(new[a:b])}
+    every, seen, layer, passages, rounds = set(plain), {hash(text)}, text, [Passage(0, 0, len(text), 0)], 1
+    while (deeper := _unwrap(layer, passages, rounds)) and hash(deeper[0]) not in seen:
+        layer, passages, secrets = deeper
+        seen.add(hash(layer))
+        every.update(secrets)
+        for a, b, kind in scan(layer):
+            first, last, decoded = _origin(passages, a, b)
+            if decoded == rounds:
+                every.add((first, last, kind))
+        rounds += 1
     return ordered(plain), ordered(every)
 
 
