@@ -11,7 +11,6 @@ as they share its text too.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
@@ -21,7 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)(>|\Z|(?=["']))""", re.DOTALL)
+#: For what follows an attribute that is never closed: a tag ends at the next bracket, quoted or not.
+PLAIN_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)(>)""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
@@ -63,9 +64,13 @@ def blocks(html: str) -> tuple[list[str], bool]:
                 (inside if articles else outside).append(text)
             line.clear()
 
-    position, size = 0, len(html)
+    position, size, tags, last_end = 0, len(html), TAG, html.rfind(">")
     while position < size:
-        m = TAG.search(html, position)
+        m = tags.search(html, position) if position <= last_end or html.find("<!--", position) >= 0 else None
+        if m and m[2] and not m[4]:
+            # This tag has no end; to look for each next one's as far would take forever.
+            tags = PLAIN_TAG
+            m = tags.search(html, m.start()) if m.start() <= last_end else None
         if not skipped:
             line.append(html[at:m.start() if m else size])
         if not m:
@@ -102,23 +107,31 @@ def blocks(html: str) -> tuple[list[str], bool]:
 
 
 def own_lines(lines: list[str], neighbour: list[str]) -> list[str]:
-    """``lines`` without their longest common subsequence with a neighbouring page."""
-    places: dict[str, list[int]] = defaultdict(list)
+    """``lines`` without their longest common subsequence with a neighbouring page.
+
+    Each line's row of the table of lengths is one number, with a bit for every
+    line of the neighbour that is 0 where the length grows, so a row takes a few
+    operations however often lines repeat.
+    """
+    places: dict[str, int] = defaultdict(int)
     for j, line in enumerate(neighbour):
-        places[line].append(j)
-    # ends[k] is the earliest place where a common subsequence of k + 1 lines can end.
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for i, line in enumerate(lines):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            chain = (i, chains[k - 1] if k else None)
-            ends[k:k + 1], chains[k:k + 1] = [j], [chain]
-    shared, chain = set(), chains[-1] if chains else None
-    while chain:
-        shared.add(chain[0])
-        chain = chain[1]
-    return [x for i, x in enumerate(lines) if i not in shared]
+        places[line] |= 1 << j
+    every = (1 << len(neighbour)) - 1
+    row, rows = every, []
+    for line in lines:
+        at = places.get(line, 0)
+        row = (row + (row & at) | row & ~at) & every
+        rows.append(row)
+    own, j = [], len(neighbour) - 1
+    for i in range(len(lines) - 1, -1, -1):
+        # Lines of the neighbour that add nothing to the length come after the last shared one.
+        while j >= 0 and lines[i] != neighbour[j] and rows[i] >> j & 1:
+            j -= 1
+        if j >= 0 and lines[i] == neighbour[j]:
+            j -= 1
+        else:
+            own.append(lines[i])
+    return own[::-1]
 
 
 def are_copies(lines: list[str], others: list[str]) -> bool:
