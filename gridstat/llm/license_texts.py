@@ -24,11 +24,30 @@ NOTICES = {
         distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
         either express or implied. See the License for the specific language governing permissions and limitations under
         the License.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
+        PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES
+        OF MERCHANTABILITY AND FITNESS.""",
+    "epl-2": """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+        which is available at https://www.eclipse.org/legal/epl-2.0/""",
+    "cc0": """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+        work under the CC0 1.0 Universal Public Domain Dedication.""",
+    "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
+}
+
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
         copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
-        materials provided with the distribution.""",
+        materials provided with the distribution."""
+NOTICES |= {
+    "bsd-2": _BSD,
+    "bsd-3": _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission.""",
 }
 
 _CREATIVE_COMMONS = {"by": "", "by-sa": "-ShareAlike", "by-nd": "-NoDerivatives", "by-nc": "-NonCommercial",
@@ -44,7 +63,8 @@ NOTICES |= {f"{k}-or-later": f"""This program is free software: you can redistri
         WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
         {kind}General Public License for more details.""" for k, (kind, version) in _GNU.items()}
 
-TELLING = {"apache-2": [["apache"]]}
+TELLING = {"apache-2": [["apache"]], "mpl-2": [["Mozilla Public License"], ["2 0"]], "isc": [["with or without fee", "with or without charge"]],
+           "epl-2": [["Eclipse Public License"], ["2 0"]], "cc0": [["CC0"]], "bsd-3": [["endorse or promote"]]}
 TELLING |= {f"cc-{k}": [[f"Attribution{name} {version}" for version in (1, 2, 3, 4) for name in {v, v.replace("Derivatives", "Derivs")}]]
             for k, v in _CREATIVE_COMMONS.items()}
 TELLING |= {k + end: [[f"GNU {kind}General Public License"], [f"version {version}", f"v{version}", f"License {version}"], *later]

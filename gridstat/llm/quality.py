@@ -137,6 +137,8 @@ def estimate(patterns: DataFrame, rules: list[str], rounds: int = 100, tolerance
         prior, accuracy = new_prior, new
         if moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"the rules' accuracies have not settled after {rounds} rounds")
     return prior, accuracy
 
 

@@ -7,10 +7,10 @@ proportion to their weights: the highest sums of log weight and Gumbel noise
 win (Gumbel top-k).
 
 An n-gram counts once per document, so a name that one text repeats says no
-more than one that it mentions. The log ratio, with all that speaks for and
-against a document, is taken per n-gram and scaled to a text of usual length:
-neighbouring words depend on each other, so a long text is no surer than a short
-one, in either direction.
+more than one that it mentions. The log ratio of a long text, with all that
+speaks for and against it, is scaled down to a text of usual length: neighbouring
+words depend on each other, so more of them make no surer, in either direction.
+A short text keeps its plain ratio, as it says little.
 """
 
 from __future__ import annotations
@@ -45,10 +45,10 @@ def _grams(w: Words, longest: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _log_weights(w: Words, ratios: np.ndarray) -> np.ndarray:
-    """Sum of each text's log ratios, as if it had ``USUAL_GRAMS`` n-grams."""
+    """Sum of each text's log ratios; one with more than ``USUAL_GRAMS`` n-grams weighs as if it had that many."""
     texts, buckets = _grams(w, LONGEST)
     n = w.last - w.first
-    return USUAL_GRAMS * np.bincount(texts, ratios[buckets], n) / np.maximum(1, np.bincount(texts, minlength=n))
+    return USUAL_GRAMS * np.bincount(texts, ratios[buckets], n) / np.maximum(USUAL_GRAMS, np.bincount(texts, minlength=n))
 
 
 def log_ratios(documents: DataFrame, key: str, text: str, target: np.ndarray, longest: int = LONGEST) -> np.ndarray:

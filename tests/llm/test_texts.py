@@ -216,7 +216,7 @@ def test_a_slice_sends_each_bigram_once():
 def test_shards(spark):
     rows = spark.createDataFrame([(i, None if i % 7 == 0 else i % 3, "s") for i in range(1003)], "doc_id long, x int, shard string")
     out = sharding.shuffle_into_shards(rows, 8, seed=1, block_rows=100).collect()
-    assert sorted((r["doc_id"], r["x"]) for r in out) == sorted((r["doc_id"], r["x"]) for r in rows.collect()) or len(out) == 1003
+    assert {r["doc_id"]: r["x"] for r in out} == {r["doc_id"]: r["x"] for r in rows.collect()} and len(out) == 1003
     sizes = Counter(r["shard"] for r in out)
     assert max(sizes.values()) - min(sizes.values()) <= 1 and sorted(sizes) == list(range(8))
     assert all(sorted(r["slot"] for r in out if r["shard"] == s) == list(range(n)) for s, n in sizes.items())
