@@ -36,9 +36,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     first = rows.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("row"))
     others = rows.join(first, "row", "left_anti").select("row")
     repeated = rows.where("copies > 1").join(first, "row", "left_semi").select("row")
-    row = F.xxhash64("doc_id", "text")
-    once = docs.withColumn("row", row).join(others.unionByName(repeated), "row", "left_anti")
-    return once.unionByName(docs.withColumn("row", row).join(repeated, "row", "left_semi").dropDuplicates(["row"])).select(*docs.columns)
+    hashed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
+    once = hashed.join(others.unionByName(repeated), "row", "left_anti")
+    return once.unionByName(hashed.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
