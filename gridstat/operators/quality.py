@@ -80,10 +80,13 @@ def dedupe_rows(trips: DataFrame) -> DataFrame:
 def row_hashes(df: DataFrame) -> list[Column]:
     """Two 64-bit hashes of the whole row, equal for equal rows.
 
-    Spark's hash passes over NULLs, so which columns are NULL is hashed too.
+    Spark's hash passes over NULLs, so which columns are NULL is hashed too, as bits.
     """
-    content = [*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"`{c}`").isNull() for c in df.columns]]
-    return [F.xxhash64(*content).alias("hash_1"), F.xxhash64(F.lit(1), *content).alias("hash_2")]
+    is_null = [F.when(F.col(f"`{c}`").isNull(), F.lit(1 << (i % 62)).cast("long")).otherwise(F.lit(0).cast("long"))
+               for i, c in enumerate(df.columns)]
+    nulls = [sum(is_null[i + 1:i + 62], is_null[i]) for i in range(0, len(is_null), 62)]
+    content = [F.col(f"`{c}`") for c in df.columns]
+    return [F.xxhash64(*nulls, *content).alias("hash_1"), F.xxhash64(F.lit(1), *content, *nulls).alias("hash_2")]
 
 
 def trip_quality(trips: DataFrame, lat: str = "start_lat", lon: str = "start_lon") -> DataFrame:
@@ -94,11 +97,12 @@ def trip_quality(trips: DataFrame, lat: str = "start_lat", lon: str = "start_lon
         "late_row": F.coalesce(F.col("file_month") > pickup_month("pickup_ts"), F.lit(False)),
         "dropoff_before_pickup": F.coalesce(F.col("dropoff_ts") < F.col("pickup_ts"), F.lit(False)),
     }
-    failed = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in row_checks.items()]))
-    distinct = trips.groupBy(*row_hashes(trips), failed.alias("failed")).agg(F.count(F.lit(1)).alias("copies"))
+    # One bit per check; equal rows fail the same ones.
+    failed = sum((F.when(test, F.lit(1 << bit)).otherwise(0) for bit, test in enumerate(row_checks.values())), F.lit(0))
+    distinct = trips.groupBy(*row_hashes(trips)).agg(F.count(F.lit(1)).alias("copies"), F.max(failed).alias("failed"))
     both = distinct.agg(
-        *[F.coalesce(F.sum(F.when(F.array_contains("failed", name), F.col("copies"))), F.lit(0)).alias(name)
-          for name in row_checks],
+        *[F.coalesce(F.sum(F.when(F.col("failed").bitwiseAND(F.lit(1 << bit)) != 0, F.col("copies"))), F.lit(0)).alias(name)
+          for bit, name in enumerate(row_checks)],
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row"))
     pairs = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("rows"))
                       for c in TRIP_CHECKS])

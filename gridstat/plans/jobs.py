@@ -25,13 +25,14 @@ from gridstat.operators.grid import (DEFAULT_MIN_COUNT, assign_cells, cell_centr
                                      valid_points)
 from gridstat.operators.grid import cell_coordinates as add_cell_coordinates
 from gridstat.operators.neighbours import grid_weights as grid_weight_edges
+from gridstat.operators.nearest import with_nearest_zone
 from gridstat.operators.neighbours import neighbourhood
 from gridstat.operators.permutation import permutation_p_values
 from gridstat.operators.ranking import rank_by
 from gridstat.operators.regions import connected_components
 from gridstat.operators.significance import false_discovery_rates
 from gridstat.operators.waits import median_waits, next_pickups
-from gridstat.operators.zones import (ZONE_GROUP, join_zones, usable_zones, with_density, with_zone_ids,
+from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones, with_density,
                                       zone_flows as flows_between_zones, zone_overlaps as overlapping_zones)
 from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
@@ -472,8 +473,18 @@ def hot_zones_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pickups and those inside no zone, per delivering month."""
     t = _trips(spark, data_dir).select("file_month", "start_lat", "start_lon")
-    return with_zone_ids(t, _zones(spark, data_dir)).groupBy("file_month").agg(
-        F.count(F.lit(1)).alias("points"), F.count_if(F.size("zone_ids") == 0).alias("unmatched"))
+    total = valid_points(t).groupBy("file_month").agg(F.count(F.lit(1)).alias("points"))
+    missed = unmatched(t, _zones(spark, data_dir)).groupBy("file_month").agg(F.count(F.lit(1)).alias("unmatched"))
+    return total.join(missed, "file_month", "left").select(
+        "file_month", "points", F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"))
+
+
+def nearest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pickup that lies in no zone, with its nearest zone and the distance to it."""
+    on_earth = F.col("start_lat").between(-90, 90) & F.col("start_lon").between(-180, 180)
+    t = _trips(spark, data_dir).select("trip_id", "start_lat", "start_lon").where(on_earth)
+    zones = _zones(spark, data_dir)
+    return with_nearest_zone(unmatched(t, zones), zones).select("trip_id", "zone_id", "distance_km")
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
