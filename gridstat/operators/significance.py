@@ -33,7 +33,8 @@ def false_discovery_rates(tests: DataFrame, p: str = "p", out: str = "q_value")
     rates = (values.join(F.broadcast(starts), "_range")
              .withColumn("_rate", n * F.col("_p") / (F.col("_before") + F.sum("_ties").over(inside))))
     later = (rates.groupBy("_range").agg(F.min("_rate").alias("_least"))
-             .select("_range", F.min("_least").over(by_range.rowsBetween(1, Window.unboundedFollowing)).alias("_later")))
-    following = F.min("_rate").over(inside.rowsBetween(0, Window.unboundedFollowing))
+             .select("_range", F.min("_least").over(Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)).alias("_later")))
+    # Read backwards, as a frame that reaches to the end would be gone through anew for every row.
+    following = F.min("_rate").over(Window.partitionBy("_range").orderBy(F.desc("_p")))
     corrected = rates.join(F.broadcast(later), "_range").select("_p", F.least(following, "_later").alias(out))
     return tests.join(corrected, F.col(p) == F.col("_p"), "left").drop("_p")

@@ -34,11 +34,12 @@ def next_pickups(trips: DataFrame) -> DataFrame:
               .where("at IS NOT NULL AND (is_pickup OR usable)").withColumn("hour", F.floor(F.col("at") / HOUR)))
 
     pickup = F.when(F.col("is_pickup"), F.col("at"))
-    # A range frame also takes in pickups at the very moment of the dropoff.
-    from_now = Window.partitionBy("medallion", "hour").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # Read backwards, so that the least pickup time so far is the next one; a range frame also takes in pickups at
+    # the very moment of the dropoff.
+    from_now = Window.partitionBy("medallion", "hour").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # One row per hour: those with dropoffs only look for the next one with pickups.
     listed = events.groupBy("medallion", "hour").agg(F.min(pickup).alias("first"))
-    later = Window.partitionBy("medallion").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy("medallion").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     following = listed.select("medallion", "hour", F.min("first").over(later).alias("later"))
     found = events.withColumn("next", F.min(pickup).over(from_now)).where("NOT is_pickup")
     return found.join(following, ["medallion", "hour"], "left").select(
