@@ -5,9 +5,12 @@ Every job keeps its progress (and any running state, such as cell counts or
 seen trip ids) in a checkpoint folder, and writes its output so that a batch
 replayed after a failure replaces its own earlier attempt. Tables of records
 are partitioned by micro-batch id, and a batch overwrites only its own
-partition. Tables of results hold one current row per key, which a batch
-replaces. A restart with the same checkpoint therefore resumes without losing
-or doubling any record.
+partition. Running counts are kept the same way: a batch adds the rows it
+changed, and readers take the latest row of each key, so they find a complete
+table at any moment, also while a batch is written or after it died. Every
+``MERGE_EVERY`` batches the whole table is written as one part; older parts are
+not read from then on and may be deleted. A restart with the same checkpoint
+therefore resumes without losing or doubling any record.
 
 ``run_*`` functions start a query; with ``available_now=True`` (the default)
 they process every file present and stop, otherwise they keep running and
@@ -33,6 +36,10 @@ from gridstat.plans.workspace import ensure_checkpoint_dir
 from gridstat.sources.trips import TRIPS_SCHEMA
 
 BATCH = "batch_id"
+WHOLE = "is_whole"
+MERGE_EVERY = 20
+CELL_COUNTS = "cell_lat int, cell_lon int, count long"
+ZONE_COUNTS = "zone_id long, zone_name string, area int, count long"
 
 # State store classes. Running state (cell counts, every trip id seen) grows
 # with the feed; RocksDB keeps it on executor disk, backed up to the
@@ -84,9 +91,30 @@ def _start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, in
     return query
 
 
-def _replace_table(df: DataFrame, path: str) -> None:
-    """Make ``df`` the whole content of ``path``; earlier versions are gone."""
-    df.write.mode("overwrite").parquet(path)
+def _parts(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows that count: the last whole table and what later batches changed (those ahead of ``before``)."""
+    rows = spark.read.schema(f"{schema}, {WHOLE} boolean, {BATCH} long").parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+    whole = rows.where(WHOLE).agg(F.max(BATCH)).first()[0]
+    return rows if whole is None else rows.where(F.col(BATCH) >= whole)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """One row per key. Counts only grow, so the largest is the latest."""
+    keys = [c for c in rows.columns if c not in ("count", WHOLE, BATCH)]
+    return rows.groupBy(*keys).agg(F.max("count").alias("count"))
+
+
+def _upsert(changed: DataFrame, path: str, batch_id: int, schema: str) -> None:
+    """Add the counts that a batch changed; from time to time write the whole table instead."""
+    is_whole = batch_id > 0 and batch_id % MERGE_EVERY == 0
+    if is_whole:
+        ensure_checkpoint_dir(changed.sparkSession)
+        earlier = _latest(_parts(changed.sparkSession, path, schema, before=batch_id))
+        changed = _latest(earlier.unionByName(changed)).checkpoint()
+    (changed.withColumns({WHOLE: F.lit(is_whole), BATCH: F.lit(batch_id).cast("long")})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(WHOLE, BATCH).parquet(path))
 
 
 # -- landing points -------------------------------------------------------------------
@@ -132,42 +160,39 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_cell_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-cell counts in state and in the table ``out_dir/cell_counts``.
-
-    The table has one row per occupied cell, so its size is bounded by the grid.
-    """
+    """Keep per-cell counts in state, and those that each batch changes in the table ``out_dir/cell_counts``."""
     points = trip_stream(spark, source, max_files_per_trigger).select("start_lat", "start_lon")
     counts = count_cells(assign_cells(points))
 
     def refresh(cells: DataFrame, batch_id: int) -> None:
-        _replace_table(cells, f"{out_dir}/cell_counts")
+        _upsert(cells, f"{out_dir}/cell_counts", batch_id, CELL_COUNTS)
 
-    return _start(counts, checkpoint, refresh, "complete", available_now, None)
+    return _start(counts, checkpoint, refresh, "update", available_now, None)
 
 
 def read_cell_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/cell_counts")
+    """The counts of all occupied cells as of the latest batch."""
+    return _latest(_parts(spark, f"{out_dir}/cell_counts", CELL_COUNTS))
 
 
 def run_hot_cells(spark: SparkSession, source: str, out_dir: str, checkpoint: str, k: int = 50,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-cell counts in state and rewrite the top-``k`` hot cells after each batch.
+    """Keep per-cell counts in state and write the top-``k`` hot cells anew after each batch.
 
-    Each batch first writes the whole count table (one row per occupied cell,
-    bounded by the grid, not by the trips) and scores it as written, so the
-    running counts are evaluated once.
+    Each batch first adds the counts it changed and scores the table as written,
+    so the running counts are evaluated once.
     """
     points = trip_stream(spark, source, max_files_per_trigger).select("start_lat", "start_lon")
     counts = count_cells(assign_cells(points))
 
-    def refresh(all_cells: DataFrame, batch_id: int) -> None:
-        _replace_table(all_cells, f"{out_dir}/cell_counts")
+    def refresh(cells: DataFrame, batch_id: int) -> None:
+        _upsert(cells, f"{out_dir}/cell_counts", batch_id, CELL_COUNTS)
         top = rank_by(gi_star_cells_from_counts(read_cell_counts(spark, out_dir)), "g_score",
                       ("cell_lat", "cell_lon"), k)
-        _replace_table(top.select("cell_lat", "cell_lon", "count", "g_score",
-                                  F.col("rank").cast("int").alias("rank")), f"{out_dir}/hot_cells")
+        _write_batch(top.select("cell_lat", "cell_lon", "count", "g_score", F.col("rank").cast("int").alias("rank")),
+                     f"{out_dir}/hot_cells", batch_id)
 
-    return _start(counts, checkpoint, refresh, "complete", available_now, None)
+    return _start(counts, checkpoint, refresh, "update", available_now, None)
 
 
 def gi_star_cells_from_counts(counts: DataFrame, min_count: int = 10) -> DataFrame:
@@ -177,7 +202,9 @@ def gi_star_cells_from_counts(counts: DataFrame, min_count: int = 10) -> DataFra
 
 def read_hot_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     """The hot cells as of the latest batch."""
-    return spark.read.parquet(f"{out_dir}/hot_cells")
+    lists = spark.read.schema(f"{CELL_COUNTS}, g_score double, rank int, {BATCH} long").parquet(f"{out_dir}/hot_cells")
+    latest = lists.agg(F.max(BATCH)).first()[0]
+    return lists.where(F.col(BATCH) == F.lit(latest)).drop(BATCH)
 
 
 def run_zone_counts(spark: SparkSession, source: str, zones: DataFrame, out_dir: str, checkpoint: str,
@@ -187,13 +214,13 @@ def run_zone_counts(spark: SparkSession, source: str, zones: DataFrame, out_dir:
     counts = count_zones(join_zones(points, zones, zone_cols=ZONE_GROUP))
 
     def refresh(matched: DataFrame, batch_id: int) -> None:
-        _replace_table(matched, f"{out_dir}/zone_counts")
+        _upsert(matched, f"{out_dir}/zone_counts", batch_id, ZONE_COUNTS)
 
-    return _start(counts, checkpoint, refresh, "complete", available_now, None)
+    return _start(counts, checkpoint, refresh, "update", available_now, None)
 
 
 def read_zone_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/zone_counts").select(*ZONE_GROUP, "count")
+    return _latest(_parts(spark, f"{out_dir}/zone_counts", ZONE_COUNTS)).select(*ZONE_GROUP, "count")
 
 
 # -- de-duplication and daily counts ---------------------------------------------------

@@ -77,6 +77,41 @@ def test_cell_counts_upserts_match_batch(spark, sf0001, scratch, feed):
     assert _rows(st.read_cell_counts(spark, out), cols) == _rows(want, cols)
 
 
+def test_running_counts_stay_complete_over_many_batches(spark, scratch, monkeypatch):
+    """Small files one by one, with a whole table now and then, a batch that dies half-way and its replay."""
+    monkeypatch.setattr(st, "MERGE_EVERY", 5)
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    os.makedirs(src)
+    path, written = os.path.join(out, "cell_counts"), collections.Counter()
+
+    def deliver(i):
+        places = [(40.705 + 0.01 * (i % 4), -74.005), (40.805, -74.005)]
+        spark.createDataFrame(places, "start_lat double, start_lon double").coalesce(1).write.parquet(os.path.join(scratch, f"new-{i}"))
+        (file,) = [f for f in os.listdir(os.path.join(scratch, f"new-{i}")) if f.endswith(".parquet")]
+        os.rename(os.path.join(scratch, f"new-{i}", file), os.path.join(src, f"trips-{i:03}.parquet"))
+        written.update((int(lat / 0.01), int(lon / 0.01)) for lat, lon in places)
+
+    def current():
+        return {(r["cell_lat"], r["cell_lon"]): r["count"] for r in st.read_cell_counts(spark, out).collect()}
+
+    for i in range(6):
+        deliver(i)
+    st.run_cell_counts(spark, src, out, ck, max_files_per_trigger=1)
+    assert current() == dict(written)
+    deliver(6)
+    with monkeypatch.context() as dying:
+        dying.setattr(st, "_upsert", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            st.run_cell_counts(spark, src, out, ck)
+    assert sum(current().values()) == sum(written.values()) - 2
+    _drop_last_commit(ck)
+    st.run_cell_counts(spark, src, out, ck)
+    assert current() == dict(written)
+    rows = {(r["is_whole"], r["batch_id"]): r["count"]
+            for r in spark.read.parquet(path).groupBy("is_whole", "batch_id").count().collect()}
+    assert rows == {("true", 5): 5} | {("false", i): 2 for i in (0, 1, 2, 3, 4, 6)}
+
+
 def test_hot_cells_follow_the_feed(spark, sf0001, scratch, feed):
     table, months, src = feed
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
