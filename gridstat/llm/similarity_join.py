@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gridstat.llm.components import connected_components
 from gridstat.llm.filters import build_filter, passes
 from gridstat.llm.words import BLANK_SEPARATED, Words, mix, run_hashes, run_starts, words
-from gridstat.plans.workspace import ensure_checkpoint_dir, fresh_folder
+from gridstat.plans.workspace import ensure_checkpoint_dir
 
 BLOCK_SHINGLES = 1 << 21
 MISSED = 1e-9
@@ -261,11 +261,9 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
     mixed = F.xxhash64("sets_hash")
     holders = {"b": F.min("sets_hash"), "most": F.max("sets_hash"), "rows": F.count("*"), "high": F.sum(F.shiftright(mixed, 32)),
                "low": F.sum(mixed.bitwiseAND(F.lit((1 << 32) - 1)))}
-    folder = fresh_folder(documents.sparkSession, "shared-parts")
-    (parts.groupBy("part").agg(*[c.alias(name) for name, c in holders.items()]).where("b <> most")
-     .groupBy(*holders).agg(F.min("part").alias("part"))
-     .select("part", "b").write.parquet(folder))
-    members = parts.join(documents.sparkSession.read.parquet(folder), "part").distinct().checkpoint()
+    shared = (parts.groupBy("part").agg(*[c.alias(name) for name, c in holders.items()]).where("b <> most")
+              .groupBy(*holders).agg(F.min("part").alias("part")).select("part", "b").checkpoint())
+    members = parts.join(shared, "part").distinct().checkpoint()
     common = members.groupBy("part").count().where(F.col("count") > MOST_PAIRED).select("part")
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
