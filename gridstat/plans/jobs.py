@@ -32,7 +32,7 @@ from gridstat.operators.ranking import rank_by
 from gridstat.operators.regions import connected_components
 from gridstat.operators.significance import false_discovery_rates
 from gridstat.operators.waits import median_waits, next_pickups
-from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones, with_density,
+from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones, with_density, with_zone_ids,
                                       zone_flows as flows_between_zones, zone_overlaps as overlapping_zones)
 from gridstat.plans import hot_cells as hc
 from gridstat.plans import hot_zones as hz
@@ -473,10 +473,8 @@ def hot_zones_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pickups and those inside no zone, per delivering month."""
     t = _trips(spark, data_dir).select("file_month", "start_lat", "start_lon")
-    total = valid_points(t).groupBy("file_month").agg(F.count(F.lit(1)).alias("points"))
-    missed = unmatched(t, _zones(spark, data_dir)).groupBy("file_month").agg(F.count(F.lit(1)).alias("unmatched"))
-    return total.join(missed, "file_month", "left").select(
-        "file_month", "points", F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"))
+    return with_zone_ids(t, _zones(spark, data_dir)).groupBy("file_month").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if(F.size("zone_ids") == 0).alias("unmatched"))
 
 
 def nearest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
