@@ -29,24 +29,13 @@ def _edges(keys: DataFrame) -> DataFrame:
     return cand.join(keys.select(F.col("key").alias("dst")), "dst", "left_semi")
 
 
-def connected_components(cells: DataFrame, max_rounds: int | None = None,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """``cell_lat, cell_lon, region_lat, region_lon`` for every cell of ``cells``.
+def smallest_labels(labels: DataFrame, edges: DataFrame, max_rounds: int | None = None,
+                    checkpoint_every: int = 1) -> DataFrame:
+    """``v, label`` with the smallest label that each node can reach over ``edges``.
 
-    A region is named by its smallest (cell_lat, cell_lon). Rounds run until
-    no label changes, which always happens: a round that changes anything
-    lowers the sum of labels. ``max_rounds`` turns a run that needs more
-    rounds into an error rather than a partial labelling.
+    ``labels`` gives every node ``v`` a first label, itself a node, and ``edges``
+    lists each link in both directions (``src``, ``dst``); all three are BIGINT.
     """
-    spark = cells.sparkSession
-    ensure_checkpoint_dir(spark)
-    # The keys are used three times (edges, first labels, the final join);
-    # checkpointing them runs the input's pipeline once.
-    keys = cells.select("cell_lat", "cell_lon", cell_key().alias("key")).distinct().checkpoint()
-    edges = _edges(keys).checkpoint()
-    labels = (keys.select(F.col("key").alias("v"), F.col("key").alias("label"))
-              .unionByName(edges.select(F.col("src").alias("v"), F.col("dst").alias("label")))
-              .groupBy("v").agg(F.min("label").alias("label")))
     labels = labels.checkpoint()
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     rnd = 0
@@ -60,14 +49,35 @@ def connected_components(cells: DataFrame, max_rounds: int | None = None,
                   .unionByName(labels)
                   .groupBy("v").agg(F.min("label").alias("label")))
         # ... then follow the label one step (pointer jumping).
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-            .alias("label"))
+        onward = spread.select(F.col("v").alias("label"), F.col("label").alias("onward"))
+        hop = spread.join(onward, "label", "left").select("v", F.least("label", "onward").alias("label"))
         labels = hop.checkpoint() if rnd % checkpoint_every == 0 else hop
         new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if new_total == total:
             break
         total = new_total
+    return labels
+
+
+def connected_components(cells: DataFrame, max_rounds: int | None = None,
+                         checkpoint_every: int = 1) -> DataFrame:
+    """``cell_lat, cell_lon, region_lat, region_lon`` for every cell of ``cells``.
+
+    A region is named by its smallest (cell_lat, cell_lon). Rounds run until
+    no label changes, which always happens: a round that changes anything
+    lowers the sum of labels. ``max_rounds`` turns a run that needs more
+    rounds into an error rather than a partial labelling.
+    """
+    spark = cells.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The keys are used three times (edges, first labels, the final join);
+    # checkpointing them runs the input's pipeline once.
+    keys = cells.select("cell_lat", "cell_lon", cell_key().alias("key")).distinct().checkpoint()
+    edges = _edges(keys).checkpoint()
+    labels = (keys.select(F.col("key").alias("v"), F.col("key").alias("label"))
+              .unionByName(edges.select(F.col("src").alias("v"), F.col("dst").alias("label")))
+              .groupBy("v").agg(F.min("label").alias("label")))
+    labels = smallest_labels(labels, edges, max_rounds, checkpoint_every)
     return (labels.join(keys.withColumnRenamed("key", "v"), "v")
             .select("cell_lat", "cell_lon", key_lat("label").alias("region_lat"),
                     key_lon("label").alias("region_lon")))

@@ -20,6 +20,7 @@ from gridstat.operators import approx, quality, reports
 from gridstat.operators.adaptive_grid import adaptive_leaves, score_leaves
 from gridstat.operators.autocorrelation import morans_i_by_radius
 from gridstat.operators.clustering import cluster_centres
+from gridstat.operators.density import density_clusters
 from gridstat.operators.getis_ord import getis_ord_weighted, gi_star as score_grid, gi_star_spacetime, with_moments
 from gridstat.operators.grid import (DEFAULT_MIN_COUNT, assign_cells, cell_centre, cell_grid, complete_series,
                                      valid_points)
@@ -688,6 +689,13 @@ def pickup_cluster_centers(spark: SparkSession, data_dir: str, k: int = 8) -> Da
     return cluster_centres(_trips(spark, data_dir), k=k)
 
 
+def pickup_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions in dense pickup areas of any shape: at least 0.2% of all pickups within 250 m, or next to such a place."""
+    found = density_clusters(_trips(spark, data_dir))
+    return found.select(F.col("lat").alias("start_lat"), F.col("lon").alias("start_lon"), F.col("points").alias("pickups"),
+                        "is_core", "cluster_lat", "cluster_lon")
+
+
 # -- streams over the trips folder -------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
