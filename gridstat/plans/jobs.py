@@ -32,6 +32,7 @@ from gridstat.operators.permutation import permutation_p_values
 from gridstat.operators.ranking import rank_by
 from gridstat.operators.regions import connected_components
 from gridstat.operators.significance import false_discovery_rates
+from gridstat.operators.surges import surges
 from gridstat.operators.waits import median_waits, next_pickups
 from gridstat.operators.zones import (ZONE_GROUP, join_zones, unmatched, usable_zones, with_density, with_zone_ids,
                                       zone_flows as flows_between_zones, zone_overlaps as overlapping_zones)
@@ -689,6 +690,11 @@ def pickup_cluster_centers(spark: SparkSession, data_dir: str, k: int = 8) -> Da
     return cluster_centres(_trips(spark, data_dir), k=k)
 
 
+def pickup_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the square of cells and the one to three days whose pickups most exceed what place and date lead one to expect."""
+    return surges(_trips(spark, data_dir)).withColumnRenamed("points", "pickups")
+
+
 def pickup_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions in dense pickup areas of any shape: at least 0.2% of all pickups within 250 m, or next to such a place."""
     found = density_clusters(_trips(spark, data_dir))
