@@ -12,6 +12,8 @@ points: first to tiles, then within each tile to its cells.
 
 from __future__ import annotations
 
+from typing import Any
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -161,7 +163,7 @@ def surges(points: DataFrame, sides: int = 5, longest: int = 3, least: int = 10,
     observed = series.select(F.lit(0).alias("run"), "cell_lat", "cell_lon", F.col("s.day").alias("days"), F.col("s.count").alias("points"))
     every = observed.unionByName(_random_tables(series.select("cell_lat", "cell_lon", "total"), per_day, tables, seed)).checkpoint()
 
-    def scan_tile(key, cells: pd.DataFrame) -> pd.DataFrame:
+    def scan_tile(key: tuple[Any, ...], cells: pd.DataFrame) -> pd.DataFrame:
         south, west = key[1] * TILE, key[2] * TILE
         cube = np.zeros((len(per_day), TILE + sides - 1, TILE + sides - 1), dtype="int64")
         for c in cells.itertuples():

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridstat.operators import surges as s
+from gridstat.operators.grid import assign_cells
+from gridstat.sources.trips import read_points
 
 FIRST = datetime.date(2009, 3, 30)
 
@@ -27,7 +31,7 @@ def _all_windows(cells):
                 for b in range(side):
                     squares.setdefault((y - a, x - b), Counter())[day] += n
         for (y, x), by_day in squares.items():
-            for day in per_day:
+            for day in {d - i for d in by_day for i in range(3)} & per_day.keys():
                 for days in (1, 2, 3):
                     c = sum(by_day[day + i] for i in range(days))
                     e = sum(by_day.values()) * sum(per_day[day + i] for i in range(days)) / total
@@ -56,6 +60,18 @@ def test_best_windows(spark):
     assert got[2]["p_value"] == 0.05 and max(r["p_value"] for r in got.values()) > 0.05
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pickups(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} data")
+    trips = read_points(spark, os.path.join(path, "trips.parquet"))
+    cells = {(r["cell_lat"], r["cell_lon"], (r["date"] - FIRST).days): r["count"]
+             for r in assign_cells(trips).groupBy("cell_lat", "cell_lon", F.to_date("pickup_ts").alias("date")).count().collect()}
+    got = {(r["first_date"] - FIRST).days: tuple(r)[1:6] for r in s.surges(trips, tables=1).collect()}
+    assert got == {day: w[1:6] for day, w in _all_windows(cells).items()}
+
+
 def test_random_tables_keep_totals(spark):
     totals = {(y, x): 1 + (7 * y + x) % 50 for y in (-40, 0, 31, 32) for x in range(-3, 4)}
     per_day = np.array([300, 0, 5, sum(totals.values()) - 305, 0, 0])
