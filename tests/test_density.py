@@ -73,3 +73,18 @@ def test_pickups(spark, data_root, folder):
         pytest.skip(f"no {folder} data")
     rows = [tuple(r) for r in jobs.scan_points(spark, path).select("start_lat", "start_lon").collect()]
     assert sorted(tuple(r) for r in jobs.pickup_density_clusters(spark, path).collect()) == _all_pairs(rows)
+
+
+def test_dense_ground_is_not_kept_as_pairs(spark):
+    # Made-up positions, all with about as many others within reach as a core position needs.
+    rng = np.random.default_rng(3)
+    rows = rng.uniform((40.70, -74.00), (40.73, -73.96), (30_000, 2)).round(6).tolist()
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def kept():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = kept()
+    points = spark.createDataFrame(rows, "start_lat double, start_lon double").repartition(5)
+    assert density_clusters(points, share=0.0175).where("is_core").count() > 1000
+    assert kept() - before < 1000 * len(rows)
