@@ -134,6 +134,41 @@ def scan(cube: np.ndarray, per_day: np.ndarray, sides: int, longest: int, least:
     return pd.concat(found).sort_values(order, ascending=[True, False, True, True, True, True]).drop_duplicates("day")
 
 
+def highest_ratio(cube: np.ndarray, per_day: np.ndarray, sides: int, longest: int, least: int) -> float:
+    """The highest ratio that ``scan`` finds in a block, or minus infinity if it finds none.
+
+    No ratio exceeds (c - e)^2 * N / (e * (N - e)), which takes no logarithms; only windows
+    for which that reaches the highest ratio so far are looked at.
+    """
+    days, height, width = (n - more + 1 for n, more in zip(cube.shape, (longest, sides, sides)))
+    total, best = float(per_day.sum()), -np.inf
+    corner = np.pad(cube.astype(float).cumsum(1).cumsum(2), ((0, 0), (1, 0), (1, 0)))
+    for side in range(1, sides + 1):
+        square = (corner[:, side:side + height, side:side + width] - corner[:, :height, side:side + width]
+                  - corner[:, side:side + height, :width] + corner[:, :height, :width]).reshape(len(cube), -1)
+        held = np.flatnonzero(square.sum(0) >= least)
+        square = square[:, held]
+        always = square.sum(0)
+        count, then = 0.0, 0.0
+        for length in range(1, longest + 1):
+            count = count + square[length - 1:length - 1 + days]
+            then = then + per_day[length - 1:length - 1 + days]
+            # Taking the largest e in N - e asks a little less than the bound does.
+            expected = np.outer(then / total, always)
+            asked = (max(best, 0.0) - 1e-5) * (1 - 1e-9) * (total - expected.max(initial=0.0)) / total
+            more = count - expected
+            more *= more
+            expected *= asked
+            day, place = np.divmod(np.flatnonzero(more >= expected), max(len(held), 1))
+            c, e = count[day, place], always[place] * then[day] / total
+            counts = (c > e) & (c >= least) & (per_day[day] > 0)
+            c, e = c[counts], e[counts]
+            rest, rest_expected = np.where(c < total, (total - c, total - e), 1.0)
+            llr = (c * np.log(c / e) + np.where(c < total, rest * np.log(rest / rest_expected), 0.0)).round(6)
+            best = max(best, float(llr.max(initial=-np.inf)))
+    return best
+
+
 def surges(points: DataFrame, sides: int = 5, longest: int = 3, least: int = 10, tables: int = 99, seed: int = 11,
            lat: str = "start_lat", lon: str = "start_lon", time: str = "pickup_ts") -> DataFrame:
     """For each day the window starting on it whose points most exceed the expected number.
@@ -168,6 +203,10 @@ def surges(points: DataFrame, sides: int = 5, longest: int = 3, least: int = 10,
         cube = np.zeros((len(per_day), TILE + sides - 1, TILE + sides - 1), dtype="int64")
         for c in cells.itertuples():
             cube[c.days, c.cell_lat - south, c.cell_lon - west] = c.points
+        if key[0] > 0:
+            # Of a random table only the highest ratio counts.
+            ratio = highest_ratio(cube, per_day, sides, longest, least)
+            return pd.DataFrame({"run": [key[0]], **dict.fromkeys(["day", "days", "side", "cell_lat", "cell_lon", "points"], 0), "expected": 0.0, "llr": ratio})
         best = scan(cube, per_day, sides, longest, least)
         return best.assign(run=key[0], cell_lat=best["cell_lat"] + south, cell_lon=best["cell_lon"] + west)
 

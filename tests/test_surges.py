@@ -92,3 +92,14 @@ def test_deal_from_many(size):
     drawn = [s.deal(np.random.default_rng(i), left, size) for i in range(400)]
     assert all(d.sum() == size and (d >= 0).all() and (d <= left).all() for d in drawn)
     assert np.mean([d[0] for d in drawn]) == pytest.approx(0.6 * size, rel=0.01, abs=0.2)
+
+
+@pytest.mark.parametrize("mean", [0.02, 1, 40])
+def test_highest_ratio_equals_the_full_scan(mean):
+    rng = np.random.default_rng(int(mean * 100))
+    cube = rng.poisson(mean * rng.gamma(0.5, 2, (1, 12, 12)), (20, 12, 12))
+    cube[[4, 18, 19]] = 0
+    cube[7, 3:5, 6] += 12
+    per_day = cube.sum((1, 2)) * 3
+    best = s.scan(cube, per_day, 5, 3, 10)["llr"].max()
+    assert best > 0 and s.highest_ratio(cube, per_day, 5, 3, 10) == pytest.approx(best, abs=1.1e-6)
