@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstat.llm import decontamination, pieces, quality, secrets, similarity_join
+from gridstat.llm.filters import build_filter, may_be_among
 from gridstat.llm.queries import PIECES_FILE
 from gridstat.plans.workspace import fresh_folder
 from gridstat.sources.dataset import DataFolder
@@ -37,8 +38,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     others = rows.join(first, "row", "left_anti").select("row")
     repeated = rows.where("copies > 1").join(first, "row", "left_semi").select("row")
     hashed = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row"))
-    once = hashed.join(others.unionByName(repeated), "row", "left_anti")
-    return once.unionByName(hashed.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select("document.*")
+    # Most documents have no copies and stay where they are; only the rest is sent to be looked up.
+    copied = others.unionByName(repeated)
+    looked_up = may_be_among(build_filter(copied, F.col("row")), F.col("row"))
+    once = hashed.where(~looked_up).unionByName(hashed.where(looked_up).join(copied, "row", "left_anti"))
+    first_rows = hashed.where(looked_up).join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return once.unionByName(first_rows).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

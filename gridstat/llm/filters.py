@@ -8,6 +8,7 @@ fall out of the exact join that follows. More keys only make it pass more.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +31,12 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit hash may be among the keys."""
     place = hashes >> np.uint64(64 - LOG_BITS)
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def may_be_among(bits: np.ndarray, key: Column) -> Column:
+    """``passes`` for a 64-bit hash column without NULLs."""
+    @F.pandas_udf("boolean")
+    def test(hashes: pd.Series) -> pd.Series:
+        return pd.Series(passes(bits, hashes.to_numpy().view(np.uint64)))
+
+    return test(key)

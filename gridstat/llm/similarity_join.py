@@ -124,6 +124,38 @@ def _parts(sets: list[np.ndarray], threshold: Threshold) -> list[np.ndarray]:
     return [np.concatenate(pair) for pair in zip(*found)]
 
 
+def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of more than one set, from pairs of part and set in order, with their sets and a hash of these.
+
+    A part of more than ``MOST_PAIRED`` sets is common. It comes in several rows, each
+    with its smallest set ``b`` first, so that however many there are, few are held.
+    """
+    part, sets, goes_on = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            part, sets = np.append(part, batch.column(0).to_numpy()), np.append(sets, batch.column(1).to_numpy())
+        if len(part) == 0:
+            continue
+        new = np.append(True, (part[1:] != part[:-1]) | (sets[1:] != sets[:-1]))
+        part, sets = part[new], sets[new]
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        counts = np.diff(np.append(starts, len(part)))
+        common, several = counts > MOST_PAIRED, counts > 1
+        common[0] |= goes_on
+        goes_on = bool(common[-1])
+        # The last part may go on in the next batch.
+        several[-1] &= goes_on or batch is None
+        if several.any():
+            ends = np.cumsum(np.append(0, counts[several])).astype(np.int32)
+            holders = np.add.reduceat(mix(sets.view(np.uint64)), starts)[several].view(np.int64)
+            yield pa.record_batch([
+                pa.array(part[starts][several]), pa.array(sets[starts][several]), pa.array(holders), pa.array(common[several]),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(sets[np.repeat(several, counts)]))],
+                ["part", "b", "holders", "common", "sets"])
+        rest = slice(starts[-1], starts[-1] + 1 if goes_on else None)
+        part, sets = part[rest], sets[rest]
+
+
 def _bitmaps(values: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
     """One bit for every element of each of ``n`` sets, by the element's first ``LOG_BITS`` bits."""
     places = np.unique(of << LOG_BITS | (values >> np.uint64(64 - LOG_BITS)).astype(np.int64))
@@ -232,13 +264,19 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
                             F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`")).alias("row"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for w in words(batch.column(1), BLANK_SEPARATED):
                 sets = shingle_sets(w, length)
-                parts = _parts(sets, threshold)
                 of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
                 sums = np.zeros(len(sets), np.uint64)
                 np.add.at(sums, of, mix(np.concatenate(sets)))
+                # Equal sets have equal parts, so the first of a task gives them for all.
+                first = []
+                for each, hashed in zip(sets, sums.tolist()):
+                    first.append(each[:0] if hashed in seen else each)
+                    seen.add(hashed)
+                parts = _parts(first, threshold)
                 ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
                 n = w.last - w.first
                 bits = _bitmaps(np.concatenate(sets), of, n)
@@ -255,16 +293,13 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
                .agg(F.min("key").alias("least"), F.min("row").alias("row"), F.count("*").alias("copies"),
                     F.first("n_shingles").alias("size"), F.first("bits").alias("bits")))
 
-    # Parts are aggregated first, so that one shared by very many sets never gathers in a task; most parts
-    # have a single set and end here. Near copies share many parts: of those that the same sets have, one is enough.
-    parts = measured.where("size(parts) > 0").select("sets_hash", F.explode("parts").alias("part"))
-    mixed = F.xxhash64("sets_hash")
-    holders = {"b": F.min("sets_hash"), "most": F.max("sets_hash"), "rows": F.count("*"), "high": F.sum(F.shiftright(mixed, 32)),
-               "low": F.sum(mixed.bitwiseAND(F.lit((1 << 32) - 1)))}
-    shared = (parts.groupBy("part").agg(*[c.alias(name) for name, c in holders.items()]).where("b <> most")
-              .groupBy(*holders).agg(F.min("part").alias("part")).select("part", "b").checkpoint())
-    members = parts.join(shared, "part").distinct().checkpoint()
-    common = members.groupBy("part").count().where(F.col("count") > MOST_PAIRED).select("part")
+    # Every part is sent once, with its set, and most parts end where they arrive, as a single set has them. Near copies
+    # share many parts: of those that the same sets have, one is enough.
+    parts = measured.where("size(parts) > 0").select(F.explode("parts").alias("part"), "sets_hash")
+    shared = (parts.repartition("part").sortWithinPartitions("part", "sets_hash")
+              .mapInArrow(_shared_parts, "part long, b long, holders long, common boolean, sets array<long>")
+              .dropDuplicates(["b", "holders", "common"]).checkpoint())
+    members = shared.where("not common").select("part", F.explode("sets").alias("sets_hash"))
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -289,11 +324,11 @@ def similar_documents(documents: DataFrame, length: int = 5, share: int = 8, who
             moved = tied != np.arange(len(tied))
             yield pa.record_batch([pa.array(sets[moved]), pa.array(sets[tied[moved]])], ["a", "b"])
 
-    described = members.join(common, "part", "left_anti").join(classes.select("sets_hash", "size", "bits"), "sets_hash")
+    described = members.join(classes.select("sets_hash", "size", "bits"), "sets_hash")
     ties = (described.select("part", "sets_hash", "size", "bits").repartition("part").sortWithinPartitions("part")
             .mapInArrow(tie, "a long, b long"))
     # A part of more sets than can be paired ties them all to the smallest.
-    ties = ties.unionByName(members.join(common, "part").select(F.col("sets_hash").alias("a"), "b"))
+    ties = ties.unionByName(shared.where("common").select(F.explode("sets").alias("a"), "b"))
     families = connected_components(ties).checkpoint()
 
     members = classes.join(families, F.col("sets_hash") == F.col("node")).select(

@@ -9,6 +9,7 @@ import random
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -180,3 +181,49 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert 31 not in left("quality rules")
     masked = left("secrets")
     assert set(masked) == every and KEY not in masked[33] and masked[5] == prose[5]
+
+
+def _pairs_of_near_copies(spark, n, length):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(length)) for _ in range(n)]
+    rows = [(i + copy * n, text + " more" * copy) for copy in (0, 1) for i, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+
+
+def test_near_copies_are_found_in_any_number_of_partitions(spark):
+    docs = _pairs_of_near_copies(spark, 200, 100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = similarity_join.similar_documents(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["doc_id"], r["component_id"], r["n_links"]) for r in found} == {(i, i % 200, 1) for i in range(400)}
+
+
+def test_dropping_copies_writes_little_to_disk(spark):
+    """Texts without copies are not sent anywhere, and each part of their word runs is sent once."""
+    def shuffled():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {p: p.stat().st_size for folder in folders for p in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    docs = _pairs_of_near_copies(spark, 1500, 300).where("doc_id < 1550").checkpoint()
+    size, before = docs.agg(F.sum(F.octet_length("text"))).first()[0], shuffled()
+    corpus_pipeline.drop_copies(spark, docs, "").write.format("noop").mode("overwrite").save()
+    written = sum(n for p, n in shuffled().items() if p not in before)
+    assert written < 1.5 * size, written / size
+
+
+def test_common_parts_come_in_pieces_with_their_smallest_set(monkeypatch):
+    monkeypatch.setattr(similarity_join, "MOST_PAIRED", 4)
+    rng = random.Random(2)
+    pairs = sorted((part, rng.randrange(40)) for part, n in enumerate((1, 3, 30, 2, 1, 12, 4, 1, 60)) for _ in range(n))
+    want = {}
+    for part, each in pairs:
+        want.setdefault(part, set()).add(each)
+    for step in (1, 2, 5, 7, len(pairs)):
+        batches = (pa.record_batch([pa.array(c, pa.int64()) for c in zip(*pairs[i:i + step])], ["part", "set"]) for i in range(0, len(pairs), step))
+        got = {}
+        for row in (r for b in similarity_join._shared_parts(batches) for r in b.to_pylist()):
+            assert row["sets"][0] == row["b"] == min(want[row["part"]]) and row["common"] == (len(want[row["part"]]) > 4)
+            got.setdefault(row["part"], set()).update(row["sets"])
+        assert got == {part: sets for part, sets in want.items() if len(sets) > 1}
