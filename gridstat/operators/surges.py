pickup_surges: deal and scan random tables only where a surge is possible

Symptom: The job spends most of its time in Python, and more with every tile that holds a stray position.
Evidence: All 99 random tables were dealt to the cells of every tile, although a tile with fewer than ten points in reach is never scanned. The search for the highest ratio passed over each tile's days six times per window length.
Fix: Tiles worth a scan are found once from the cells' totals, before dealing, and tables are no longer saved and joined to find them. The search compares single days first and works out ratios only around unusual ones.
Effect: at 1 GB of input CPU 2806 -> 2046 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 118 -> 140 s, peak JVM execution memory of a task 178 -> 105 MB; at 6 GB of input CPU 5646 -> 4158 s, shuffle 1.02 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 237 -> 284 s, peak JVM execution memory of a task 306 -> 201 MB; with hot keys, at 1 GB of input CPU 2766 -> 1976 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 133 -> 137 s, peak JVM execution memory of a task 178 -> 105 MB.

@@ -65,14 +65,26 @@ def _deal_all(rng: np.random.Generator, left: np.ndarray, sizes: list[int]) -> l
     return series
 
 
-def _random_tables(cells: DataFrame, per_day: np.ndarray, tables: int, seed: int) -> DataFrame:
-    """``run, cell_lat, cell_lon, days, points``: the cells' series with days dealt anew, ``tables`` times."""
+def _in_tiles(cells: DataFrame, sides: int) -> DataFrame:
+    """``cells`` in each tile that scans them: windows reach into the next one, so cells near a tile's lower edges are in both."""
+    for axis in ("lat", "lon"):
+        at = F.col(f"cell_{axis}")
+        cells = cells.withColumn(f"tile_{axis}", F.explode(F.array_distinct(F.array(F.floor(at / TILE), F.floor((at - sides + 1) / TILE)))))
+    return cells
+
+
+def _random_tables(cells: DataFrame, per_day: np.ndarray, tables: int, seed: int, scanned: DataFrame | None = None) -> DataFrame:
+    """``run, cell_lat, cell_lon, days, points``: the cells' series with days dealt anew, ``tables`` times.
+
+    With ``scanned``, the tiles that will be scanned, tiles out of their reach get no series.
+    """
 
     def to_tiles(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["tile_lat", "tile_lon"])
         rng = np.random.default_rng([seed, int(group["run"].iloc[0])])
         series = _deal_all(rng, per_day, group["total"].tolist())
-        return group[["run", "tile_lat", "tile_lon", "cells"]].assign(days=[d for d, _ in series], points=[p for _, p in series])
+        dealt = group[["run", "tile_lat", "tile_lon", "cells"]].assign(days=[d for d, _ in series], points=[p for _, p in series])
+        return dealt[dealt["cells"].notna()]
 
     def to_cells(batches):
         for batch in batches:
@@ -89,6 +101,12 @@ def _random_tables(cells: DataFrame, per_day: np.ndarray, tables: int, seed: int
     # A tile lists at most TILE x TILE cells.
     tiles = cells.groupBy(*corner).agg(F.sum("total").alias("total"),
                                        F.collect_list(F.struct("cell_lat", "cell_lon", "total")).alias("cells"))
+    if scanned is not None:
+        reached = scanned.select("tile_lat", "tile_lon")
+        for at in ("tile_lat", "tile_lon"):
+            reached = reached.withColumn(at, F.explode(F.array(F.col(at), F.col(at) + 1)))
+        tiles = tiles.join(reached.distinct().withColumn("reached", F.lit(True)), ["tile_lat", "tile_lon"], "left").select(
+            "tile_lat", "tile_lon", "total", F.when(F.col("reached"), F.col("cells")).alias("cells"))
     listed = "run int, tile_lat long, tile_lon long, cells array<struct<cell_lat: int, cell_lon: int, total: long>>, " + SERIES
     runs = tiles.select("*", F.explode(F.sequence(F.lit(1), F.lit(tables))).alias("run"))
     dealt = runs.groupBy("run").applyInPandas(to_tiles, listed)
@@ -137,35 +155,49 @@ def scan(cube: np.ndarray, per_day: np.ndarray, sides: int, longest: int, least:
 def highest_ratio(cube: np.ndarray, per_day: np.ndarray, sides: int, longest: int, least: int) -> float:
     """The highest ratio that ``scan`` finds in a block, or minus infinity if it finds none.
 
-    No ratio exceeds (c - e)^2 * N / (e * (N - e)), which takes no logarithms; only windows
-    for which that reaches the highest ratio so far are looked at.
+    No ratio exceeds (c - e)^2 / 2e * (N + e) / (N - e), which takes no logarithms. And in a window
+    of several days (c - e)^2 / e is at most the sum of what its days have by themselves. So single
+    days are compared first, and ratios worked out only for windows with a day that is unusual enough.
     """
     days, height, width = (n - more + 1 for n, more in zip(cube.shape, (longest, sides, sides)))
     total, best = float(per_day.sum()), -np.inf
+    share = per_day / total
     corner = np.pad(cube.astype(float).cumsum(1).cumsum(2), ((0, 0), (1, 0), (1, 0)))
+
+    def highest_around(day: np.ndarray, place: np.ndarray) -> float:
+        highest = -np.inf
+        for length in range(1, longest + 1):
+            for before in range(length):
+                whole = (day >= before) & (day - before < days)
+                start, at = day[whole] - before, place[whole]
+                c = sum(square[start + i, at] for i in range(length))
+                e = always[at] * sum(per_day[start + i] for i in range(length)) / total
+                counts = (c > e) & (c >= least) & (per_day[start] > 0)
+                c, e = c[counts], e[counts]
+                rest, rest_expected = np.where(c < total, (total - c, total - e), 1.0)
+                llr = (c * np.log(c / e) + np.where(c < total, rest * np.log(rest / rest_expected), 0.0)).round(6)
+                highest = max(highest, float(llr.max(initial=-np.inf)))
+        return highest
+
     for side in range(1, sides + 1):
-        square = (corner[:, side:side + height, side:side + width] - corner[:, :height, side:side + width]
-                  - corner[:, side:side + height, :width] + corner[:, :height, :width]).reshape(len(cube), -1)
-        held = np.flatnonzero(square.sum(0) >= least)
-        square = square[:, held]
+        square = corner[:, side:side + height, side:side + width] - corner[:, :height, side:side + width]
+        square -= corner[:, side:side + height, :width]
+        square += corner[:, :height, :width]
+        square = square.reshape(len(cube), -1)
+        if square.max() * longest < least:
+            continue
         always = square.sum(0)
-        count, then = 0.0, 0.0
-        for length in range(1, longest + 1):
-            count = count + square[length - 1:length - 1 + days]
-            then = then + per_day[length - 1:length - 1 + days]
-            # Taking the largest e in N - e asks a little less than the bound does.
-            expected = np.outer(then / total, always)
-            asked = (max(best, 0.0) - 1e-5) * (1 - 1e-9) * (total - expected.max(initial=0.0)) / total
-            more = count - expected
-            more *= more
-            expected *= asked
-            day, place = np.divmod(np.flatnonzero(more >= expected), max(len(held), 1))
-            c, e = count[day, place], always[place] * then[day] / total
-            counts = (c > e) & (c >= least) & (per_day[day] > 0)
-            c, e = c[counts], e[counts]
-            rest, rest_expected = np.where(c < total, (total - c, total - e), 1.0)
-            llr = (c * np.log(c / e) + np.where(c < total, rest * np.log(rest / rest_expected), 0.0)).round(6)
-            best = max(best, float(llr.max(initial=-np.inf)))
+        # (c - e) / sqrt(e) of each day; days and places without points have 0.
+        unusual = square - np.outer(share, always)
+        unusual /= np.outer(np.sqrt(np.where(share > 0, share, 1)), np.sqrt(np.where(always > 0, always, 1)))
+        # The most unusual day with enough points most often shows that few others matter.
+        day, place = np.divmod([(unusual * (square >= least)).argmax()], len(always))
+        best = max(best, highest_around(day, place))
+        # Taking the largest e in (N - e) / (N + e) asks a little less than the bound does.
+        most = always.max() * min(longest * share.max(), 1.0)
+        asked = 2 * (max(best, 0.0) - 1e-5) * (total - most) / (total + most) / longest
+        day, place = np.divmod(np.flatnonzero(unusual > max(asked, 0.0) ** 0.5 * (1 - 1e-9)), len(always))
+        best = max(best, highest_around(day, place))
     return best
 
 
@@ -195,12 +227,20 @@ def surges(points: DataFrame, sides: int = 5, longest: int = 3, least: int = 10,
 
     series = counted.groupBy("cell_lat", "cell_lon").agg(
         F.sum("count").alias("total"), F.collect_list(F.struct(F.date_diff("date", F.lit(first)).alias("day"), "count")).alias("s"))
-    observed = series.select(F.lit(0).alias("run"), "cell_lat", "cell_lon", F.col("s.day").alias("days"), F.col("s.count").alias("points"))
-    every = observed.unionByName(_random_tables(series.select("cell_lat", "cell_lon", "total"), per_day, tables, seed)).checkpoint()
+    cells = series.select("cell_lat", "cell_lon", "total")
+    # A cell has as many points in every table, so the same tiles are worth a scan in all of them.
+    tile = ["tile_lat", "tile_lon"]
+    busy = _in_tiles(cells, sides).groupBy(tile).agg(F.sum("total").alias("held")).where(F.col("held") >= least).select(tile).checkpoint()
+    observed = _in_tiles(series, sides).join(busy, tile, "left_semi").select(
+        F.lit(0).alias("run"), *tile, "cell_lat", "cell_lon", F.col("s.day").alias("days"), F.col("s.count").alias("points"))
+    every = observed.unionByName(_in_tiles(_random_tables(cells, per_day, tables, seed, busy), sides))
 
     def scan_tile(key: tuple[Any, ...], cells: pd.DataFrame) -> pd.DataFrame:
-        south, west = key[1] * TILE, key[2] * TILE
-        cube = np.zeros((len(per_day), TILE + sides - 1, TILE + sides - 1), dtype="int64")
+        # The block only has places from which a square reaches a cell with points.
+        (south, height), (west, width) = [
+            (start := max(at * TILE, int(of.min()) - sides + 1), min(at * TILE + TILE - 1, int(of.max())) - start + sides)
+            for at, of in ((key[1], cells["cell_lat"]), (key[2], cells["cell_lon"]))]
+        cube = np.zeros((len(per_day), height, width), dtype="int64")
         for c in cells.itertuples():
             cube[c.days, c.cell_lat - south, c.cell_lon - west] = c.points
         if key[0] > 0:
@@ -210,14 +250,7 @@ def surges(points: DataFrame, sides: int = 5, longest: int = 3, least: int = 10,
         best = scan(cube, per_day, sides, longest, least)
         return best.assign(run=key[0], cell_lat=best["cell_lat"] + south, cell_lon=best["cell_lon"] + west)
 
-    # Windows that start in a tile reach into the next one, so cells near a tile's lower edges go to both.
-    for axis in ("lat", "lon"):
-        at = F.col(f"cell_{axis}")
-        every = every.withColumn(f"tile_{axis}", F.explode(F.array_distinct(F.array(F.floor(at / TILE), F.floor((at - sides + 1) / TILE)))))
-    tile = ["run", "tile_lat", "tile_lon"]
-    held = F.aggregate("points", F.lit(0).cast("long"), lambda a, b: a + b)
-    busy = every.groupBy(tile).agg(F.sum(held).alias("held")).where(F.col("held") >= least).drop("held")
-    found = every.join(busy, tile, "left_semi").groupBy(tile).applyInPandas(scan_tile, f"run int, {FOUND}").checkpoint()
+    found = every.groupBy("run", *tile).applyInPandas(scan_tile, f"run int, {FOUND}").checkpoint()
 
     highest = found.where("run > 0").groupBy("run").agg(F.max("llr").alias("llr"))
     chance = sorted(r["llr"] for r in highest.collect())

@@ -86,6 +86,21 @@ def test_random_tables_keep_totals(spark):
         assert [days[i] for i in range(6)] == per_day.tolist()
 
 
+def test_random_tables_leave_out_tiles_that_are_not_scanned(spark):
+    # Cell 32 lies in the next tile, which the scan of tile 0 reaches into; the others lie far off.
+    totals = {(3, 3): 40, (32, 5): 4, (-9000, 2): 1, (500, 500): 3, (64, 0): 2}
+    cells = spark.createDataFrame([(*c, n) for c, n in totals.items()], "cell_lat int, cell_lon int, total long")
+    per_day = np.array([20, 0, 25, 5, 0, 0])
+    scanned = spark.createDataFrame([(0, 0)], "tile_lat long, tile_lon long")
+
+    def series(*more):
+        return {tuple(r)[:3]: (r["days"], r["points"]) for r in s._random_tables(cells, per_day, 4, 1, *more).collect()}
+
+    some, every = series(scanned), series()
+    assert {c[1:] for c in some} == {(3, 3), (32, 5)} and len(every) == 4 * len(totals)
+    assert some == {c: every[c] for c in some}
+
+
 @pytest.mark.parametrize("size", [0, 3, 50_000, 4 * 10 ** 9, 10 ** 10 + 7])
 def test_deal_from_many(size):
     left = np.array([6 * 10 ** 9, 0, 5, 4 * 10 ** 9, 2])
@@ -103,3 +118,13 @@ def test_highest_ratio_equals_the_full_scan(mean):
     per_day = cube.sum((1, 2)) * 3
     best = s.scan(cube, per_day, 5, 3, 10)["llr"].max()
     assert best > 0 and s.highest_ratio(cube, per_day, 5, 3, 10) == pytest.approx(best, abs=1.1e-6)
+
+
+def test_highest_ratio_of_days_that_are_small_by_themselves():
+    # No day of the only window with ten points has more than four.
+    cube = np.zeros((12, 7, 7), "int64")
+    cube[4:7, 2, 2] = 4, 3, 3
+    per_day = np.full(12, 20)
+    best = s.scan(cube, per_day, 5, 3, 10)["llr"].max()
+    assert best > 0 and s.highest_ratio(cube, per_day, 5, 3, 10) == best
+    assert s.highest_ratio(cube, per_day, 5, 3, 11) == -np.inf
