@@ -1,13 +1,13 @@
 """Contiguous regions of cells: connected components on the grid.
 
-Cells are linked when both indexes differ by at most one. Components are
-found by label propagation with pointer jumping: every cell starts with the
-smallest key among itself and its neighbours, then repeatedly takes the
-smallest label around it and the label of its label. Labels only shrink, so
-the sum of labels tells when nothing changed; each round is a few shuffles
-over the cells, and the label table is checkpointed to the shared folder
-(every round by default) so the lineage stays short and a lost executor
-costs at most one round.
+Cells are linked when both indexes differ by at most one. Every cell starts
+with the smallest key among itself and its neighbours, and labels are followed
+to their end by pointer jumping. Cells with one label then count as one, and
+the links left between different labels merge them in the same way. Links
+dwindle from round to round, so a wide region takes few rounds and little more
+than the first one's shuffles. Each round's links and labels are checkpointed
+to the shared folder (labels every round by default) so the lineage stays short
+and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -29,6 +29,26 @@ def _edges(keys: DataFrame) -> DataFrame:
     return cand.join(keys.select(F.col("key").alias("dst")), "dst", "left_semi")
 
 
+def _lookup(labels: DataFrame, node: str, label: str) -> DataFrame:
+    """``labels`` under other names, to be joined by node.
+
+    Grouping tells Spark that nodes are unique. Else it expects each join to multiply the
+    rows, and over many rounds these estimates grow too long to reckon with.
+    """
+    return labels.groupBy("v").agg(F.min("label").alias("label")).select(F.col("v").alias(node), F.col("label").alias(label))
+
+
+def _follow(labels: DataFrame) -> DataFrame:
+    """``v, label`` with each label replaced by its own label until nothing changes; labels without one stay."""
+    labels, before = labels.checkpoint(), None
+    while True:
+        total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if total == before:
+            return labels
+        before = total
+        labels = labels.join(_lookup(labels, "label", "onward"), "label", "left").select("v", F.least("label", "onward").alias("label")).checkpoint()
+
+
 def smallest_labels(labels: DataFrame, edges: DataFrame, max_rounds: int | None = None,
                     checkpoint_every: int = 1) -> DataFrame:
     """``v, label`` with the smallest label that each node can reach over ``edges``.
@@ -36,27 +56,24 @@ def smallest_labels(labels: DataFrame, edges: DataFrame, max_rounds: int | None
     ``labels`` gives every node ``v`` a first label, itself a node, and ``edges``
     lists each link in both directions (``src``, ``dst``); all three are BIGINT.
     """
-    labels = labels.checkpoint()
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    merged = labels = _follow(labels)
+    links = edges.where("src < dst")
     rnd = 0
     while True:
         rnd += 1
-        if max_rounds is not None and rnd > max_rounds:
+        for end in ("src", "dst"):
+            links = links.join(_lookup(merged, end, "to"), end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+        links = (links.where("src <> dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+                 .distinct().checkpoint())
+        if links.isEmpty():
+            return labels
+        if rnd == max_rounds:
             raise RuntimeError(f"regions did not settle within {max_rounds} rounds")
-        # Smallest label among the cell and its neighbours ...
-        spread = (edges.join(labels.withColumnRenamed("v", "dst"), "dst")
-                  .select(F.col("src").alias("v"), "label")
-                  .unionByName(labels)
-                  .groupBy("v").agg(F.min("label").alias("label")))
-        # ... then follow the label one step (pointer jumping).
-        onward = spread.select(F.col("v").alias("label"), F.col("label").alias("onward"))
-        hop = spread.join(onward, "label", "left").select("v", F.least("label", "onward").alias("label"))
-        labels = hop.checkpoint() if rnd % checkpoint_every == 0 else hop
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    return labels
+        # Labels with a smaller one next to them give way to it; the others stay.
+        merged = _follow(links.groupBy(F.col("dst").alias("v")).agg(F.min("src").alias("label")))
+        labels = labels.join(_lookup(merged, "label", "to"), "label", "left").select("v", F.coalesce("to", "label").alias("label"))
+        if rnd % checkpoint_every == 0:
+            labels = labels.checkpoint()
 
 
 def connected_components(cells: DataFrame, max_rounds: int | None = None,
@@ -64,9 +81,9 @@ def connected_components(cells: DataFrame, max_rounds: int | None = None,
     """``cell_lat, cell_lon, region_lat, region_lon`` for every cell of ``cells``.
 
     A region is named by its smallest (cell_lat, cell_lon). Rounds run until
-    no label changes, which always happens: a round that changes anything
-    lowers the sum of labels. ``max_rounds`` turns a run that needs more
-    rounds into an error rather than a partial labelling.
+    no link is left between different labels, which always happens: every round
+    merges some. ``max_rounds`` turns a run that needs more rounds into an error
+    rather than a partial labelling.
     """
     spark = cells.sparkSession
     ensure_checkpoint_dir(spark)

@@ -16,7 +16,7 @@ from gridstat.operators.approx import approx_count_quantiles, approx_distinct_ce
 from gridstat.operators.clustering import cluster_centres
 from gridstat.operators.grid import assign_cells, count_cells
 from gridstat.operators.permutation import dense_positions, permutation_p_values
-from gridstat.operators.regions import connected_components
+from gridstat.operators.regions import connected_components, smallest_labels
 from gridstat.plans import jobs
 
 
@@ -100,6 +100,15 @@ def test_regions_settle_on_a_long_serpentine(spark):
         connected_components(df, max_rounds=1)
 
 
+def test_a_wide_region_takes_few_rounds(spark):
+    names = random.Random(4).sample(range(-10 ** 15, 10 ** 15), 901)
+    at = {divmod(i, 30): name for i, name in enumerate(names[:900])}
+    links = [(at[y, x], at[o]) for y, x in at for o in ((y, x + 1), (y + 1, x), (y, x - 1), (y - 1, x)) if o in at]
+    labels = spark.createDataFrame([(v, min([v, *(b for a, b in links if a == v)])) for v in names], "v long, label long")
+    got = dict(map(tuple, smallest_labels(labels, spark.createDataFrame(links, "src long, dst long"), max_rounds=7).collect()))
+    assert got == {**dict.fromkeys(names[:900], min(names[:900])), names[900]: names[900]}
+
+
 def test_dense_positions_are_a_permutation(spark):
     df = spark.range(0, 5000).select((F.col("id") % 3).alias("g"), F.col("id").alias("key"),
                                      F.xxhash64(F.lit(1), "id").alias("h"))
