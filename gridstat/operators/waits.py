cab_waits_by_cell: look for repeated trips once, and send pickups without positions

Symptom: The job shuffles several times what it reads.
Evidence: All trips were sent twice to find repeated ones, once for the waits and once for the list of hours with pickups, and every pickup carried the position of its trip's end.
Fix: The list of hours is made straight from the trips, as repeats don't change it. Only dropoffs carry a position.
Effect: at 1 GB of input CPU 827 -> 621 s, shuffle 4.09 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 2995 -> 2112 s, shuffle 24.64 -> 18.78 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 5.96 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 636 -> 521 s, shuffle 3.84 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.99 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -19,26 +19,32 @@ HOUR = 3_600_000_000
 MINUTE = 60_000_000
 
 
+def _events(trips: DataFrame) -> DataFrame:
+    """The pickup and, if usable, the dropoff of each row as rows of their own; only dropoffs have a position."""
+    timed = trips.select("medallion", "end_lat", "end_lon", wall_clock_micros("pickup_ts").alias("up"), wall_clock_micros("dropoff_ts").alias("down"))
+    usable = F.coalesce(is_valid_position("end_lat", "end_lon") & (F.col("down") > F.col("up")), F.lit(False))
+    times = F.array(F.struct(F.col("up").alias("at"), F.lit(True).alias("is_pickup")),
+                    F.struct(F.col("down").alias("at"), F.lit(False).alias("is_pickup")))
+    return (timed.select("medallion", "end_lat", "end_lon", usable.alias("usable"), F.inline(times))
+            .where("at IS NOT NULL AND (is_pickup OR usable)")
+            .select("medallion", "at", "is_pickup", F.floor(F.col("at") / HOUR).alias("hour"),
+                    *[F.when(~F.col("is_pickup"), F.col(c)).alias(c) for c in ("end_lat", "end_lon")]))
+
+
 def next_pickups(trips: DataFrame) -> DataFrame:
     """Every usable dropoff with ``wait``: microseconds to the same cab's next pickup, NULL if there is none.
 
     Each trip counts once, however often its row repeats. A dropoff is usable
     when it has a position and is later than the trip's pickup.
     """
-    once = trips.select(*TRIP).distinct().select("medallion", "end_lat", "end_lon", wall_clock_micros("pickup_ts").alias("up"),
-                                                 wall_clock_micros("dropoff_ts").alias("down"))
-    usable = F.coalesce(is_valid_position("end_lat", "end_lon") & (F.col("down") > F.col("up")), F.lit(False))
-    times = F.array(F.struct(F.col("up").alias("at"), F.lit(True).alias("is_pickup")),
-                    F.struct(F.col("down").alias("at"), F.lit(False).alias("is_pickup")))
-    events = (once.select("medallion", "end_lat", "end_lon", usable.alias("usable"), F.inline(times))
-              .where("at IS NOT NULL AND (is_pickup OR usable)").withColumn("hour", F.floor(F.col("at") / HOUR)))
-
+    events = _events(trips.select(*TRIP).distinct())
     pickup = F.when(F.col("is_pickup"), F.col("at"))
     # Read backwards, so that the least pickup time so far is the next one; a range frame also takes in pickups at
     # the very moment of the dropoff.
     from_now = Window.partitionBy("medallion", "hour").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per hour: those with dropoffs only look for the next one with pickups.
-    listed = events.groupBy("medallion", "hour").agg(F.min(pickup).alias("first"))
+    # One row per hour: those with dropoffs only look for the next one with pickups. Repeated trips
+    # change nothing here, so they needn't be found first.
+    listed = _events(trips).groupBy("medallion", "hour").agg(F.min(pickup).alias("first"))
     later = Window.partitionBy("medallion").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     following = listed.select("medallion", "hour", F.min("first").over(later).alias("later"))
     found = events.withColumn("next", F.min(pickup).over(from_now)).where("NOT is_pickup")
